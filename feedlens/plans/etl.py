@@ -40,7 +40,7 @@ def daily_slices_etl(spark: SparkSession, feed: DataFrame, messages: DataFrame,
     sinks.ensure_table(spark, table_path, SLICE_SCHEMA, ("event_date",))
     sinks.overwrite_partitions(slices_for_days(feed, messages, day, day), table_path, ("event_date",))
     return (sinks.read_stored(spark, table_path, SLICE_SCHEMA)
-            .where(F.col("event_date") == F.lit(day)))
+            .where(F.col("event_date") == F.lit(day)).select(*SLICE_SCHEMA.fieldNames()))
 
 
 def slice_history_backfill(spark: SparkSession, feed: DataFrame, messages: DataFrame, as_of,
@@ -59,7 +59,7 @@ def slice_history_backfill(spark: SparkSession, feed: DataFrame, messages: DataF
         as_date(as_of), dt.time(), dt.timezone.utc))).agg(F.min("time").alias("t")).first()
     sinks.ensure_table(spark, table_path, SLICE_SCHEMA, ("event_date",))
     if first_row is None or first_row["t"] is None:
-        return sinks.read_stored(spark, table_path, SLICE_SCHEMA)
+        return sinks.read_stored(spark, table_path, SLICE_SCHEMA).select(*SLICE_SCHEMA.fieldNames())
     first = spark.range(1).select(utc_date(F.lit(first_row["t"])).alias("d")).first()["d"]
     ledger_path = table_path.rstrip("/") + "_finished_days"
     done = {r["event_date"] for r in sinks.read_stored(spark, ledger_path, LEDGER_SCHEMA)
@@ -77,7 +77,7 @@ def slice_history_backfill(spark: SparkSession, feed: DataFrame, messages: DataF
         sinks.append_new(spark, spark.createDataFrame([(d, run_id) for d in days], LEDGER_SCHEMA),
                          ledger_path, ["event_date"], LEDGER_SCHEMA)
         chunks += 1
-    return sinks.read_stored(spark, table_path, SLICE_SCHEMA)
+    return sinks.read_stored(spark, table_path, SLICE_SCHEMA).select(*SLICE_SCHEMA.fieldNames())
 
 
 def report_text() -> F.Column:
