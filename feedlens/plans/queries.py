@@ -13,8 +13,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.operators import activity, metrics
-from feedlens.plans import alerts, etl
+from feedlens.operators import activity, experiments, metrics
+from feedlens.plans import alerts, etl, experiment_reports
 from feedlens.session import dataset_tag, warehouse_root
 from feedlens.sources import ingest, tables
 
@@ -135,3 +135,89 @@ def alert_history_replay(spark: SparkSession, base: str) -> DataFrame:
 
 def metric_relative_change(spark: SparkSession, base: str) -> DataFrame:
     return alerts.metric_relative_change(tables.feed(spark, base), tables.messages(spark, base))
+
+
+# --- experiments ---------------------------------------------------------
+
+SEED = 20250317  # default seed of the resampling queries
+
+
+def _units(spark: SparkSession, base: str, kinds=None) -> DataFrame:
+    return experiments.experiment_units(tables.feed(spark, base), tables.experiments(spark, base), kinds)
+
+
+def experiment_units(spark: SparkSession, base: str) -> DataFrame:
+    return _units(spark, base).select("exp_id", "exp_group", "user_id", "likes", "views", "ctr")
+
+
+def experiment_group_sizes(spark: SparkSession, base: str) -> DataFrame:
+    return experiments.group_sizes(_units(spark, base))
+
+
+def experiment_global_ctr(spark: SparkSession, base: str) -> DataFrame:
+    return experiments.global_ctr(_units(spark, base))
+
+
+def experiment_buckets(spark: SparkSession, base: str) -> DataFrame:
+    return experiments.experiment_buckets(_units(spark, base)).drop("arm")
+
+
+def experiment_histogram(spark: SparkSession, base: str) -> DataFrame:
+    return experiments.experiment_histogram(_units(spark, base))
+
+
+def welch_ttest_ctr(spark: SparkSession, base: str) -> DataFrame:
+    return experiments.welch_ttest_ctr(_units(spark, base), tables.experiments(spark, base))
+
+
+def mann_whitney_ctr(spark: SparkSession, base: str) -> DataFrame:
+    return experiments.mann_whitney_ctr(_units(spark, base), tables.experiments(spark, base))
+
+
+def smoothed_ctr_ttest(spark: SparkSession, base: str) -> DataFrame:
+    return experiments.smoothed_ctr_ttest(_units(spark, base), tables.experiments(spark, base))
+
+
+def linearized_likes(spark: SparkSession, base: str) -> DataFrame:
+    return experiments.linearized_likes(_units(spark, base)).select(
+        "exp_id", "exp_group", "user_id", "likes", "views", "lin_likes")
+
+
+def linearized_ttest(spark: SparkSession, base: str) -> DataFrame:
+    return experiments.linearized_ttest(_units(spark, base), tables.experiments(spark, base))
+
+
+def poisson_bootstrap_ctr(spark: SparkSession, base: str) -> DataFrame:
+    return experiments.poisson_bootstrap(_units(spark, base), 2000, SEED).drop("arm")
+
+
+def bootstrap_ctr_difference(spark: SparkSession, base: str) -> DataFrame:
+    return experiments.bootstrap_difference(experiments.poisson_bootstrap(_units(spark, base), 2000, SEED))
+
+
+def bucket_ctr_tests(spark: SparkSession, base: str) -> DataFrame:
+    return experiments.bucket_ctr_tests(_units(spark, base), tables.experiments(spark, base))
+
+
+def aa_resample_pvalues(spark: SparkSession, base: str) -> DataFrame:
+    return experiments.aa_resample(_units(spark, base, ("aa",)), 10000, 500, SEED)
+
+
+def aa_false_positive_rate(spark: SparkSession, base: str) -> DataFrame:
+    return experiments.false_positive_rate(experiments.aa_resample(_units(spark, base, ("aa",)), 10000, 500, SEED))
+
+
+def aa_test_report(spark: SparkSession, base: str) -> DataFrame:
+    return experiment_reports.aa_test_report(tables.feed(spark, base), tables.experiments(spark, base), seed=SEED)
+
+
+def ab_test_report(spark: SparkSession, base: str) -> DataFrame:
+    return experiment_reports.ab_test_report(tables.feed(spark, base), tables.experiments(spark, base), seed=SEED)
+
+
+def linearized_ab_report(spark: SparkSession, base: str) -> DataFrame:
+    return experiment_reports.linearized_ab_report(tables.feed(spark, base), tables.experiments(spark, base))
+
+
+def experiment_catalog_scan(spark: SparkSession, base: str) -> DataFrame:
+    return experiment_reports.experiment_catalog_scan(tables.feed(spark, base), tables.experiments(spark, base))

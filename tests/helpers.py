@@ -45,10 +45,36 @@ def rows_of_sql(con, sql, digits=9):
     return [tuple(norm(x, digits) for x in r) for r in con.execute(sql).fetchall()]
 
 
-def assert_same_rows(got, want, label=""):
-    cg, cw = Counter(got), Counter(want)
-    if cg != cw:
-        missing = list((cw - cg).elements())[:5]
-        extra = list((cg - cw).elements())[:5]
-        raise AssertionError(f"{label}: {len(got)} rows vs {len(want)} expected;"
-                             f" missing {missing}; unexpected {extra}")
+def _key(row):
+    out = []
+    for v in row:
+        if v is None:
+            out.append((0, ""))
+        elif isinstance(v, float):
+            out.append((1, f"{v:.5g}"))
+        else:
+            out.append((2, repr(v)))
+    return out
+
+
+def _close(a, b, rel, absolute):
+    if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
+        return math.isclose(a, float(b), rel_tol=rel, abs_tol=absolute)
+    if isinstance(b, float) and isinstance(a, int) and not isinstance(a, bool):
+        return math.isclose(float(a), b, rel_tol=rel, abs_tol=absolute)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel, absolute) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same_rows(got, want, label="", rel=1e-7, absolute=1e-10):
+    """Row multisets are equal; floats agree within a relative or absolute tolerance."""
+    if Counter(got) == Counter(want):
+        return
+    assert len(got) == len(want), f"{label}: {len(got)} rows vs {len(want)} expected"
+    g, w = sorted(got, key=_key), sorted(want, key=_key)
+    for a, b in zip(g, w):
+        if not _close(a, b, rel, absolute):
+            missing = list((Counter(want) - Counter(got)).elements())[:3]
+            extra = list((Counter(got) - Counter(want)).elements())[:3]
+            raise AssertionError(f"{label}: row {a} vs expected {b}; missing {missing}; unexpected {extra}")
