@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.operators import activity, experiments, metrics
+from feedlens.operators import activity, audience, campaigns, experiments, metrics, retention
 from feedlens.plans import alerts, etl, experiment_reports
 from feedlens.session import dataset_tag, warehouse_root
 from feedlens.sources import ingest, tables
@@ -221,3 +221,62 @@ def linearized_ab_report(spark: SparkSession, base: str) -> DataFrame:
 
 def experiment_catalog_scan(spark: SparkSession, base: str) -> DataFrame:
     return experiment_reports.experiment_catalog_scan(tables.feed(spark, base), tables.experiments(spark, base))
+
+
+# --- retention and audience ---------------------------------------------
+
+LOSS_DAY = dt.date(2025, 4, 19)       # default day of interest of the audience-drop queries
+LOSS_BASELINE = dt.date(2025, 4, 18)  # and its baseline day
+AD_COHORT = dt.date(2025, 3, 27)      # default cohort of the cohort-decay query
+
+
+def cohort_retention(spark: SparkSession, base: str) -> DataFrame:
+    return retention.cohort_retention(tables.feed(spark, base))
+
+
+def retention_gap(spark: SparkSession, base: str) -> DataFrame:
+    return retention.retention_gap(tables.feed(spark, base))
+
+
+def new_users_by_source(spark: SparkSession, base: str) -> DataFrame:
+    return retention.new_users(tables.feed(spark, base))
+
+
+def cohort_decay(spark: SparkSession, base: str) -> DataFrame:
+    return retention.cohort_decay(tables.feed(spark, base), AD_COHORT, "ads")
+
+
+def retention_by_source_curve(spark: SparkSession, base: str) -> DataFrame:
+    return retention.retention_curve(tables.feed(spark, base))
+
+
+def ad_cohort_decay_report(spark: SparkSession, base: str) -> DataFrame:
+    return retention.ad_cohort_decay(tables.feed(spark, base), tables.campaigns(spark, base))
+
+
+def audience_loss(spark: SparkSession, base: str) -> DataFrame:
+    return audience.audience_loss(tables.feed(spark, base), LOSS_DAY, LOSS_BASELINE)
+
+
+def intraday_comparison(spark: SparkSession, base: str) -> DataFrame:
+    return audience.intraday_comparison(tables.feed(spark, base), LOSS_DAY, LOSS_BASELINE)
+
+
+def audience_drop_report(spark: SparkSession, base: str) -> DataFrame:
+    return audience.audience_drop_report(tables.feed(spark, base), LOSS_DAY, LOSS_BASELINE)
+
+
+# --- campaigns -----------------------------------------------------------
+
+def flashmob_participation(spark: SparkSession, base: str) -> DataFrame:
+    return campaigns.flashmob_participation(tables.posts(spark, base), tables.feed(spark, base),
+                                            tables.campaigns(spark, base))
+
+
+def flashmob_top_posts(spark: SparkSession, base: str) -> DataFrame:
+    return campaigns.flashmob_top_posts(tables.posts(spark, base), tables.feed(spark, base),
+                                        tables.campaigns(spark, base))
+
+
+def campaign_metric_series(spark: SparkSession, base: str) -> DataFrame:
+    return campaigns.campaign_metric_series(tables.feed(spark, base), tables.campaigns(spark, base))
