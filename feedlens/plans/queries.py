@@ -12,9 +12,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedlens.operators import activity, audience, campaigns, experiments, metrics, retention
-from feedlens.plans import alerts, etl, experiment_reports
+from feedlens.operators import activity, audience, campaigns, experiments, metrics, retention, timeseries
+from feedlens.plans import alerts, etl, experiment_reports, forecasting
 from feedlens.session import dataset_tag, warehouse_root
 from feedlens.sources import ingest, tables
 
@@ -280,3 +281,70 @@ def flashmob_top_posts(spark: SparkSession, base: str) -> DataFrame:
 
 def campaign_metric_series(spark: SparkSession, base: str) -> DataFrame:
     return campaigns.campaign_metric_series(tables.feed(spark, base), tables.campaigns(spark, base))
+
+
+# --- campaign effects and forecasts --------------------------------------
+
+CUTOFF = dt.date(2025, 3, 29)  # first holdout day of the forecast model selection
+HORIZON = 30
+
+
+def causal_impact_series(spark: SparkSession, base: str) -> DataFrame:
+    return forecasting.campaign_impact(tables.feed(spark, base), tables.campaigns(spark, base))
+
+
+def impact_summary(spark: SparkSession, base: str) -> DataFrame:
+    impact = forecasting.campaign_impact(tables.feed(spark, base), tables.campaigns(spark, base))
+    return timeseries.impact_summary(impact, ("campaign_id", "metric"))
+
+
+def flashmob_impact_report(spark: SparkSession, base: str) -> DataFrame:
+    return forecasting.flashmob_impact_report(tables.feed(spark, base), tables.campaigns(spark, base))
+
+
+def segment_impact_scan(spark: SparkSession, base: str) -> DataFrame:
+    return forecasting.segment_impact_scan(tables.feed(spark, base), tables.campaigns(spark, base))
+
+
+def _dau(spark: SparkSession, base: str) -> DataFrame:
+    return forecasting.dau_series(tables.feed(spark, base), tables.messages(spark, base), AS_OF)
+
+
+def future_dates(spark: SparkSession, base: str) -> DataFrame:
+    return timeseries.future_dates(_dau(spark, base), HORIZON)
+
+
+def forecast_rmsse(spark: SparkSession, base: str) -> DataFrame:
+    return timeseries.baseline_rmsse(_dau(spark, base), CUTOFF)
+
+
+def forecast_model_selection(spark: SparkSession, base: str) -> DataFrame:
+    return forecasting.model_selection(_dau(spark, base), ("series",), CUTOFF).drop("series")
+
+
+def dau_forecast(spark: SparkSession, base: str) -> DataFrame:
+    fc = forecasting.forecast_with_selection(_dau(spark, base), ("series",), CUTOFF, HORIZON, seasons=(7,))
+    return fc.select("h", "day", "forecast")
+
+
+def forecast_intervals(spark: SparkSession, base: str) -> DataFrame:
+    fc = forecasting.forecast_with_selection(_dau(spark, base), ("series",), CUTOFF, HORIZON, 0.9, seasons=(7,))
+    return fc.select("h", "day", "forecast", "lower", "upper")
+
+
+def forecast_components(spark: SparkSession, base: str) -> DataFrame:
+    fc = forecasting.forecast_with_selection(_dau(spark, base), ("series",), CUTOFF, HORIZON, seasons=(7,))
+    return fc.select("h", "day", "forecast", "trend", F.col("season_part").alias("seasonal"))
+
+
+def dau_forecast_report(spark: SparkSession, base: str) -> DataFrame:
+    fc = forecasting.forecast_with_selection(_dau(spark, base), ("series",), CUTOFF, HORIZON)
+    return fc.select("h", "day", "forecast", "lower", "upper", "trend", F.col("season_part").alias("seasonal"),
+                     "season", "alpha", "beta", "phi", "gamma", "holdout_rmsse")
+
+
+def segment_forecasts(spark: SparkSession, base: str) -> DataFrame:
+    series = forecasting.segment_dau_series(tables.feed(spark, base), tables.messages(spark, base), AS_OF)
+    fc = forecasting.forecast_with_selection(series, ("segment", "segment_value"), CUTOFF, HORIZON, seasons=(7,))
+    return fc.select("segment", "segment_value", "h", "day", "forecast", "lower", "upper", "trend",
+                     F.col("season_part").alias("seasonal"), "holdout_rmsse")
