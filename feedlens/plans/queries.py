@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from feedlens.operators import activity, audience, campaigns, experiments, metrics, retention, timeseries
 from feedlens.plans import alerts, etl, experiment_reports, forecasting
-from feedlens.session import dataset_tag, warehouse_root
+from feedlens.session import checkpoint_root, dataset_tag, warehouse_root
 from feedlens.sources import ingest, tables
+from feedlens.streaming import jobs
 
 # Default parameters of the named queries: the report date (the first
 # unfinished day of the logs) and the moment of the live alert check.
@@ -348,3 +349,31 @@ def segment_forecasts(spark: SparkSession, base: str) -> DataFrame:
     fc = forecasting.forecast_with_selection(series, ("segment", "segment_value"), CUTOFF, HORIZON, seasons=(7,))
     return fc.select("segment", "segment_value", "h", "day", "forecast", "lower", "upper", "trend",
                      F.col("season_part").alias("seasonal"), "holdout_rmsse")
+
+
+# --- streaming -----------------------------------------------------------
+
+def checkpoint_path(spark: SparkSession, base: str, name: str) -> str:
+    """Streaming checkpoint of a job over ``base``, under the cluster's checkpoint folder."""
+    return f"{checkpoint_root(spark)}/feedlens/{dataset_tag(base)}/{name}"
+
+
+def stream_intraday_metrics(spark: SparkSession, base: str) -> DataFrame:
+    return jobs.stream_intraday_metrics(spark, jobs.feed_stream(spark, base), jobs.message_stream(spark, base),
+                                        output_path(spark, base, "stream_buckets"),
+                                        checkpoint_path(spark, base, "stream_intraday_metrics"))
+
+
+def stream_intraday_alerts(spark: SparkSession, base: str) -> DataFrame:
+    return jobs.stream_intraday_alerts(spark, jobs.feed_stream(spark, base), jobs.message_stream(spark, base),
+                                       output_path(spark, base, "stream_alert_buckets"),
+                                       output_path(spark, base, "stream_verdicts"),
+                                       output_path(spark, base, "outbox"),
+                                       checkpoint_path(spark, base, "stream_intraday_alerts"))
+
+
+def stream_daily_kpis(spark: SparkSession, base: str) -> DataFrame:
+    return jobs.stream_daily_kpis(spark, jobs.feed_stream(spark, base),
+                                  output_path(spark, base, "stream_kpi_partials"),
+                                  output_path(spark, base, "stream_daily_kpis"),
+                                  checkpoint_path(spark, base, "stream_daily_kpis"))
