@@ -29,6 +29,12 @@ def experiment_arms(experiments: DataFrame, kinds: tuple[str, ...] | None = None
             .select("exp_id", "start_date", "end_date", "a.exp_group", "a.arm"))
 
 
+def experiment_slice(feed: DataFrame, start, end, groups) -> DataFrame:
+    """Feed rows of the given experiment groups dated (UTC) ``start`` to ``end`` inclusive."""
+    from feedlens.functions.columns import in_days
+    return valid_rows(feed).where(in_days("time", start, end) & F.col("exp_group").isin(*groups))
+
+
 def experiment_units(feed: DataFrame, experiments: DataFrame,
                      kinds: tuple[str, ...] | None = None) -> DataFrame:
     """One unit per experiment, arm group and user: likes, views and CTR in the window.
@@ -112,11 +118,14 @@ def mann_whitney_by(df: DataFrame, value: str, by: tuple[str, ...] = ("exp_id",)
             .groupBy(*by, "_v")
             .agg(F.count_if(_arm(CONTROL)).cast("double").alias("c1"),
                  F.count_if(_arm(TREATMENT)).cast("double").alias("c2")))
-    probs = [i / ranges for i in range(1, ranges)]
-    bounds = vals.groupBy(*by).agg(F.percentile_approx("_v", probs, 10000).alias("_bounds"))
-    vals = (vals.join(bounds, list(by))
-            .withColumn("_rng", F.size(F.filter("_bounds", lambda b: b < F.col("_v"))))
-            .drop("_bounds"))
+    if ranges > 1:
+        probs = [i / ranges for i in range(1, ranges)]
+        bounds = vals.groupBy(*by).agg(F.percentile_approx("_v", probs, 10000).alias("_bounds"))
+        vals = (vals.join(bounds, list(by))
+                .withColumn("_rng", F.size(F.filter("_bounds", lambda b: b < F.col("_v"))))
+                .drop("_bounds"))
+    else:
+        vals = vals.withColumn("_rng", F.lit(0))
     inner = Window.partitionBy(*by, "_rng").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
     vals = vals.withColumn("_below_in", F.coalesce(F.sum("c2").over(inner), F.lit(0.0)))
     per_range = vals.groupBy(*by, "_rng").agg(F.sum("c2").alias("_r2"))
@@ -239,16 +248,9 @@ def bucket_ctr_tests(units: DataFrame, experiments: DataFrame, buckets: int = 50
 # --- histogram -----------------------------------------------------------
 
 def experiment_histogram(units: DataFrame, bins: int = 20) -> DataFrame:
-    """User CTR counts per experiment and group on bins shared by both groups."""
-    v = units.where(F.col("ctr").isNotNull())
-    rng = v.groupBy("exp_id").agg(F.min("ctr").alias("_lo"), F.max("ctr").alias("_hi"))
-    width = (F.col("_hi") - F.col("_lo")) / bins
-    binned = v.join(rng, "exp_id").withColumn(
-        "bin", F.when(F.col("_hi") == F.col("_lo"), F.lit(0))
-        .otherwise(F.least(F.floor((F.col("ctr") - F.col("_lo")) / width), F.lit(bins - 1))).cast("int"))
-    out = binned.groupBy("exp_id", "exp_group", "bin", "_lo", "_hi").agg(F.count(F.lit(1)).alias("users"))
-    bin_lo = F.col("_lo") + F.col("bin") * width
-    return out.select("exp_id", "exp_group", "bin", bin_lo.alias("bin_lo"), (bin_lo + width).alias("bin_hi"), "users")
+    """User CTR counts per experiment and group on bins shared by both groups of the experiment."""
+    from feedlens.operators.metrics import histogram
+    return histogram(units, "ctr", by=("exp_group",), bins=bins, shared_by=("exp_id",))
 
 
 # --- resampling ----------------------------------------------------------

@@ -152,3 +152,36 @@ def service_overlap(feed: DataFrame, messages: DataFrame) -> DataFrame:
 def day_spine(lo_col: str, hi_col: str, name: str = "day"):
     """Expression exploding every date from ``lo_col`` to ``hi_col``."""
     return F.explode(F.sequence(F.col(lo_col), F.col(hi_col))).alias(name)
+
+
+def ordered_series(df: DataFrame, order: str = "day", limit: int | None = None) -> DataFrame:
+    """Sort a series by time and, for a top-of-report view, keep the first ``limit`` rows."""
+    out = df.orderBy(order)
+    return out.limit(limit) if limit is not None else out
+
+
+def histogram(df: DataFrame, col: str, by: tuple[str, ...] = (), bins: int = 20,
+              shared_by: tuple[str, ...] = ()) -> DataFrame:
+    """Counts of ``col`` on equal-width bins numbered from 0.
+
+    The range (min to max of non-null values) is shared by all rows with the
+    same ``shared_by`` keys, so groups in ``by`` can be plotted together. A
+    value falls in ``min(floor((v - lo) / width), bins - 1)``; when the range
+    is empty every value is in bin 0.
+    """
+    v = df.where(F.col(col).isNotNull())
+    if shared_by:
+        rng = v.groupBy(*shared_by).agg(F.min(col).alias("_lo"), F.max(col).alias("_hi"))
+        v = v.join(rng, list(shared_by))
+    else:
+        v = v.withColumn("_all", F.lit(0))
+        rng = v.groupBy("_all").agg(F.min(col).alias("_lo"), F.max(col).alias("_hi"))
+        v = v.join(rng, "_all").drop("_all")
+    width = (F.col("_hi") - F.col("_lo")) / bins
+    binned = v.withColumn("bin", F.when(F.col("_hi") == F.col("_lo"), F.lit(0))
+                          .otherwise(F.least(F.floor((F.col(col) - F.col("_lo")) / width), F.lit(bins - 1)))
+                          .cast("int"))
+    keys = list(dict.fromkeys([*shared_by, *by]))
+    out = binned.groupBy(*keys, "bin", "_lo", "_hi").agg(F.count(F.lit(1)).alias("users"))
+    bin_lo = F.col("_lo") + F.col("bin") * width
+    return out.select(*keys, "bin", bin_lo.alias("bin_lo"), (bin_lo + width).alias("bin_hi"), "users")

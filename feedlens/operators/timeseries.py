@@ -30,6 +30,23 @@ def _field_types(df: DataFrame, keys: tuple[str, ...]) -> list[T.StructField]:
     return [df.schema[k] for k in keys]
 
 
+def drop_incomplete(series: DataFrame, as_of) -> DataFrame:
+    """Keep days before ``as_of`` (the unfinished day and later are dropped) with a valid date."""
+    return series.where(F.col("day").isNotNull() & (F.col("day") < F.lit(as_date(as_of))))
+
+
+def split_periods(series: DataFrame, periods: dict[str, tuple], name: str = "period") -> DataFrame:
+    """Label each day with the first period whose inclusive ``(start, end)`` range holds it; others get NULL.
+
+    For a train/holdout split pass ``{"train": (first, cutoff - 1 day), "test": (cutoff, last)}``.
+    """
+    label = None
+    for key, (lo, hi) in periods.items():
+        cond = F.col("day").between(F.lit(as_date(lo)), F.lit(as_date(hi)))
+        label = F.when(cond, F.lit(key)) if label is None else label.when(cond, F.lit(key))
+    return series.withColumn(name, label)
+
+
 # --- counterfactual -----------------------------------------------------
 
 IMPACT_FIELDS = [

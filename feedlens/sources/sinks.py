@@ -85,3 +85,13 @@ def write_outbox(spark: SparkSession, texts: DataFrame, path: str) -> None:
     """
     append_new(spark, texts.select(*[f.name for f in OUTBOX_SCHEMA.fields]), path,
                ["kind", "key", "metric"], OUTBOX_SCHEMA)
+
+
+def ensure_slice_table(spark: SparkSession, path: str) -> None:
+    """Create the date-partitioned slice table if it is absent."""
+    ensure_table(spark, path, SLICE_SCHEMA, ("event_date",))
+
+
+def write_daily_slices(df: DataFrame, path: str) -> None:
+    """Replace the partitions of the days present in ``df``; a rerun of a day changes nothing."""
+    overwrite_partitions(df.select(*SLICE_SCHEMA.fieldNames()), path, ("event_date",))
