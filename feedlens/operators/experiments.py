@@ -330,7 +330,7 @@ def aa_resample(units: DataFrame, replicates: int = 10000, size: int = 500, seed
 
 def false_positive_rate(pvalues: DataFrame, alpha: float = 0.05, bins: int = 10) -> DataFrame:
     """Share of replicate p-values at or below ``alpha`` and their histogram on [0, 1]."""
-    b = F.least(F.floor(F.col("p_value") * bins), F.lit(bins - 1))
+    b = F.when(F.col("p_value").isNotNull(), F.least(F.floor(F.col("p_value") * bins), F.lit(bins - 1)))
     return pvalues.groupBy("exp_id").agg(
         F.count(F.lit(1)).alias("replicates"),
         F.avg(F.coalesce((F.col("p_value") <= alpha), F.lit(False)).cast("double")).alias("fpr"),
