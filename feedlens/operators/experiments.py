@@ -16,6 +16,7 @@ from feedlens.functions.columns import (
     hash_bucket, hash_uniform, is_like, is_view, poisson_weight, safe_ratio, valid_rows, with_day,
 )
 from feedlens.functions.stats import normal_two_sided_p, welch
+from feedlens.session import materialize
 
 CONTROL, TREATMENT = "control", "treatment"
 
@@ -313,8 +314,8 @@ def aa_resample(units: DataFrame, replicates: int = 10000, size: int = 500, seed
     are generated from one row per (experiment, arm, replicate), spread over
     tasks first, and joined to the indexed pool on (experiment, arm, index).
     """
-    pool = dense_index(units.where(F.col("ctr").isNotNull()).select("exp_id", "arm", "user_id", "ctr"),
-                       ("exp_id", "arm"), "user_id")
+    pool = materialize(dense_index(units.where(F.col("ctr").isNotNull()).select("exp_id", "arm", "user_id", "ctr"),
+                                   ("exp_id", "arm"), "user_id"))
     sizes = pool.groupBy("exp_id", "arm").agg(F.count(F.lit(1)).alias("_n"))
     reps = (sizes.select("exp_id", "arm", "_n", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1)))
                          .alias("replicate"))

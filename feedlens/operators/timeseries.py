@@ -24,6 +24,7 @@ from pyspark import cloudpickle
 from feedlens.functions.columns import as_date, safe_ratio
 from feedlens.functions.stats import normal_two_sided_p
 from feedlens.operators import models
+from feedlens.session import spread
 
 
 def _field_types(df: DataFrame, keys: tuple[str, ...]) -> list[T.StructField]:
@@ -104,7 +105,7 @@ def causal_impact(series: DataFrame, keys: tuple[str, ...], level: float = 0.95)
 
     clean = series.where(F.col("period").isin("pre", "post")).select(*keys, "day", "period",
                                                                      F.col("value").cast("double"))
-    return clean.groupBy(*keys).applyInPandas(fit, schema)
+    return spread(clean, *keys).groupBy(*keys).applyInPandas(fit, schema)
 
 
 def impact_summary(impact: DataFrame, keys: tuple[str, ...], alpha: float = 0.05) -> DataFrame:
@@ -144,14 +145,6 @@ CAND_FIELDS = [T.StructField("cand_id", T.IntegerType()), T.StructField("season"
                T.StructField("phi", T.DoubleType()), T.StructField("gamma", T.DoubleType())]
 
 
-def _cand_array(cands: list[dict]):
-    return F.array(*[F.struct(F.lit(c["cand_id"]).cast("int").alias("cand_id"),
-                              F.lit(c["season"]).cast("int").alias("season"),
-                              F.lit(float(c["alpha"])).alias("alpha"), F.lit(float(c["beta"])).alias("beta"),
-                              F.lit(float(c["phi"])).alias("phi"), F.lit(float(c["gamma"])).alias("gamma"))
-                     for c in cands])
-
-
 def complete_days(series: DataFrame, keys: tuple[str, ...], fill: float = 0.0) -> DataFrame:
     """Every date between each series' first and last day, missing values filled."""
     span = series.groupBy(*keys).agg(F.min("day").alias("_lo"), F.max("day").alias("_hi"))
@@ -167,12 +160,15 @@ def _params(row) -> models.Smoothing:
 
 
 def score_candidates(series: DataFrame, keys: tuple[str, ...], cutoff, candidates: list[dict] | None = None) -> DataFrame:
-    """RMSSE on the holdout (days from ``cutoff``) of every candidate for every series."""
+    """RMSSE on the holdout (days from ``cutoff``) of every candidate setting for every series.
+
+    One group per series: a series is a few hundred points, so fitting the
+    whole grid inside its task costs milliseconds, while Spark spreads the
+    series over the cluster.
+    """
     cands = candidates or candidate_grid()
     cut = as_date(cutoff)
     filled = complete_days(series, keys)
-    fan = filled.select(*keys, "day", "value", F.explode(_cand_array(cands)).alias("_c")).select(
-        *keys, "day", "value", "_c.*")
     schema = T.StructType([*_field_types(series, keys), *CAND_FIELDS,
                            T.StructField("train_days", T.LongType()), T.StructField("holdout_days", T.LongType()),
                            T.StructField("rmsse", T.DoubleType())])
@@ -182,18 +178,21 @@ def score_candidates(series: DataFrame, keys: tuple[str, ...], cutoff, candidate
         pdf = pdf.sort_values("day")
         train = pdf[pdf["day"] < cut]["value"].to_numpy(float)
         hold = pdf[pdf["day"] >= cut]["value"].to_numpy(float)
-        p = _params(pdf.iloc[0])
-        state = models.fit_damped_seasonal(train, p)
-        err = None
-        if state is not None and len(hold):
-            mean = models.damped_forecast(state, p, len(hold))[0]
-            err = models.rmsse(hold, mean, train)
-        row = {k: pdf[k].iloc[0] for k in names}
-        row.update({f.name: pdf[f.name].iloc[0] for f in CAND_FIELDS})
-        row.update(train_days=len(train), holdout_days=len(hold), rmsse=err)
-        return pd.DataFrame([row])[[f.name for f in schema.fields]]
-
-    return fan.groupBy(*keys, "cand_id").applyInPandas(score, schema)
+        rows = []
+        for c in cands:
+            p = _params(c)
+            state = models.fit_damped_seasonal(train, p)
+            err = None
+            if state is not None and len(hold):
+                err = models.rmsse(hold, models.damped_forecast(state, p, len(hold))[0], train)
+            row = {k: pdf[k].iloc[0] for k in names}
+            row.update({f.name: c[f.name] for f in CAND_FIELDS})
+            row.update(train_days=len(train), holdout_days=len(hold), rmsse=err)
+            rows.append(row)
+        out = pd.DataFrame(rows)[[f.name for f in schema.fields]]
+        return out.astype({"cand_id": "int32", "season": "int32"})
+
+    return spread(filled, *keys).groupBy(*keys).applyInPandas(score, schema)
 
 
 def select_best(scores: DataFrame, keys: tuple[str, ...]) -> DataFrame:
@@ -237,7 +236,7 @@ def forecast(series: DataFrame, settings: DataFrame, keys: tuple[str, ...], hori
             out[f.name] = pdf[f.name].iloc[0]
         return out[[f.name for f in schema.fields]]
 
-    return joined.groupBy(*keys).applyInPandas(run, schema)
+    return spread(joined, *keys).groupBy(*keys).applyInPandas(run, schema)
 
 
 def future_dates(series: DataFrame, periods: int = 30) -> DataFrame:

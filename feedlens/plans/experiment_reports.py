@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.operators import experiments as ex
+from feedlens.session import materialize
 
 
 def aa_test_report(feed: DataFrame, experiments: DataFrame, replicates: int = 10000, size: int = 500,
                    seed: int = 0, alpha: float = 0.05) -> DataFrame:
     """For each A/A experiment: Welch on user CTR and the false-positive rate of resampled tests."""
-    units = ex.experiment_units(feed, experiments, ("aa",))
+    units = materialize(ex.experiment_units(feed, experiments, ("aa",)))
     t = ex.welch_ttest_ctr(units, experiments.where(F.col("kind") == "aa"))
     fpr = ex.false_positive_rate(ex.aa_resample(units, replicates, size, seed), alpha)
     out = t.join(fpr.select("exp_id", "replicates", "fpr"), "exp_id", "left")
@@ -29,7 +30,7 @@ def ab_test_report(feed: DataFrame, experiments: DataFrame, alpha: float = 5.0,
     hash-bucket CTR. Effects are treatment minus control.
     """
     ab = experiments.where(F.col("kind") == "ab")
-    units = ex.experiment_units(feed, experiments, ("ab",))
+    units = materialize(ex.experiment_units(feed, experiments, ("ab",)))
     t = ex.welch_ttest_ctr(units, ab)
     rows = [
         t.select("exp_id", F.lit("t_ctr").alias("method"), "effect", F.col("t").alias("statistic"), "p_value"),
@@ -58,7 +59,7 @@ def ab_test_report(feed: DataFrame, experiments: DataFrame, alpha: float = 5.0,
 def linearized_ab_report(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     """For each A/B experiment, Welch on linearized likes next to plain Welch on CTR."""
     ab = experiments.where(F.col("kind") == "ab")
-    units = ex.experiment_units(feed, experiments, ("ab",))
+    units = materialize(ex.experiment_units(feed, experiments, ("ab",)))
     lin = ex.linearized_ttest(units, ab).select("exp_id", "control_ctr", F.col("effect").alias("lin_effect"),
                                                 F.col("t").alias("lin_t"), F.col("p_value").alias("lin_p_value"))
     ctr = ex.welch_ttest_ctr(units, ab).select("exp_id", F.col("effect").alias("ctr_effect"),
@@ -68,7 +69,7 @@ def linearized_ab_report(feed: DataFrame, experiments: DataFrame) -> DataFrame:
 
 def experiment_catalog_scan(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     """The exact CTR tests (Welch, Mann-Whitney, linearized Welch) for every experiment in one job."""
-    units = ex.experiment_units(feed, experiments)
+    units = materialize(ex.experiment_units(feed, experiments))
     t = ex.welch_ttest_ctr(units, experiments).select(
         "exp_id", "n_control", "n_treatment", F.col("effect").alias("ctr_effect"), F.col("p_value").alias("ctr_p_value"))
     mw = ex.mann_whitney_ctr(units, experiments).select(

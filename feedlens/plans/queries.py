@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from feedlens.operators import activity, audience, campaigns, experiments, metrics, retention, timeseries
 from feedlens.plans import alerts, etl, experiment_reports, forecasting
-from feedlens.session import checkpoint_root, dataset_tag, warehouse_root
+from feedlens.session import checkpoint_root, dataset_tag, materialize, warehouse_root
 from feedlens.sources import ingest, tables
 from feedlens.streaming import jobs
 
@@ -145,7 +145,8 @@ SEED = 20250317  # default seed of the resampling queries
 
 
 def _units(spark: SparkSession, base: str, kinds=None) -> DataFrame:
-    return experiments.experiment_units(tables.feed(spark, base), tables.experiments(spark, base), kinds)
+    """Experiment units computed once per query, since most tests read them in several branches."""
+    return materialize(experiments.experiment_units(tables.feed(spark, base), tables.experiments(spark, base), kinds))
 
 
 def experiment_units(spark: SparkSession, base: str) -> DataFrame:

@@ -61,3 +61,26 @@ def dataset_tag(location: str) -> str:
     name = os.path.basename(location.rstrip("/")) or "data"
     digest = hashlib.sha1(location.encode("utf-8")).hexdigest()[:8]
     return f"{name}-{digest}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used for a derived table that several branches of one job read (for
+    example experiment units feeding many tests), so the raw log is scanned
+    once. The files go to the shared checkpoint folder, so they survive the
+    loss of an executor.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def spread(df, *keys: str):
+    """Hash-partition ``df`` by ``keys`` into the session's shuffle partition count.
+
+    Before a Python-heavy grouped stage (one model fit per group) this keeps
+    the groups on many tasks; adaptive execution would otherwise merge the
+    small shuffle output into one task and fit every group serially.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys)
