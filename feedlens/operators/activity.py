@@ -28,17 +28,36 @@ def user_daily_feed(feed: DataFrame) -> DataFrame:
             .agg(F.count_if(is_like()).alias("likes"), F.count_if(is_view()).alias("views")))
 
 
-def _message_sides(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _message_roles(messages: DataFrame) -> DataFrame:
+    """Each message as a 'sent' row for its sender and, with a known receiver, a 'received' row for the receiver.
+
+    Both sides then come out of one aggregation over one scan of the log.
+    """
     m = with_day(valid_rows(messages), name="event_date")
-    sent = (m.groupBy("event_date", "user_id")
-            .agg(F.count("receiver_id").alias("messages_sent"),
-                 F.count_distinct("receiver_id").alias("users_sent"),
-                 F.count(F.lit(1)).alias("sent_rows")))
-    received = (m.where(F.col("receiver_id").isNotNull())
-                .groupBy("event_date", F.col("receiver_id").alias("user_id"))
-                .agg(F.count(F.lit(1)).alias("messages_received"),
-                     F.count_distinct("user_id").alias("users_received")))
-    return sent, received
+    roles = F.array(
+        F.struct(F.col("user_id").alias("uid"), F.lit(True).alias("sent"), F.col("receiver_id").alias("partner")),
+        F.struct(F.col("receiver_id").alias("uid"), F.lit(False).alias("sent"), F.col("user_id").alias("partner")))
+    return (m.select("event_date", *USER_ATTRS, F.explode(roles).alias("r"))
+            .where(F.col("r.uid").isNotNull())
+            .select("event_date", F.col("r.uid").alias("user_id"), F.col("r.sent").alias("sent"),
+                    F.col("r.partner").alias("partner"), *USER_ATTRS))
+
+
+def _message_activity(messages: DataFrame) -> DataFrame:
+    """Per day and user: the four counters, the number of sent rows and the agreed sender attributes."""
+    sent = F.col("sent")
+    aggs = [F.count(F.when(sent, F.col("partner"))).alias("messages_sent"),
+            F.count_distinct(F.when(sent, F.col("partner"))).alias("users_sent"),
+            F.count_if(~sent).alias("messages_received"),
+            F.count_distinct(F.when(~sent, F.col("partner"))).alias("users_received"),
+            F.count_if(sent).alias("sent_rows")]
+    for a in USER_ATTRS:
+        aggs += [F.min(F.when(sent, F.col(a))).alias(f"_{a}_lo"), F.max(F.when(sent, F.col(a))).alias(f"_{a}_hi"),
+                 F.count(F.when(sent, F.col(a))).alias(f"_{a}_n")]
+    out = _message_roles(messages).groupBy("event_date", "user_id").agg(*aggs)
+    agreed = [F.when((F.col(f"_{a}_n") == F.col("sent_rows")) & (F.col(f"_{a}_lo") == F.col(f"_{a}_hi")),
+                     F.col(f"_{a}_lo")).alias(a) for a in USER_ATTRS]
+    return out.select("event_date", "user_id", *MESSAGE_COUNTERS, "sent_rows", *agreed)
 
 
 def user_message_activity(messages: DataFrame, with_sent_rows: bool = False) -> DataFrame:
@@ -48,25 +67,8 @@ def user_message_activity(messages: DataFrame, with_sent_rows: bool = False) ->
     known receiver. Only sends with a known receiver count as ``messages_sent``.
     Absent sides are 0. Sender attributes play no part.
     """
-    sent, received = _message_sides(messages)
-    both = sent.join(received, ["event_date", "user_id"], "full")
-    cols = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in MESSAGE_COUNTERS]
-    if with_sent_rows:
-        cols.append(F.coalesce(F.col("sent_rows"), F.lit(0)).cast("bigint").alias("sent_rows"))
-    return both.select("event_date", "user_id", *cols)
-
-
-def _sender_attributes(messages: DataFrame) -> DataFrame:
-    """Per day and sender: each attribute when all their sent rows agree on it, else NULL."""
-    m = with_day(valid_rows(messages), name="event_date")
-    aggs = []
-    for a in USER_ATTRS:
-        aggs += [F.min(a).alias(f"{a}_lo"), F.max(a).alias(f"{a}_hi"), F.count(a).alias(f"{a}_n")]
-    per_user = m.groupBy("event_date", "user_id").agg(F.count(F.lit(1)).alias("_rows"), *aggs)
-    return per_user.select(
-        "event_date", "user_id",
-        *[F.when((F.col(f"{a}_n") == F.col("_rows")) & (F.col(f"{a}_lo") == F.col(f"{a}_hi")),
-                 F.col(f"{a}_lo")).alias(a) for a in USER_ATTRS])
+    out = _message_activity(messages)
+    return out.select("event_date", "user_id", *MESSAGE_COUNTERS, *(["sent_rows"] if with_sent_rows else []))
 
 
 def user_day_activity(feed: DataFrame, messages: DataFrame, audience: str = "both") -> DataFrame:
@@ -76,26 +78,29 @@ def user_day_activity(feed: DataFrame, messages: DataFrame, audience: str = "bot
     user sent a message that day. ``audience='any'`` keeps every feed
     combination plus users with message activity and no feed row that day; those
     take their attributes from their sent rows when all agree. Missing counters
-    are 0.
+    are 0. Each log is scanned once and the two sides meet in one join on
+    (day, user).
     """
     if audience not in ("both", "any"):
         raise ValueError("audience must be 'both' or 'any'")
     fd = user_daily_feed(feed)
-    msg = user_message_activity(messages, with_sent_rows=True)
+    msg = _message_activity(messages)
     counters = ("likes", "views", *MESSAGE_COUNTERS)
     if audience == "both":
         fd = fd.where(F.col("gender").isNotNull() & F.col("os").isNotNull() & F.col("age").isNotNull())
-        out = fd.join(msg.where(F.col("sent_rows") > 0), ["event_date", "user_id"], "inner")
+        out = fd.join(msg.where(F.col("sent_rows") > 0).select("event_date", "user_id", *MESSAGE_COUNTERS),
+                      ["event_date", "user_id"], "inner")
         return out.select("event_date", "user_id", *USER_ATTRS, *counters)
-    with_feed = fd.join(msg, ["event_date", "user_id"], "left")
-    feed_users = fd.select("event_date", "user_id").distinct()
-    msg_only = (msg.join(feed_users, ["event_date", "user_id"], "left_anti")
-                .join(_sender_attributes(messages), ["event_date", "user_id"], "left")
-                .select("event_date", "user_id", *USER_ATTRS, F.lit(0).cast("bigint").alias("likes"),
-                        F.lit(0).cast("bigint").alias("views"), *MESSAGE_COUNTERS))
-    with_feed = with_feed.select("event_date", "user_id", *USER_ATTRS, "likes", "views",
-                                 *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in MESSAGE_COUNTERS])
-    return with_feed.unionByName(msg_only)
+    f, m = fd.alias("f"), msg.alias("m")
+    joined = f.join(m, (F.col("f.event_date") == F.col("m.event_date")) & (F.col("f.user_id") == F.col("m.user_id")),
+                    "full")
+    in_feed = F.col("f.user_id").isNotNull()
+    return joined.select(
+        F.coalesce(F.col("f.event_date"), F.col("m.event_date")).alias("event_date"),
+        F.coalesce(F.col("f.user_id"), F.col("m.user_id")).alias("user_id"),
+        *[F.when(in_feed, F.col(f"f.{a}")).otherwise(F.col(f"m.{a}")).alias(a) for a in USER_ATTRS],
+        *[F.coalesce(F.col(f"f.{c}"), F.lit(0)).cast("bigint").alias(c) for c in ("likes", "views")],
+        *[F.coalesce(F.col(f"m.{c}"), F.lit(0)).cast("bigint").alias(c) for c in MESSAGE_COUNTERS])
 
 
 def dimension_slices(user_day: DataFrame, dims: tuple[str, ...] = SLICE_DIMENSIONS) -> DataFrame:

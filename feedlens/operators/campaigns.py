@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.columns import is_like, is_view, safe_ratio, utc_date, valid_rows, with_day
 from feedlens.functions.frames import scalar
+from feedlens.session import materialize
 
 # A tag matches when it starts with an ASCII '#', case-insensitively, and is
 # neither preceded nor followed by a letter, digit or underscore.
@@ -97,9 +98,10 @@ def campaign_metric_series(feed: DataFrame, campaigns: DataFrame, by: tuple[str,
 
     Campaigns are expanded to their labelled dates, from the first date of the
     series to the campaign end, and equi-joined with the series on the date.
+    The daily series is materialized once, so the log is scanned one time.
     """
-    series = daily_metric_series(feed, by)
-    first = scalar(with_day(valid_rows(feed)), F.min("day"))
+    series = materialize(daily_metric_series(feed, by))
+    first = scalar(series, F.min("day"))
     labelled = campaigns.select("campaign_id", "start_date",
                                 F.explode(F.sequence(F.lit(first), F.col("end_date"))).alias("day"))
     labelled = labelled.withColumn("period", F.when(F.col("day") < F.col("start_date"), "pre").otherwise("post"))

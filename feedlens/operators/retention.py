@@ -15,6 +15,28 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.columns import as_date, safe_ratio, utc_date, valid_rows, with_day
 from feedlens.functions.frames import join_null_safe, scalar
+from feedlens.session import materialize
+
+
+def user_day_firsts(feed: DataFrame) -> DataFrame:
+    """One row per (user, day) with valid feed rows, carrying that day's earliest (time, source)."""
+    return (with_day(valid_rows(feed)).groupBy("user_id", "day")
+            .agg(F.min(F.struct("time", "source")).alias("_first")))
+
+
+def _firsts_of(user_day: DataFrame) -> DataFrame:
+    first = user_day.groupBy("user_id").agg(F.min("_first").alias("_f"))
+    return first.select("user_id", utc_date("_f.time").alias("cohort_date"), F.col("_f.source").alias("source"))
+
+
+def activity(feed: DataFrame):
+    """``(user_days, firsts, last_date)`` from a single scan of the feed.
+
+    The (user, day) table is materialized once: cohorts, activity and the last
+    date all derive from it, so the raw log is read one time.
+    """
+    ud = materialize(user_day_firsts(feed))
+    return ud.select("user_id", "day"), _firsts_of(ud), scalar(ud, F.max("day"))
 
 
 def user_days(feed: DataFrame) -> DataFrame:
@@ -27,8 +49,7 @@ def first_activity(feed: DataFrame) -> DataFrame:
 
     Ties in time go to the smaller source; a null source is kept as its own value.
     """
-    first = valid_rows(feed).groupBy("user_id").agg(F.min(F.struct("time", "source")).alias("_f"))
-    return first.select("user_id", utc_date("_f.time").alias("cohort_date"), F.col("_f.source").alias("source"))
+    return _firsts_of(user_day_firsts(feed))
 
 
 def last_feed_date(feed: DataFrame):
@@ -36,10 +57,8 @@ def last_feed_date(feed: DataFrame):
     return scalar(with_day(valid_rows(feed)), F.max("day"))
 
 
-def cohort_retention(feed: DataFrame) -> DataFrame:
-    """Users active exactly N days after their cohort date, per source and cohort, with their share."""
-    firsts = first_activity(feed)
-    active = (user_days(feed).join(firsts, "user_id")
+def _retention(days: DataFrame, firsts: DataFrame) -> DataFrame:
+    active = (days.join(firsts, "user_id")
               .withColumn("day_number", F.datediff("day", "cohort_date"))
               .groupBy("source", "cohort_date", "day_number").agg(F.count(F.lit(1)).alias("active_users")))
     sizes = firsts.groupBy("source", "cohort_date").agg(F.count(F.lit(1)).alias("cohort_size"))
@@ -49,14 +68,20 @@ def cohort_retention(feed: DataFrame) -> DataFrame:
                       safe_ratio("active_users", "cohort_size").alias("retention"))
 
 
+def cohort_retention(feed: DataFrame) -> DataFrame:
+    """Users active exactly N days after their cohort date, per source and cohort, with their share."""
+    days, firsts, _ = activity(feed)
+    return _retention(days, firsts)
+
+
 def retention_gap(feed: DataFrame, a: str = "organic", b: str = "ads") -> DataFrame:
     """Retention of source ``a`` minus that of ``b`` per cohort date and cohort age.
 
     A source with a cohort but no active member has retention 0; a source with
     no cohort that day has NULL.
     """
-    last = last_feed_date(feed)
-    ret = cohort_retention(feed)
+    days, firsts, last = activity(feed)
+    ret = _retention(days, firsts)
     sizes = ret.select("source", "cohort_date", "cohort_size").distinct()
     spine = (sizes.where(F.col("source").isin(a, b)).select("cohort_date").distinct()
              .select("cohort_date", F.explode(F.sequence(F.lit(0), F.datediff(F.lit(last), "cohort_date")))
@@ -82,14 +107,14 @@ def new_users(feed: DataFrame) -> DataFrame:
 def cohort_decay(feed: DataFrame, cohort, source: str = "ads") -> DataFrame:
     """Survivors of one cohort (first day ``cohort``, source ``source``) day by day, zero-filled."""
     day0 = as_date(cohort)
-    last = last_feed_date(feed)
-    members = (first_activity(feed)
+    days, firsts, last = activity(feed)
+    members = (firsts
                .where((F.col("cohort_date") == F.lit(day0)) & (F.col("source") == F.lit(source)))
                .select("user_id"))
     size = members.agg(F.count(F.lit(1)).alias("cohort_size")).where("cohort_size > 0")
     spine = size.select("cohort_size", F.explode(F.sequence(F.lit(0), F.datediff(F.lit(last), F.lit(day0))))
                         .alias("day_number"))
-    surv = (user_days(feed).where(F.col("day") >= F.lit(day0)).join(members, "user_id")
+    surv = (days.where(F.col("day") >= F.lit(day0)).join(members, "user_id")
             .groupBy(F.datediff("day", F.lit(day0)).alias("day_number"))
             .agg(F.count(F.lit(1)).alias("survivors")))
     out = spine.join(surv, "day_number", "left").withColumn("survivors", F.coalesce("survivors", F.lit(0)).cast("bigint"))
@@ -105,8 +130,7 @@ def retention_curve(feed: DataFrame) -> DataFrame:
     ``at_risk`` counts users whose cohort date plus the day number is not after
     the last feed date; ``active`` those of them active on that day.
     """
-    last = last_feed_date(feed)
-    firsts = first_activity(feed)
+    days, firsts, last = activity(feed)
     sizes = firsts.groupBy("source", "cohort_date").agg(F.count(F.lit(1)).alias("_size"))
     starts = sizes.groupBy("source").agg(F.min("cohort_date").alias("_c0"))
     dates = starts.select("source", "_c0", F.explode(F.sequence("_c0", F.lit(last))).alias("cohort_date"))
@@ -115,7 +139,7 @@ def retention_curve(feed: DataFrame) -> DataFrame:
            .withColumn("_cum", F.sum(F.coalesce("_size", F.lit(0))).over(run))
            .select("source", "_c0", F.datediff(F.lit(last), "cohort_date").alias("day_number"),
                    F.col("_cum").alias("at_risk")))
-    active = (user_days(feed).join(firsts, "user_id")
+    active = (days.join(firsts, "user_id")
               .groupBy("source", F.datediff("day", "cohort_date").alias("day_number"))
               .agg(F.count(F.lit(1)).alias("active")))
     out = join_null_safe(cum, active, ["source", "day_number"], "left")
@@ -132,17 +156,17 @@ def ad_cohort_decay(feed: DataFrame, campaigns: DataFrame, horizon: int = 14) ->
     numbers run from the campaign start through ``horizon``, up to the last
     feed date.
     """
-    last = last_feed_date(feed)
+    days, firsts, last = activity(feed)
     ads = campaigns.where(F.col("kind") == "ads").select("campaign_id", "start_date", "end_date")
     windows = ads.select("campaign_id", "start_date", F.explode(F.sequence("start_date", "end_date")).alias("cohort_date"))
-    members = (first_activity(feed).where(F.col("source") == "ads")
+    members = (firsts.where(F.col("source") == "ads")
                .join(windows, "cohort_date").select("campaign_id", "start_date", "user_id"))
     sizes = members.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("cohort_size"))
     spine = (ads.select("campaign_id", "start_date",
                         F.explode(F.sequence(F.lit(0), F.lit(horizon))).alias("day_number"))
              .withColumn("day", F.date_add("start_date", F.col("day_number")))
              .where(F.col("day") <= F.lit(last)))
-    back = (user_days(feed).join(members, "user_id")
+    back = (days.join(members, "user_id")
             .withColumn("day_number", F.datediff("day", "start_date"))
             .where(F.col("day_number").between(0, horizon))
             .groupBy("campaign_id", "day_number").agg(F.count_distinct("user_id").alias("returning")))
