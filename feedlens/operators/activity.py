@@ -43,14 +43,21 @@ def _message_roles(messages: DataFrame) -> DataFrame:
                     F.col("r.partner").alias("partner"), *USER_ATTRS))
 
 
-def _message_activity(messages: DataFrame) -> DataFrame:
-    """Per day and user: the four counters, the number of sent rows and the agreed sender attributes."""
+def _message_activity(messages: DataFrame, with_attributes: bool = False) -> DataFrame:
+    """Per day and user: the four counters, the number of sent rows and, on request, the agreed sender attributes.
+
+    The attribute check needs string minima and maxima, which Spark aggregates
+    by sorting, so it is only computed where the attributes are used.
+    """
     sent = F.col("sent")
     aggs = [F.count(F.when(sent, F.col("partner"))).alias("messages_sent"),
             F.count_distinct(F.when(sent, F.col("partner"))).alias("users_sent"),
             F.count_if(~sent).alias("messages_received"),
             F.count_distinct(F.when(~sent, F.col("partner"))).alias("users_received"),
             F.count_if(sent).alias("sent_rows")]
+    if not with_attributes:
+        out = _message_roles(messages).groupBy("event_date", "user_id").agg(*aggs)
+        return out.select("event_date", "user_id", *MESSAGE_COUNTERS, "sent_rows")
     for a in USER_ATTRS:
         aggs += [F.min(F.when(sent, F.col(a))).alias(f"_{a}_lo"), F.max(F.when(sent, F.col(a))).alias(f"_{a}_hi"),
                  F.count(F.when(sent, F.col(a))).alias(f"_{a}_n")]
@@ -84,7 +91,7 @@ def user_day_activity(feed: DataFrame, messages: DataFrame, audience: str = "bot
     if audience not in ("both", "any"):
         raise ValueError("audience must be 'both' or 'any'")
     fd = user_daily_feed(feed)
-    msg = _message_activity(messages)
+    msg = _message_activity(messages, with_attributes=audience == "any")
     counters = ("likes", "views", *MESSAGE_COUNTERS)
     if audience == "both":
         fd = fd.where(F.col("gender").isNotNull() & F.col("os").isNotNull() & F.col("age").isNotNull())

@@ -44,7 +44,7 @@ def daily_slices_etl(spark: SparkSession, feed: DataFrame, messages: DataFrame,
 
 
 def slice_history_backfill(spark: SparkSession, feed: DataFrame, messages: DataFrame, as_of,
-                           table_path: str, chunk_days: int = 7,
+                           table_path: str, chunk_days: int = 14,
                            stop_after_chunks: int | None = None) -> DataFrame:
     """Rebuild the slice table for every complete day, resumably.
 

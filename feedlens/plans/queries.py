@@ -355,8 +355,13 @@ def segment_forecasts(spark: SparkSession, base: str) -> DataFrame:
 # --- streaming -----------------------------------------------------------
 
 def checkpoint_path(spark: SparkSession, base: str, name: str) -> str:
-    """Streaming checkpoint of a job over ``base``, under the cluster's checkpoint folder."""
-    return f"{checkpoint_root(spark)}/feedlens/{dataset_tag(base)}/{name}"
+    """Streaming checkpoint of a job over ``base``, under the cluster's checkpoint folder.
+
+    The path also names the output folder, so a checkpoint always belongs to
+    the sink it has been feeding; a new output location starts a new stream.
+    """
+    sink = dataset_tag(output_path(spark, base, name))
+    return f"{checkpoint_root(spark)}/feedlens/{dataset_tag(base)}/{sink}"
 
 
 def stream_intraday_metrics(spark: SparkSession, base: str) -> DataFrame:
