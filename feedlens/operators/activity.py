@@ -78,6 +78,26 @@ def user_message_activity(messages: DataFrame, with_sent_rows: bool = False) ->
     return out.select("event_date", "user_id", *MESSAGE_COUNTERS, *(["sent_rows"] if with_sent_rows else []))
 
 
+def messages_sent(messages: DataFrame) -> DataFrame:
+    """Per day and sender: messages with a known receiver and distinct receivers."""
+    return user_message_activity(messages, with_sent_rows=True).where("sent_rows > 0").select(
+        "event_date", "user_id", "messages_sent", "users_sent")
+
+
+def messages_received(messages: DataFrame) -> DataFrame:
+    """Per day and receiver: messages received and distinct senders (never split by sender attributes)."""
+    return user_message_activity(messages).where("messages_received > 0").select(
+        "event_date", "user_id", "messages_received", "users_received")
+
+
+def user_ctr(feed: DataFrame, by: tuple[str, ...] = ("exp_group",)) -> DataFrame:
+    """Likes, views and CTR per user (and ``by`` keys) over the given feed rows."""
+    from feedlens.functions.columns import safe_ratio
+    out = valid_rows(feed).groupBy(*by, "user_id").agg(F.count_if(is_like()).alias("likes"),
+                                                       F.count_if(is_view()).alias("views"))
+    return out.withColumn("ctr", safe_ratio("likes", "views"))
+
+
 def user_day_activity(feed: DataFrame, messages: DataFrame, audience: str = "both") -> DataFrame:
     """Feed and messenger counters per (day, user, gender, os, age) on one row.
 

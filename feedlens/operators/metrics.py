@@ -56,6 +56,17 @@ def last_days(df: DataFrame, as_of, days: int = 7, ts: str = "time") -> DataFram
     return df.where(in_days(ts, start, end))
 
 
+def closed_buckets(df: DataFrame, now, minutes: int = 15, ts: str = "time") -> DataFrame:
+    """Rows from the previous day's 00:00 (UTC) up to, not including, the bucket still open at ``now``."""
+    import datetime as dt
+    from feedlens.functions.columns import as_instant, midnight
+    t = as_instant(now)
+    width = 60 * int(minutes)
+    hi = dt.datetime.fromtimestamp((int(t.timestamp()) // width) * width, tz=dt.timezone.utc)
+    lo = midnight(t.date() - dt.timedelta(days=1))
+    return df.where((F.col(ts) >= F.lit(lo)) & (F.col(ts) < F.lit(hi)))
+
+
 def feed_buckets(feed: DataFrame, minutes: int = 15) -> DataFrame:
     """Feed users, likes, views and CTR (3 places, half-even) per UTC bucket."""
     b = (valid_rows(feed).withColumn("ts", bucket_start("time", minutes))

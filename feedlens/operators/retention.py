@@ -57,9 +57,30 @@ def last_feed_date(feed: DataFrame):
     return scalar(with_day(valid_rows(feed)), F.max("day"))
 
 
-def _retention(days: DataFrame, firsts: DataFrame) -> DataFrame:
+def _periods_between(start: str, end: str, grain: str):
+    if grain == "day":
+        return F.datediff(end, start)
+    if grain == "week":
+        return (F.datediff(end, start) / 7).cast("int")
+    if grain == "month":
+        return F.months_between(end, start).cast("int")
+    raise ValueError("grain must be 'day', 'week' or 'month'")
+
+
+def _to_grain(days: DataFrame, firsts: DataFrame, grain: str):
+    """Move activity and cohort dates to the start of their week or month."""
+    if grain == "day":
+        return days, firsts
+    def start(c):
+        return F.date_trunc(grain, F.col(c)).cast("date")
+    return (days.select("user_id", start("day").alias("day")).distinct(),
+            firsts.withColumn("cohort_date", start("cohort_date")))
+
+
+def _retention(days: DataFrame, firsts: DataFrame, grain: str = "day") -> DataFrame:
+    days, firsts = _to_grain(days, firsts, grain)
     active = (days.join(firsts, "user_id")
-              .withColumn("day_number", F.datediff("day", "cohort_date"))
+              .withColumn("day_number", _periods_between("cohort_date", "day", grain))
               .groupBy("source", "cohort_date", "day_number").agg(F.count(F.lit(1)).alias("active_users")))
     sizes = firsts.groupBy("source", "cohort_date").agg(F.count(F.lit(1)).alias("cohort_size"))
     out = join_null_safe(active, sizes, ["source", "cohort_date"])
@@ -68,10 +89,14 @@ def _retention(days: DataFrame, firsts: DataFrame) -> DataFrame:
                       safe_ratio("active_users", "cohort_size").alias("retention"))
 
 
-def cohort_retention(feed: DataFrame) -> DataFrame:
-    """Users active exactly N days after their cohort date, per source and cohort, with their share."""
+def cohort_retention(feed: DataFrame, grain: str = "day") -> DataFrame:
+    """Users active exactly N periods after their cohort period, per source and cohort, with their share.
+
+    ``grain`` is 'day' (the default), 'week' or 'month'; ``day_number`` then
+    counts periods of that length.
+    """
     days, firsts, _ = activity(feed)
-    return _retention(days, firsts)
+    return _retention(days, firsts, grain)
 
 
 def retention_gap(feed: DataFrame, a: str = "organic", b: str = "ads") -> DataFrame:

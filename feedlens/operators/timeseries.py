@@ -239,11 +239,11 @@ def forecast(series: DataFrame, settings: DataFrame, keys: tuple[str, ...], hori
     return spread(joined, *keys).groupBy(*keys).applyInPandas(run, schema)
 
 
-def future_dates(series: DataFrame, periods: int = 30) -> DataFrame:
-    """The ``periods`` dates after the last day of the series."""
-    last = series.agg(F.max("day").alias("_last"))
-    return last.select(F.explode(F.sequence(F.lit(1), F.lit(periods))).alias("h"), "_last").select(
-        F.col("h").cast("int").alias("h"), F.date_add("_last", F.col("h")).alias("day")).where(F.col("day").isNotNull())
+def future_dates(series: DataFrame, periods: int = 30, keys: tuple[str, ...] = ()) -> DataFrame:
+    """The ``periods`` dates after the last day of each series (one series when ``keys`` is empty)."""
+    last = series.groupBy(*keys).agg(F.max("day").alias("_last")).where(F.col("_last").isNotNull())
+    return last.select(*keys, F.explode(F.sequence(F.lit(1), F.lit(periods))).alias("h"), "_last").select(
+        *keys, F.col("h").cast("int").alias("h"), F.date_add("_last", F.col("h")).alias("day"))
 
 
 def baseline_rmsse(series: DataFrame, cutoff, season: int = 7) -> DataFrame:

@@ -169,3 +169,25 @@ def test_linearized_likes_sum_to_zero_in_control(spark, sf001):
     units = ex.experiment_units(tables.feed(spark, sf001), tables.experiments(spark, sf001))
     sums = ex.linearized_likes(units).where("arm = 'control'").groupBy("exp_id").agg(F.sum("lin_likes")).collect()
     assert all(abs(r[1]) < 1e-6 for r in sums)
+
+
+def test_monthly_cohorts(spark):
+    feed = R.feed(spark, [(1, "view", R.at("2025-03-03")), (1, "view", R.at("2025-04-20")),
+                          (2, "view", R.at("2025-03-30")), (3, "view", R.at("2025-04-02"))])
+    got = {(r["cohort_date"], r["day_number"]): r["active_users"]
+           for r in retention.cohort_retention(feed, grain="month").collect()}
+    assert got == {(dt.date(2025, 3, 1), 0): 2, (dt.date(2025, 3, 1), 1): 1, (dt.date(2025, 4, 1), 0): 1}
+
+
+def test_sent_and_received_split(spark):
+    msgs = R.messages(spark, [(1, 2, R.at("2025-03-03")), (1, None, R.at("2025-03-03")), (3, 1, R.at("2025-03-03"))])
+    sent = {r["user_id"]: (r["messages_sent"], r["users_sent"]) for r in activity.messages_sent(msgs).collect()}
+    recv = {r["user_id"]: r["messages_received"] for r in activity.messages_received(msgs).collect()}
+    assert sent == {1: (1, 1), 3: (1, 1)} and recv == {2: 1, 1: 1}
+
+
+def test_closed_buckets_window(spark):
+    feed = R.feed(spark, [(1, "view", R.at("2025-04-26", 23, 59)), (1, "view", R.at("2025-04-27", 0, 0)),
+                          (1, "view", R.at("2025-04-28", 13, 29)), (1, "view", R.at("2025-04-28", 13, 31))])
+    kept = metrics.closed_buckets(feed, "2025-04-28 13:40").count()
+    assert kept == 2
