@@ -60,7 +60,7 @@ def verdict(value: str = "value") -> Column:
     return F.coalesce((F.col(value) < F.col("low")) | (F.col(value) > F.col("up")), F.lit(False))
 
 
-def judged(series: DataFrame, by: tuple[str, ...] = ("metric",), a: float = 4.0, n: int = 5,
+def with_verdicts(series: DataFrame, by: tuple[str, ...] = ("metric",), a: float = 4.0, n: int = 5,
            causal: bool = False) -> DataFrame:
     """Bands, verdict and deviation from the previous point for every point of every series."""
     banded = relative_change(iqr_bands(series, by=by, a=a, n=n, causal=causal), by=by)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import as_instant, midnight
-from feedlens.operators.anomaly import alert_text, judged, latest_point, to_long, iqr_bands, relative_change
+from feedlens.operators.anomaly import alert_text, with_verdicts, latest_point, to_long, iqr_bands, relative_change
 from feedlens.operators.metrics import intraday_metrics
 from feedlens.sources import sinks
 
@@ -29,7 +29,7 @@ def _cut(df: DataFrame, lo: dt.datetime, hi: dt.datetime) -> DataFrame:
 def intraday_alert_scan(spark: SparkSession, feed: DataFrame, messages: DataFrame, now,
                         outbox_path: str | None = None, a: float = 4.0, n: int = 5,
                         minutes: int = 15) -> DataFrame:
-    """Judge the last closed bucket of the six metrics against their rolling IQR band.
+    """Check the last closed bucket of the six metrics against their rolling IQR band.
 
     Only buckets with both feed and message rows are used. One row per metric
     for the last bucket; alerting metrics also get one outbox text each, and a
@@ -38,7 +38,7 @@ def intraday_alert_scan(spark: SparkSession, feed: DataFrame, messages: DataFram
     lo, hi = closed_window(now, minutes)
     wide = intraday_metrics(_cut(feed, lo, hi), _cut(messages, lo, hi), minutes)
     series = to_long(wide)
-    last = latest_point(judged(series, a=a, n=n, causal=False))
+    last = latest_point(with_verdicts(series, a=a, n=n, causal=False))
     out = last.select("metric", "ts", "value", "low", "up", "is_alert", "deviation")
     if outbox_path:
         texts = out.where("is_alert").select(F.lit("alert").alias("kind"),
@@ -71,7 +71,7 @@ def alert_history_replay(feed: DataFrame, messages: DataFrame, a: float = 4.0, n
                          minutes: int = 15) -> DataFrame:
     """Replay the alert rule over every past bucket with causal bands, so no verdict uses later data."""
     series = to_long(intraday_metrics(feed, messages, minutes))
-    out = judged(series, a=a, n=n, causal=True)
+    out = with_verdicts(series, a=a, n=n, causal=True)
     return (out.where(F.col("low").isNotNull() & F.col("up").isNotNull())
             .select("metric", "ts", "value", "low", "up", "is_alert", "deviation"))
 

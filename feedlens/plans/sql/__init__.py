@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several named queries return.
+"""SQL (DuckDB dialect) stating what several named queries return.
 
 Each ``NAME.sql`` file reads the app's tables as views named after them and
 states the result of the query ``NAME`` independently of the Spark plan. The

@@ -135,9 +135,9 @@ def stream_intraday_metrics(spark: SparkSession, feed: DataFrame, messages: Data
     return sinks.read_stored(spark, sink_path, BUCKET_SCHEMA)
 
 
-def judge_new_buckets(spark: SparkSession, new_buckets: DataFrame, bucket_path: str, verdict_path: str,
+def check_new_buckets(spark: SparkSession, new_buckets: DataFrame, bucket_path: str, verdict_path: str,
                       outbox_path: str | None, a: float = 4.0, n: int = 5) -> None:
-    """Judge newly closed buckets against causal bands, writing each verdict and alert once.
+    """Check newly closed buckets against causal bands, writing each verdict and alert once.
 
     Bands come from the stored bucket history, whose length is set by the
     time span (96 buckets a day), so recomputing them per micro-batch stays
@@ -160,7 +160,7 @@ def judge_new_buckets(spark: SparkSession, new_buckets: DataFrame, bucket_path:
 def stream_intraday_alerts(spark: SparkSession, feed: DataFrame, messages: DataFrame, bucket_path: str,
                            verdict_path: str, outbox_path: str | None, checkpoint: str, minutes: int = 15,
                            lateness: str = "2 hours", a: float = 4.0, n: int = 5) -> DataFrame:
-    """Judge each newly closed bucket once; returns every stored verdict."""
+    """Check each newly closed bucket once; returns every stored verdict."""
     sinks.ensure_table(spark, bucket_path, BUCKET_SCHEMA)
     sinks.ensure_table(spark, verdict_path, VERDICT_SCHEMA)
     pending_path = bucket_path.rstrip("/") + "_pending"
@@ -168,7 +168,7 @@ def stream_intraday_alerts(spark: SparkSession, feed: DataFrame, messages: DataF
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         newly = emit_closed_buckets(session, batch, pending_path, bucket_path, minutes)
-        judge_new_buckets(session, newly, bucket_path, verdict_path, outbox_path, a, n)
+        check_new_buckets(session, newly, bucket_path, verdict_path, outbox_path, a, n)
 
     _run(intraday_metric_stream(feed, messages, minutes, lateness), handle, checkpoint, "update")
     return sinks.read_stored(spark, verdict_path, VERDICT_SCHEMA)

@@ -1,4 +1,4 @@
-"""Comparison helpers: run reference SQL in DuckDB and compare row multisets."""
+"""Comparison helpers: run result SQL in DuckDB and compare row multisets."""
 
 import datetime as dt
 import math

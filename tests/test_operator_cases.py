@@ -97,7 +97,7 @@ def test_iqr_band_matches_pandas(spark):
     base = dt.datetime(2025, 3, 3, tzinfo=dt.timezone.utc)
     series = spark.createDataFrame([("m", base + dt.timedelta(minutes=15 * i), float(v)) for i, v in enumerate(values)],
                                    "metric string, ts timestamp, value double")
-    got = anomaly.judged(series).orderBy("ts").collect()
+    got = anomaly.with_verdicts(series).orderBy("ts").collect()
     s = pd.Series(values, dtype=float)
     q25 = s.shift(1).rolling(5).quantile(0.25)
     q75 = s.shift(1).rolling(5).quantile(0.75)
