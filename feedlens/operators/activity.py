@@ -43,28 +43,35 @@ def _message_roles(messages: DataFrame) -> DataFrame:
                     F.col("r.partner").alias("partner"), *USER_ATTRS))
 
 
-def _message_activity(messages: DataFrame, with_attributes: bool = False) -> DataFrame:
-    """Per day and user: the four counters, the number of sent rows and, on request, the agreed sender attributes.
+def _message_activity(messages: DataFrame) -> DataFrame:
+    """Per day and user: the four message counters and the number of sent rows.
 
-    The attribute check needs string minima and maxima, which Spark aggregates
-    by sorting, so it is only computed where the attributes are used.
+    Two hash aggregations, first per (user, role, partner) and then per user,
+    count partners exactly without distinct aggregates, and the log is read once.
     """
-    sent = F.col("sent")
-    aggs = [F.count(F.when(sent, F.col("partner"))).alias("messages_sent"),
-            F.count_distinct(F.when(sent, F.col("partner"))).alias("users_sent"),
-            F.count_if(~sent).alias("messages_received"),
-            F.count_distinct(F.when(~sent, F.col("partner"))).alias("users_received"),
-            F.count_if(sent).alias("sent_rows")]
-    if not with_attributes:
-        out = _message_roles(messages).groupBy("event_date", "user_id").agg(*aggs)
-        return out.select("event_date", "user_id", *MESSAGE_COUNTERS, "sent_rows")
+    pairs = (_message_roles(messages).groupBy("event_date", "user_id", "sent", "partner")
+             .agg(F.count(F.lit(1)).alias("_n")))
+    sent, known = F.col("sent"), F.col("partner").isNotNull()
+    out = pairs.groupBy("event_date", "user_id").agg(
+        F.sum(F.when(sent & known, F.col("_n")).otherwise(0)).alias("messages_sent"),
+        F.count_if(sent & known).alias("users_sent"),
+        F.sum(F.when(~sent, F.col("_n")).otherwise(0)).alias("messages_received"),
+        F.count_if(~sent).alias("users_received"),
+        F.sum(F.when(sent, F.col("_n")).otherwise(0)).alias("sent_rows"))
+    return out.select("event_date", "user_id", *[F.col(c).cast("bigint").alias(c)
+                                                 for c in (*MESSAGE_COUNTERS, "sent_rows")])
+
+
+def _sender_attributes(messages: DataFrame) -> DataFrame:
+    """Per day and sender: each attribute when all their sent rows agree on it, else NULL."""
+    m = with_day(valid_rows(messages), name="event_date")
+    aggs = [F.count(F.lit(1)).alias("_rows")]
     for a in USER_ATTRS:
-        aggs += [F.min(F.when(sent, F.col(a))).alias(f"_{a}_lo"), F.max(F.when(sent, F.col(a))).alias(f"_{a}_hi"),
-                 F.count(F.when(sent, F.col(a))).alias(f"_{a}_n")]
-    out = _message_roles(messages).groupBy("event_date", "user_id").agg(*aggs)
-    agreed = [F.when((F.col(f"_{a}_n") == F.col("sent_rows")) & (F.col(f"_{a}_lo") == F.col(f"_{a}_hi")),
-                     F.col(f"_{a}_lo")).alias(a) for a in USER_ATTRS]
-    return out.select("event_date", "user_id", *MESSAGE_COUNTERS, "sent_rows", *agreed)
+        aggs += [F.min(a).alias(f"_{a}_lo"), F.max(a).alias(f"_{a}_hi"), F.count(a).alias(f"_{a}_n")]
+    per_user = m.groupBy("event_date", "user_id").agg(*aggs)
+    return per_user.select("event_date", "user_id", *[
+        F.when((F.col(f"_{a}_n") == F.col("_rows")) & (F.col(f"_{a}_lo") == F.col(f"_{a}_hi")),
+               F.col(f"_{a}_lo")).alias(a) for a in USER_ATTRS])
 
 
 def user_message_activity(messages: DataFrame, with_sent_rows: bool = False) -> DataFrame:
@@ -105,19 +112,19 @@ def user_day_activity(feed: DataFrame, messages: DataFrame, audience: str = "bot
     user sent a message that day. ``audience='any'`` keeps every feed
     combination plus users with message activity and no feed row that day; those
     take their attributes from their sent rows when all agree. Missing counters
-    are 0. Each log is scanned once and the two sides meet in one join on
-    (day, user).
+    are 0. The two sides meet in one join on (day, user).
     """
     if audience not in ("both", "any"):
         raise ValueError("audience must be 'both' or 'any'")
     fd = user_daily_feed(feed)
-    msg = _message_activity(messages, with_attributes=audience == "any")
+    msg = _message_activity(messages)
     counters = ("likes", "views", *MESSAGE_COUNTERS)
     if audience == "both":
         fd = fd.where(F.col("gender").isNotNull() & F.col("os").isNotNull() & F.col("age").isNotNull())
         out = fd.join(msg.where(F.col("sent_rows") > 0).select("event_date", "user_id", *MESSAGE_COUNTERS),
                       ["event_date", "user_id"], "inner")
         return out.select("event_date", "user_id", *USER_ATTRS, *counters)
+    msg = msg.join(_sender_attributes(messages), ["event_date", "user_id"], "left")
     f, m = fd.alias("f"), msg.alias("m")
     joined = f.join(m, (F.col("f.event_date") == F.col("m.event_date")) & (F.col("f.user_id") == F.col("m.user_id")),
                     "full")
