@@ -160,11 +160,6 @@ def service_overlap(feed: DataFrame, messages: DataFrame) -> DataFrame:
     return out.withColumn("total", F.col("feed_only") + F.col("messenger_only") + F.col("both"))
 
 
-def day_spine(lo_col: str, hi_col: str, name: str = "day"):
-    """Expression exploding every date from ``lo_col`` to ``hi_col``."""
-    return F.explode(F.sequence(F.col(lo_col), F.col(hi_col))).alias(name)
-
-
 def ordered_series(df: DataFrame, order: str = "day", limit: int | None = None) -> DataFrame:
     """Sort a series by time and, for a top-of-report view, keep the first ``limit`` rows."""
     out = df.orderBy(order)

@@ -40,14 +40,6 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
         return spark.createDataFrame([], schema)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.format("parquet").load(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType,
                  partition_by: tuple[str, ...] = ()) -> None:
     """Create an empty partitioned table at ``path`` if nothing is stored there yet."""
