@@ -211,20 +211,30 @@ def forecast(series: DataFrame, settings: DataFrame, keys: tuple[str, ...], hori
              level: float = 0.9) -> DataFrame:
     """Refit each series on all its days with its chosen settings and forecast ``horizon`` days.
 
-    ``settings`` holds one row per series with the candidate columns. Returns
-    the forecast, a ``level`` band and its split into trend and seasonal parts.
+    ``settings`` holds one row per series with the candidate columns (and
+    optionally its holdout ``rmsse``). Series and settings meet in a cogroup
+    by series, so no join is planned. Returns the forecast, a ``level`` band
+    and its split into trend and seasonal parts.
     """
-    filled = complete_days(series, keys)
-    joined = filled.join(settings.select(*keys, *[f.name for f in CAND_FIELDS]), list(keys))
-    schema = T.StructType([*_field_types(series, keys), *CAND_FIELDS, *FORECAST_FIELDS])
+    filled = spread(complete_days(series, keys), *keys)
+    setting_cols = [f.name for f in CAND_FIELDS]
+    has_score = "rmsse" in settings.columns
+    chosen = settings.select(*keys, *setting_cols,
+                             (F.col("rmsse") if has_score else F.lit(None).cast("double")).alias("holdout_rmsse"))
+    schema = T.StructType([*_field_types(series, keys), *CAND_FIELDS, *FORECAST_FIELDS,
+                           T.StructField("holdout_rmsse", T.DoubleType())])
     names = list(keys)
+    columns = [f.name for f in schema.fields]
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(pdf: pd.DataFrame, setting: pd.DataFrame) -> pd.DataFrame:
+        if pdf.empty or setting.empty:
+            return pd.DataFrame(columns=columns)
         pdf = pdf.sort_values("day")
-        p = _params(pdf.iloc[0])
+        chosen_row = setting.iloc[0]
+        p = _params(chosen_row)
         state = models.fit_damped_seasonal(pdf["value"].to_numpy(float), p)
         if state is None:
-            return pd.DataFrame(columns=[f.name for f in schema.fields])
+            return pd.DataFrame(columns=columns)
         mean, lo, hi, trend, season = models.damped_forecast(state, p, horizon, level)
         last = pdf["day"].iloc[-1]
         out = pd.DataFrame({"h": np.arange(1, horizon + 1, dtype="int32"),
@@ -232,11 +242,12 @@ def forecast(series: DataFrame, settings: DataFrame, keys: tuple[str, ...], hori
                             "forecast": mean, "lower": lo, "upper": hi, "trend": trend, "season_part": season})
         for k in names:
             out[k] = pdf[k].iloc[0]
-        for f in CAND_FIELDS:
-            out[f.name] = pdf[f.name].iloc[0]
-        return out[[f.name for f in schema.fields]]
+        for c in [*setting_cols, "holdout_rmsse"]:
+            out[c] = chosen_row[c]
+        return out[columns].astype({"cand_id": "int32", "season": "int32"})
 
-    return spread(joined, *keys).groupBy(*keys).applyInPandas(run, schema)
+    return (filled.groupBy(*keys).cogroup(chosen.groupBy(*keys))
+            .applyInPandas(run, schema))
 
 
 def future_dates(series: DataFrame, periods: int = 30, keys: tuple[str, ...] = ()) -> DataFrame:

@@ -75,5 +75,4 @@ def forecast_with_selection(series: DataFrame, keys: tuple[str, ...], cutoff, ho
                             level: float = 0.9, seasons=(7, 24)) -> DataFrame:
     """Choose settings on the holdout, refit on every complete day and forecast with bands and parts."""
     chosen = model_selection(series, keys, cutoff, seasons).where("selected")
-    fc = ts.forecast(series, chosen, keys, horizon, level)
-    return fc.join(chosen.select(*keys, F.col("rmsse").alias("holdout_rmsse")), list(keys))
+    return ts.forecast(series, chosen, keys, horizon, level)
