@@ -16,7 +16,7 @@ from feedlens.functions.columns import (
     hash_bucket, hash_uniform, is_like, is_view, poisson_weight, safe_ratio, valid_rows, with_day,
 )
 from feedlens.functions.stats import normal_two_sided_p, welch
-from feedlens.session import materialize
+from feedlens.session import materialize, spread
 
 CONTROL, TREATMENT = "control", "treatment"
 
@@ -305,8 +305,7 @@ def dense_index(df: DataFrame, by: tuple[str, ...], order: str, blocks: int = 64
             .drop("_blk", "_pos", "_off"))
 
 
-def aa_resample(units: DataFrame, replicates: int = 10000, size: int = 500, seed: int = 0,
-                spread: int = 64) -> DataFrame:
+def aa_resample(units: DataFrame, replicates: int = 10000, size: int = 500, seed: int = 0) -> DataFrame:
     """Welch's test on ``size`` units drawn with replacement from each arm, per replicate.
 
     Pools are the units with a CTR. Draw j of replicate r picks index
@@ -317,9 +316,8 @@ def aa_resample(units: DataFrame, replicates: int = 10000, size: int = 500, seed
     pool = materialize(dense_index(units.where(F.col("ctr").isNotNull()).select("exp_id", "arm", "user_id", "ctr"),
                                    ("exp_id", "arm"), "user_id"))
     sizes = pool.groupBy("exp_id", "arm").agg(F.count(F.lit(1)).alias("_n"))
-    reps = (sizes.select("exp_id", "arm", "_n", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1)))
-                         .alias("replicate"))
-            .repartition(spread, "exp_id", "replicate"))
+    reps = spread(sizes.select("exp_id", "arm", "_n", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1)))
+                               .alias("replicate")), "exp_id", "replicate")
     draws = reps.select("exp_id", "arm", "replicate", "_n",
                         F.explode(F.sequence(F.lit(0), F.lit(size - 1))).alias("_j"))
     u = hash_uniform(F.lit(seed), F.col("exp_id"), F.col("arm"), F.col("replicate"), F.col("_j"))
