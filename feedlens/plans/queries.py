@@ -383,3 +383,19 @@ def stream_daily_kpis(spark: SparkSession, base: str) -> DataFrame:
                                   output_path(spark, base, "stream_kpi_partials"),
                                   output_path(spark, base, "stream_daily_kpis"),
                                   checkpoint_path(spark, base, "stream_daily_kpis"))
+
+
+# --- further views -------------------------------------------------------
+
+def weekly_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Cohort retention by acquisition source with weekly cohorts (Monday weeks) and weeks as the age."""
+    return retention.cohort_retention(tables.feed(spark, base), grain="week")
+
+
+def intraday_metrics_with_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """The six intraday metrics for every quarter hour of the log, silent buckets as zeros.
+
+    Unlike the alerting input, a bucket where one service logged nothing is
+    kept, so a total outage of either service shows up as a run of zeros.
+    """
+    return metrics.intraday_metrics(tables.feed(spark, base), tables.messages(spark, base), fill_gaps=True)

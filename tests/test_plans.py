@@ -22,7 +22,7 @@ PURE = [
     "flashmob_top_posts", "campaign_metric_series", "causal_impact_series", "impact_summary",
     "flashmob_impact_report", "segment_impact_scan", "future_dates", "forecast_rmsse",
     "forecast_model_selection", "dau_forecast", "forecast_intervals", "forecast_components",
-    "dau_forecast_report", "segment_forecasts",
+    "dau_forecast_report", "segment_forecasts", "weekly_cohort_retention", "intraday_metrics_with_gaps",
 ]
 
 
