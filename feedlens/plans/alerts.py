@@ -2,30 +2,14 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.functions.columns import as_instant, midnight
 from feedlens.operators.anomaly import alert_text, with_verdicts, latest_point, to_long, iqr_bands, relative_change
-from feedlens.operators.metrics import intraday_metrics
+from feedlens.operators.metrics import closed_buckets, intraday_metrics
 from feedlens.sources import sinks
 
 
-def closed_window(now, minutes: int = 15) -> tuple[dt.datetime, dt.datetime]:
-    """From the previous day's 00:00 up to ``now`` floored to the bucket width."""
-    t = as_instant(now)
-    width = 60 * minutes
-    floored = dt.datetime.fromtimestamp((int(t.timestamp()) // width) * width, tz=dt.timezone.utc)
-    lo = midnight(t.date() - dt.timedelta(days=1))
-    return lo, floored
-
-
-def _cut(df: DataFrame, lo: dt.datetime, hi: dt.datetime) -> DataFrame:
-    return df.where((F.col("time") >= F.lit(lo)) & (F.col("time") < F.lit(hi)))
-
-
 def intraday_alert_scan(spark: SparkSession, feed: DataFrame, messages: DataFrame, now,
                         outbox_path: str | None = None, a: float = 4.0, n: int = 5,
                         minutes: int = 15) -> DataFrame:
@@ -35,8 +19,7 @@ def intraday_alert_scan(spark: SparkSession, feed: DataFrame, messages: DataFram
     for the last bucket; alerting metrics also get one outbox text each, and a
     rerun for the same ``now`` adds none.
     """
-    lo, hi = closed_window(now, minutes)
-    wide = intraday_metrics(_cut(feed, lo, hi), _cut(messages, lo, hi), minutes)
+    wide = intraday_metrics(closed_buckets(feed, now, minutes), closed_buckets(messages, now, minutes), minutes)
     series = to_long(wide)
     last = latest_point(with_verdicts(series, a=a, n=n, causal=False))
     out = last.select("metric", "ts", "value", "low", "up", "is_alert", "deviation")
@@ -51,8 +34,8 @@ def intraday_alert_scan(spark: SparkSession, feed: DataFrame, messages: DataFram
 def segment_alert_scan(feed: DataFrame, messages: DataFrame, now, by: tuple[str, ...] = ("os",),
                        a: float = 4.0, n: int = 5, minutes: int = 15) -> DataFrame:
     """The alert scan run separately for every segment; rows count under their own segment value."""
-    lo, hi = closed_window(now, minutes)
-    wide = intraday_metrics(_cut(feed, lo, hi), _cut(messages, lo, hi), minutes, by=by)
+    wide = intraday_metrics(closed_buckets(feed, now, minutes), closed_buckets(messages, now, minutes), minutes,
+                            by=by)
     series = to_long(wide, ids=(*by, "ts"))
     keys = (*by, "metric")
     banded = iqr_bands(series, by=keys, a=a, n=n, causal=False).withColumn(
