@@ -93,6 +93,18 @@ def in_days(ts: str, start, end) -> Column:
     return (F.col(ts) >= F.lit(lo)) & (F.col(ts) < F.lit(hi))
 
 
+def within_days(df: DataFrame, start, end, ts: str = "time") -> DataFrame:
+    """Rows dated (UTC) ``start`` to ``end`` inclusive.
+
+    The range on the raw timestamp lets Parquet skip row groups; on a stored
+    log partitioned by ``event_date`` the same range also prunes folders.
+    """
+    out = df.where(in_days(ts, start, end))
+    if "event_date" in df.columns:
+        out = out.where(F.col("event_date").between(F.lit(as_date(start)), F.lit(as_date(end))))
+    return out
+
+
 def before_day(ts: str, day) -> Column:
     """``ts`` is earlier than UTC midnight of ``day``."""
     return F.col(ts) < F.lit(midnight(day))

@@ -13,6 +13,8 @@ LOSS_DIMENSIONS = ("os", "country", "city")
 def _two_days(feed: DataFrame, day, baseline) -> DataFrame:
     d, b = as_date(day), as_date(baseline)
     rows = valid_rows(feed).where(in_days("time", d, d) | in_days("time", b, b))
+    if "event_date" in feed.columns:
+        rows = rows.where(F.col("event_date").isin(d, b))
     return with_day(rows)
 
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.columns import is_like, is_view, safe_ratio, utc_date, valid_rows, with_day
+from feedlens.functions.columns import is_like, is_view, safe_ratio, utc_date, valid_rows, with_day, within_days
 from feedlens.functions.frames import scalar
 from feedlens.session import materialize
 
@@ -38,9 +38,17 @@ def tagged_posts(posts: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 
 def _window_feed(feed: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Valid feed rows dated inside a flashmob window, tagged with the campaign."""
+    """Valid feed rows dated inside a flashmob window, tagged with the campaign.
+
+    The scan is cut to the span of all flashmob windows first (one value pair
+    read from the small campaign table).
+    """
     days = campaign_days(campaigns, "flashmob").select("campaign_id", "day")
-    return with_day(valid_rows(feed)).select("day", "post_id", "action").join(days, "day")
+    span = days.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
+    rows = valid_rows(feed)
+    if span is not None and span["lo"] is not None:
+        rows = within_days(rows, span["lo"], span["hi"])
+    return with_day(rows).select("day", "post_id", "action").join(days, "day")
 
 
 def flashmob_participation(posts: DataFrame, feed: DataFrame, campaigns: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import (
-    hash_bucket, hash_uniform, is_like, is_view, poisson_weight, safe_ratio, valid_rows, with_day,
+    hash_bucket, hash_uniform, is_like, is_view, poisson_weight, safe_ratio, valid_rows, with_day, within_days,
 )
 from feedlens.functions.stats import normal_two_sided_p, welch
 from feedlens.session import materialize, spread
@@ -43,12 +43,18 @@ def experiment_units(feed: DataFrame, experiments: DataFrame,
     The catalogue is expanded to (group, day) rows -- its size is set by the
     catalogue, not the log -- and equi-joined with the feed on group and UTC
     day, so the planner can broadcast it when it is small (the usual case) and
-    fall back to a shuffle join when it is not. Aggregation follows the join,
-    so only rows inside some window are aggregated.
+    fall back to a shuffle join when it is not. The scan is first cut to the
+    span of all windows (one value pair read from the catalogue), so Parquet
+    skips row groups and a date-partitioned log skips folders. Aggregation
+    follows the join, so only rows inside some window are aggregated.
     """
-    arm_days = (experiment_arms(experiments, kinds)
-                .select("exp_id", "exp_group", "arm", F.explode(F.sequence("start_date", "end_date")).alias("day")))
-    rows = with_day(valid_rows(feed)).select("day", "exp_group", "user_id", "action")
+    arms = experiment_arms(experiments, kinds)
+    arm_days = arms.select("exp_id", "exp_group", "arm", F.explode(F.sequence("start_date", "end_date")).alias("day"))
+    span = arms.agg(F.min("start_date").alias("lo"), F.max("end_date").alias("hi")).first()
+    rows = valid_rows(feed)
+    if span is not None and span["lo"] is not None:
+        rows = within_days(rows, span["lo"], span["hi"])
+    rows = with_day(rows).select("day", "exp_group", "user_id", "action")
     units = (rows.join(arm_days, ["exp_group", "day"])
              .groupBy("exp_id", "exp_group", "arm", "user_id")
              .agg(F.count_if(is_like()).alias("likes"), F.count_if(is_view()).alias("views")))

@@ -50,10 +50,10 @@ def actions_per_user(feed: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 def last_days(df: DataFrame, as_of, days: int = 7, ts: str = "time") -> DataFrame:
     """Rows from ``as_of - days`` up to, not including, ``as_of`` (UTC days)."""
     import datetime as dt
-    from feedlens.functions.columns import as_date, in_days
+    from feedlens.functions.columns import as_date, within_days
     end = as_date(as_of) - dt.timedelta(days=1)
     start = as_date(as_of) - dt.timedelta(days=days)
-    return df.where(in_days(ts, start, end))
+    return within_days(df, start, end, ts)
 
 
 def closed_buckets(df: DataFrame, now, minutes: int = 15, ts: str = "time") -> DataFrame:

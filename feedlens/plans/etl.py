@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.functions.columns import as_date, in_days, utc_date, valid_rows
+from feedlens.functions.columns import as_date, utc_date, valid_rows, within_days
 from feedlens.operators.activity import dimension_slices, user_day_activity
 from feedlens.operators.metrics import daily_kpis, last_days
 from feedlens.sources import sinks
@@ -22,8 +22,8 @@ def slices_for_days(feed: DataFrame, messages: DataFrame, start, end) -> DataFra
     without nulls, kept when the user sent a message the same day. Both logs
     are cut to the date range at the scan.
     """
-    f = feed.where(in_days("time", start, end))
-    m = messages.where(in_days("time", start, end))
+    f = within_days(feed, start, end)
+    m = within_days(messages, start, end)
     units = user_day_activity(f, m, audience="both")
     return dimension_slices(units).select(*SLICE_SCHEMA.fieldNames())
 

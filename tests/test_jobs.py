@@ -99,3 +99,20 @@ def test_alert_scan_on_made_up_outage(spark, scratch_dir):
         spark, R.feed(spark, feed_rows), R.messages(spark, msg_rows), base + dt.timedelta(minutes=15 * 13 + 5)).collect()}
     assert out["views"]["is_alert"] and not out["messages"]["is_alert"]
     assert out["views"]["ts"] == (base + dt.timedelta(minutes=180)).replace(tzinfo=None)
+
+
+def test_operators_read_the_stored_partitioned_log(spark, sf001, scratch_dir):
+    from feedlens.operators import experiments, metrics
+    src = tables.table_path(sf001, "feed_actions")
+    ingest.ingest_feed_actions(spark, src, f"{scratch_dir}/feed", f"{scratch_dir}/bad").count()
+    stored = spark.read.parquet(f"{scratch_dir}/feed")
+    assert "event_date" in stored.columns
+    raw = tables.feed(spark, sf001)
+    cols = ["day", "likes", "views"]
+    assert_same_rows(rows_of_spark(metrics.daily_kpis(stored).select(*cols)),
+                     rows_of_spark(metrics.daily_kpis(raw).select(*cols)), "kpis")
+    exps = tables.experiments(spark, sf001)
+    keep = ["exp_id", "exp_group", "user_id", "likes", "views"]
+    got = experiments.experiment_units(stored, exps).where("likes + views > 0").select(*keep)
+    want = experiments.experiment_units(raw, exps).where("likes + views > 0").select(*keep)
+    assert_same_rows(rows_of_spark(got), rows_of_spark(want), "units")
