@@ -105,6 +105,14 @@ def within_days(df: DataFrame, start, end, ts: str = "time") -> DataFrame:
     return out
 
 
+def before(df: DataFrame, day, ts: str = "time") -> DataFrame:
+    """Rows earlier than UTC midnight of ``day``, pruning ``event_date`` partitions when present."""
+    out = df.where(before_day(ts, day))
+    if "event_date" in df.columns:
+        out = out.where(F.col("event_date") < F.lit(as_date(day)))
+    return out
+
+
 def before_day(ts: str, day) -> Column:
     """``ts`` is earlier than UTC midnight of ``day``."""
     return F.col(ts) < F.lit(midnight(day))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import (
-    before_day, bucket_start, hm_label, is_like, is_view, safe_ratio, utc_date, valid_rows, with_day,
+    before, bucket_start, hm_label, is_like, is_view, safe_ratio, utc_date, valid_rows, with_day,
 )
 
 
@@ -64,7 +64,10 @@ def closed_buckets(df: DataFrame, now, minutes: int = 15, ts: str = "time") -> D
     width = 60 * int(minutes)
     hi = dt.datetime.fromtimestamp((int(t.timestamp()) // width) * width, tz=dt.timezone.utc)
     lo = midnight(t.date() - dt.timedelta(days=1))
-    return df.where((F.col(ts) >= F.lit(lo)) & (F.col(ts) < F.lit(hi)))
+    out = df.where((F.col(ts) >= F.lit(lo)) & (F.col(ts) < F.lit(hi)))
+    if "event_date" in df.columns:
+        out = out.where(F.col("event_date").between(F.lit(lo.date()), F.lit(hi.date())))
+    return out
 
 
 def feed_buckets(feed: DataFrame, minutes: int = 15) -> DataFrame:
@@ -136,8 +139,8 @@ def active_user_days(feed: DataFrame, messages: DataFrame, as_of=None) -> DataFr
     f = valid_rows(feed)
     m = valid_rows(messages)
     if as_of is not None:
-        f = f.where(before_day("time", as_of))
-        m = m.where(before_day("time", as_of))
+        f = before(f, as_of)
+        m = before(m, as_of)
     f = with_day(f).select("day", "user_id", F.lit(True).alias("in_feed"), F.lit(False).alias("in_messenger"))
     m = with_day(m).select("day", "user_id", F.lit(False).alias("in_feed"), F.lit(True).alias("in_messenger"))
     return (f.unionByName(m).groupBy("day", "user_id")
