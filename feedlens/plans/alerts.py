@@ -63,3 +63,16 @@ def metric_relative_change(feed: DataFrame, messages: DataFrame, minutes: int =
     """Relative change of each intraday metric from the previous bucket."""
     series = to_long(intraday_metrics(feed, messages, minutes))
     return relative_change(series).select("metric", "ts", "value", "previous", "change")
+
+
+def daily_alert_counts(feed: DataFrame, messages: DataFrame, a: float = 4.0, n: int = 5,
+                       minutes: int = 15) -> DataFrame:
+    """Per UTC day and metric: buckets judged by the replayed rule and how many of them alerted.
+
+    A quick view of how noisy the rule is for each metric, and of the days an
+    incident made it fire.
+    """
+    from feedlens.functions.columns import utc_date
+    replay = alert_history_replay(feed, messages, a, n, minutes)
+    return (replay.groupBy(utc_date("ts").alias("day"), "metric")
+            .agg(F.count(F.lit(1)).alias("judged"), F.count_if("is_alert").alias("alerts")))

@@ -399,3 +399,7 @@ def intraday_metrics_with_gaps(spark: SparkSession, base: str) -> DataFrame:
     kept, so a total outage of either service shows up as a run of zeros.
     """
     return metrics.intraday_metrics(tables.feed(spark, base), tables.messages(spark, base), fill_gaps=True)
+
+
+def daily_alert_counts(spark: SparkSession, base: str) -> DataFrame:
+    return alerts.daily_alert_counts(tables.feed(spark, base), tables.messages(spark, base))

@@ -5,6 +5,7 @@ import pytest
 from feedlens.plans import queries
 
 OUTPUT = {
+    "daily_alert_counts": "day date, metric string, judged bigint, alerts bigint",
     "user_daily_feed": (
         "event_date date, user_id bigint, gender int, os string, age int, likes bigint, "
         "views bigint"),
