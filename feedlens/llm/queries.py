@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import quality_rules, repeated_passages, simhash
+from feedlens.llm import (language_id, packing, quality_rules, repeated_passages, sharding, simhash, source_mixing,
+                          toxicity, vector_search)
 from feedlens.llm.common import read
+from feedlens.session import materialize
+
+
+def tokenizer_ranks() -> str:
+    """The rank file of the byte-level tokenizer, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -15,6 +24,24 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def toxic_severity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the severity of its toxic language, learned from the labelled ones."""
+    docs = read(spark, folder, "documents")
+    return toxicity.score(docs, toxicity.fit(docs, read(spark, folder, "labels")))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its chance to be sampled for balanced sources, languages and topics, and the draw."""
+    return source_mixing.mix(read(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the tokens of every document lie in sequences of 2048, with a digest of each piece."""
+    pieces = packing.tokenized_pieces(read(spark, folder, "documents"), tokenizer_ranks(), capacity=2048, end_token=1)
+    return packing.pack(materialize(pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")), capacity=2048)
+
+
 def repeated_passage_report(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document is left without the passages of 400 bytes that occur elsewhere, and its digest."""
     cut = repeated_passages.without_repeats(read(spark, folder, "documents"), min_bytes=400)
@@ -24,3 +51,23 @@ def repeated_passage_report(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its quality counts, its own verdict and that of its host."""
     return quality_rules.judge(read(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The languages of every document; a third of the documents, chosen by id, is never learned from."""
+    docs = read(spark, folder, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
+    found = language_id.predict(docs, language_id.fit(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 best matches of every hundredth vector among all others, by exact integer inner product."""
+    return vector_search.top_k(read(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 40 shards of equal row counts, with equal texts together."""
+    dealt = sharding.shard(read(spark, folder, "documents"), shards=40)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
+                        F.lit(None).cast("int").alias("grown_shard"))
