@@ -38,6 +38,8 @@ from feedlens.session import materialize
 # Passages handled at once within one text, which bounds the memory that a very long text takes.
 CHUNK = 1 << 17
 SPAN = 1 << 18
+# Marks of a stretch of passages: all are repeated; they are to be ranked one by one.
+FOUND, OPEN = 1, 2
 # Odd multipliers of the position hash; odd numbers have inverses modulo 2^64.
 BASE = 0x9E3779B97F4A7C15
 MIX = 0xD6E8FEB86659FD93
@@ -109,6 +111,26 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.append(False, same), np.append(same, False)
 
 
+def pack(first: np.ndarray, last: np.ndarray, found: np.ndarray, open_: np.ndarray | bool = False) -> pa.Array:
+    """One number for a stretch of passage starts: first start, length, and the FOUND and OPEN bits.
+
+    Half of all shuffled bytes would otherwise be spent on these small columns.
+    """
+    return pa.array(first.astype(np.int64) << 32 | (last - first).astype(np.int64) << 2 | found * FOUND | open_ * OPEN)
+
+
+def unpack(places: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """First and last starts of packed stretches."""
+    packed = places.to_numpy()
+    first = packed >> 32
+    return first, first + ((packed & 0xFFFFFFFF) >> 2)
+
+
+def spread(ids: pa.Array, start: np.ndarray) -> np.ndarray:
+    """A sort key of its own for every start in every text, for rows that need no partner."""
+    return (ids.to_numpy().view(np.uint64) + start.astype(np.uint64)) * np.uint64(MIX)
+
+
 def _anchor_rows(size: int):
     def ranked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = Ranks()
@@ -131,14 +153,13 @@ def _anchor_rows(size: int):
             partly = before & ~alike_before | after & ~alike_after
             # The first row of each inner rank is its witness; the others are settled and go anywhere.
             settled = before
-            inner = np.where(settled, (first + np.uint64(1)) * np.uint64(MIX) ^ outer, inner)
+            ids = batch.column(0).take(pa.array(owner))
+            inner = np.where(settled, spread(ids, first), inner)
             keep = ~settled | whole | partly
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x[keep]) for x in (inner.view(np.int64), outer.view(np.int64))]
-                + [batch.column(0).take(pa.array(owner[keep]))]
-                + [pa.array(x[keep].astype(np.int32)) for x in (first, last)]
-                + [pa.array(x[keep]) for x in (whole, partly)],
-                ["inner", "outer", "_id", "first", "last", "whole", "partly"])
+                + [ids.filter(pa.array(keep)), pack(first[keep], last[keep], whole[keep], partly[keep])],
+                ["inner", "outer", "_id", "place"])
     return ranked
 
 
@@ -148,8 +169,7 @@ def _passage_rows(size: int):
         for batch in batches:
             named, owner, starts = [], [], []
             for i, text in enumerate(batch.column("_text")):
-                spans = batch.column("_spans")[i].values
-                low, high = (spans.field(k).to_numpy() for k in (0, 1))
+                low, high = unpack(batch.column("_places")[i].values)
                 at = np.repeat(low - np.append(0, np.cumsum(high - low + 1)[:-1]), high - low + 1)
                 at = np.unique(at + np.arange(len(at)))
                 for first, last, begin, data in chunks(text.as_buffer(), size):
@@ -170,11 +190,11 @@ def _passage_rows(size: int):
             joined = np.append(False, before[1:] & before[:-1] & (owner[1:] == owner[:-1]) & (starts[1:] == starts[:-1] + 1))
             head = np.flatnonzero(~joined)
             tail = np.append(head[1:], len(joined)) - 1
-            rank = np.where(before, named ^ (starts.astype(np.uint64) + np.uint64(1)) * np.uint64(MIX), named)
+            ids = batch.column("_id").take(pa.array(owner))
+            rank = np.where(before, spread(ids, starts), named)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(rank[head].view(np.int64)), batch.column("_id").take(pa.array(owner[head])),
-                 pa.array(starts[head].astype(np.int32)), pa.array(starts[tail].astype(np.int32)), pa.array(found[head])],
-                ["rank", "_id", "first", "last", "found"])
+                [pa.array(rank[head].view(np.int64)), ids.take(pa.array(head)),
+                 pack(starts[head], starts[tail], found[head])], ["rank", "_id", "place"])
     return ranked
 
 
@@ -182,11 +202,11 @@ def _cut(size: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, counts = [], []
-            for text, spans in zip(batch.column("_text"), batch.column("_spans")):
+            for text, places in zip(batch.column("_text"), batch.column("_places")):
                 data = text.as_buffer() if text.is_valid else b""
                 n, removed, pieces, at, merged = len(data), 0, [], 0, []
-                if spans.is_valid:
-                    low, high = (spans.values.field(k).to_numpy() for k in (0, 1))
+                if places.is_valid:
+                    low, high = unpack(places.values)
                     order = np.argsort(low, kind="stable")
                     low, high = low[order], np.maximum.accumulate(high[order] + size)
                     head = np.flatnonzero(np.append(True, low[1:] > high[:-1]))
@@ -217,24 +237,21 @@ def without_repeats(docs: DataFrame, min_bytes: int = 400, text: str = "text") -
     whole = whole.select(F.xxhash64("_row", "_text").alias("_id"), "_row", "_text")
 
     ranked = whole.select("_id", "_text").mapInArrow(
-        _anchor_rows(min_bytes), "inner bigint, outer bigint, _id bigint, first int, last int, whole boolean, partly boolean")
+        _anchor_rows(min_bytes), "inner bigint, outer bigint, _id bigint, place bigint")
     by_rank = Window.partitionBy("inner").orderBy("outer")
     before, after = F.lag("outer").over(by_rank), F.lead("outer").over(by_rank)
-    same = F.coalesce(before == F.col("outer"), F.lit(False)) | F.coalesce(after == F.col("outer"), F.lit(False))
-    other = F.coalesce(before != F.col("outer"), F.lit(False)) | F.coalesce(after != F.col("outer"), F.lit(False))
-    judged = materialize(
-        ranked.select("_id", "first", "last", (F.col("whole") | same).alias("whole"), (F.col("partly") | other).alias("partly"))
-        .where("whole OR partly"))
-
-    span = F.collect_list(F.struct("first", "last")).alias("_spans")
-    open_spans = judged.where("partly").groupBy("_id").agg(span)
-    passages = whole.join(open_spans, "_id").mapInArrow(
-        _passage_rows(min_bytes), "rank bigint, _id bigint, first int, last int, found boolean")
-    twice = F.count(F.lit(1)).over(Window.partitionBy("rank")) > 1
-    exact = passages.select("_id", "first", "last", (F.col("found") | twice).alias("found")).where("found")
-    repeats = judged.where("whole").select("_id", "first", "last").union(exact.select("_id", "first", "last"))
+    same, other = (before == F.col("outer")) | (after == F.col("outer")), (before != F.col("outer")) | (after != F.col("outer"))
+    marks = F.when(same, FOUND).otherwise(0).bitwiseOR(F.when(other, OPEN).otherwise(0)).cast("long")
+    judged = materialize(ranked.select("_id", F.col("place").bitwiseOR(marks).alias("place")).where(f"place & {FOUND | OPEN} <> 0"))
+
+    places = F.collect_list("place").alias("_places")
+    passages = whole.join(judged.where(f"place & {OPEN} <> 0").groupBy("_id").agg(places), "_id").mapInArrow(
+        _passage_rows(min_bytes), "rank bigint, _id bigint, place bigint")
+    shared = F.count(F.lit(1)).over(Window.partitionBy("rank")) > 1
+    exact = passages.select("_id", "place", shared.alias("_shared")).where(f"_shared OR place & {FOUND} <> 0").select("_id", "place")
+    repeats = judged.where(f"place & {FOUND} <> 0").union(exact)
     types = dict(whole.dtypes)
-    return whole.join(repeats.groupBy("_id").agg(span), "_id", "left").mapInArrow(
+    return whole.join(repeats.groupBy("_id").agg(places), "_id", "left").mapInArrow(
         _cut(min_bytes), f"row {types['_row']}, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
 
 
