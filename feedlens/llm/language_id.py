@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedlens.llm.common import slices
 
 UNKNOWN = "und"
 # Trigrams are hashed to this many bits.
@@ -58,7 +59,7 @@ def fit(labelled: DataFrame, max_documents: int = 20_000, text: str = "text", la
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, sums = letters_only(), {}
-        for batch in batches:
+        for batch in slices(batches):
             for name, body in zip(batch.column(0).to_pylist(), batch.column(1)):
                 sums[name] = sums.get(name, 0) + trigram_counts(body.as_py(), table)
         yield pa.RecordBatch.from_arrays([pa.array([*sums], pa.string()), pa.array([x.tobytes() for x in sums.values()], pa.binary())],
@@ -117,7 +118,7 @@ def predict(docs: DataFrame, model: tuple[list[str], np.ndarray], penalty: float
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = letters_only()
-        for batch in batches:
+        for batch in slices(batches):
             found = []
             for body in batch.column(1):
                 if not names or not body.is_valid:

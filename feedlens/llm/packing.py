@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from feedlens.llm.common import dense_index
+from feedlens.llm.common import dense_index, slices
 from feedlens.session import materialize
 
 # Lengths are rounded up to this many equal steps of the capacity.
@@ -51,7 +51,7 @@ def tokenized_pieces(docs: DataFrame, ranks_file: str, capacity: int = 2048, end
     encoding = load_encoding(ranks_file)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             rows, owner = [], []
             for i, body in enumerate(batch.column(1)):
                 ids = np.append(encoding.encode_to_numpy(body.as_py() or "", disallowed_special=()), end_token).astype("<u4")

@@ -33,6 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.llm.common import slices
 from feedlens.session import materialize
 
 # Passages handled at once within one text, which bounds the memory that a very long text takes.
@@ -200,7 +201,7 @@ def _passage_rows(size: int):
 
 def _cut(size: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             kept, counts = [], []
             for text, places in zip(batch.column("_text"), batch.column("_places")):
                 data = text.as_buffer() if text.is_valid else b""

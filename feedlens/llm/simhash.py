@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from feedlens.llm.common import connected_components
+from feedlens.llm.common import connected_components, slices
 from feedlens.session import materialize
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -55,7 +55,7 @@ def fingerprint(text: bytes | None, shingle_words: int) -> int:
 def fingerprints(docs: DataFrame, shingle_words: int = 4, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(key, fingerprint)`` for every row; ``fingerprint`` is a signed 64-bit number."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = [fingerprint(t, shingle_words) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64())], [key, "fingerprint"])
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedlens.llm.common import broadcast_if_small
+from feedlens.llm.common import broadcast_if_small, slices
 from feedlens.session import materialize
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -41,7 +41,7 @@ def marked_words(docs: DataFrame, words: dict[str, int], carry: list[str], text:
     known = frozenset(words)
 
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = [sorted(words[w] for w in known.intersection(WORD.findall((t or "").lower())))
                      for t in batch.column(batch.num_columns - 1).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, pa.list_(pa.int32()))], [*carry, "_found"])
