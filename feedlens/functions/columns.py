@@ -128,6 +128,12 @@ def is_view(action: str = "action") -> Column:
     return F.col(action) == F.lit("view")
 
 
+def utc_minute(ts: str, separator: str = " ") -> Column:
+    """``yyyy-MM-dd HH:mm`` of a timestamp in UTC, whatever the session time zone."""
+    clock = F.expr(f"CAST(timestamp_ntz'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, unix_seconds({ts})) AS STRING)")
+    return F.concat(F.substring(clock, 1, 10), F.lit(separator), F.substring(clock, 12, 5))
+
+
 def safe_ratio(num: Column | str, den: Column | str, scale: int | None = None) -> Column:
     """``num / den`` as a double, NULL when ``den`` is 0 or NULL; optionally rounded half-even."""
     n = F.col(num) if isinstance(num, str) else num

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.functions.columns import utc_minute
 from feedlens.operators.metrics import INTRADAY_METRICS
 
 
@@ -78,6 +79,6 @@ def alert_text(kind_label: str = "Alert") -> Column:
     """Outbox text of an alerting point: metric, value and deviation."""
     return F.format_string(
         kind_label + " %s at %s: value %s, deviation %s",
-        F.col("metric"), F.date_format("ts", "yyyy-MM-dd HH:mm"),
+        F.col("metric"), utc_minute("ts"),
         F.format_number("value", 3),
         F.coalesce(F.format_string("%.2f%%", F.col("deviation") * 100), F.lit("n/a")))

@@ -60,7 +60,7 @@ def audience_drop_report(feed: DataFrame, day, baseline, minutes: int = 60) -> D
     from feedlens.operators.metrics import daily_kpis
     w = Window.orderBy("day")
     daily = (daily_kpis(feed).select("day", "dau")
-             .withColumn("_prev", F.lag("dau").over(w))
+             .withColumn("_prev", F.when(F.lag("day").over(w) == F.date_sub("day", 1), F.lag("dau").over(w)))
              .select(F.lit("daily").alias("section"), F.lit(None).cast("string").alias("dimension"),
                      F.col("day").cast("string").alias("key"), F.col("dau").alias("users_day"),
                      F.col("_prev").alias("users_baseline"), (F.col("dau") - F.col("_prev")).alias("diff"),

@@ -18,12 +18,12 @@ TAG_BOUNDARY = "[^\\p{L}\\p{Nd}_]"
 
 def tag_pattern(hashtag: Column) -> Column:
     """Regular expression matching ``hashtag`` as a whole tag anywhere in a text."""
-    return F.concat(F.lit(f"(?i)(^|{TAG_BOUNDARY})\\Q"), hashtag, F.lit(f"\\E($|{TAG_BOUNDARY})"))
+    return F.concat(F.lit(f"(?iu)(^|{TAG_BOUNDARY})\\Q"), hashtag, F.lit(f"\\E($|{TAG_BOUNDARY})"))
 
 
 def campaign_days(campaigns: DataFrame, kind: str) -> DataFrame:
     """One row per campaign of ``kind`` and date of its window (size set by the catalogue)."""
-    c = campaigns.where(F.col("kind") == kind)
+    c = campaigns.where((F.col("kind") == kind) & (F.col("start_date") <= F.col("end_date")))
     return c.select("campaign_id", "hashtag", "start_date", "end_date",
                     F.explode(F.sequence("start_date", "end_date")).alias("day"))
 
@@ -110,7 +110,7 @@ def campaign_metric_series(feed: DataFrame, campaigns: DataFrame, by: tuple[str,
     """
     series = materialize(daily_metric_series(feed, by))
     first = scalar(series, F.min("day"))
-    labelled = campaigns.select("campaign_id", "start_date",
+    labelled = campaigns.where(F.col("end_date") >= F.lit(first)).select("campaign_id", "start_date",
                                 F.explode(F.sequence(F.lit(first), F.col("end_date"))).alias("day"))
     labelled = labelled.withColumn("period", F.when(F.col("day") < F.col("start_date"), "pre").otherwise("post"))
     return (series.join(labelled.drop("start_date"), "day")

@@ -107,7 +107,7 @@ def retention_gap(feed: DataFrame, a: str = "organic", b: str = "ads") -> DataFr
     days, firsts, last = activity(feed)
     ret = _retention(days, firsts)
     sizes = ret.select("source", "cohort_date", "cohort_size").distinct()
-    spine = (sizes.where(F.col("source").isin(a, b)).select("cohort_date").distinct()
+    spine = (sizes.select("cohort_date").distinct()
              .select("cohort_date", F.explode(F.sequence(F.lit(0), F.datediff(F.lit(last), "cohort_date")))
                      .alias("day_number")))
     sz = sizes.groupBy("cohort_date").pivot("source", [a, b]).agg(F.first("cohort_size"))

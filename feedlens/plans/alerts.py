@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.functions.columns import utc_minute
 from feedlens.operators.anomaly import alert_text, with_verdicts, latest_point, to_long, iqr_bands, relative_change
 from feedlens.operators.metrics import closed_buckets, intraday_metrics
 from feedlens.sources import sinks
@@ -25,7 +26,7 @@ def intraday_alert_scan(spark: SparkSession, feed: DataFrame, messages: DataFram
     out = last.select("metric", "ts", "value", "low", "up", "is_alert", "deviation")
     if outbox_path:
         texts = out.where("is_alert").select(F.lit("alert").alias("kind"),
-                                             F.date_format("ts", "yyyy-MM-dd'T'HH:mm").alias("key"),
+                                             utc_minute("ts", "T").alias("key"),
                                              "metric", alert_text().alias("text"))
         sinks.write_outbox(spark, texts, outbox_path)
     return out

@@ -35,7 +35,9 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     """Read a stored table with its schema; an absent table reads as empty."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlens.functions.columns import is_like, is_view, safe_ratio, valid_rows, with_day
+from feedlens.functions.columns import is_like, is_view, safe_ratio, utc_minute, valid_rows, with_day
 from feedlens.operators.anomaly import alert_text, iqr_bands, relative_change, to_long, verdict
 from feedlens.sources import sinks
 from feedlens.sources.tables import FEED_SCHEMA, MESSAGE_SCHEMA
@@ -152,7 +152,7 @@ def check_new_buckets(spark: SparkSession, new_buckets: DataFrame, bucket_path:
                      VERDICT_SCHEMA)
     if outbox_path:
         alerts = (fresh.where("is_alert")
-                  .select(F.lit("stream_alert").alias("kind"), F.date_format("ts", "yyyy-MM-dd'T'HH:mm").alias("key"),
+                  .select(F.lit("stream_alert").alias("kind"), utc_minute("ts", "T").alias("key"),
                           "metric", alert_text("Stream alert").alias("text")))
         sinks.write_outbox(spark, alerts, outbox_path)
 
