@@ -8,11 +8,16 @@ stored result unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlens.functions.columns import is_like, is_view, safe_ratio, utc_minute, valid_rows, with_day
+from feedlens.functions.columns import (
+    bucket_start, is_like, is_view, safe_ratio, utc_date, utc_minute, valid_rows, with_day,
+)
+from feedlens.functions.frames import scalar
 from feedlens.operators.anomaly import alert_text, iqr_bands, relative_change, to_long, verdict
 from feedlens.sources import sinks
 from feedlens.sources.tables import FEED_SCHEMA, MESSAGE_SCHEMA
@@ -30,6 +35,21 @@ VERDICT_SCHEMA = T.StructType([
     T.StructField("up", T.DoubleType()), T.StructField("is_alert", T.BooleanType()),
 ])
 
+BATCH_ID = T.StructField("batch_id", T.LongType())
+STORED_BUCKET_SCHEMA = T.StructType([*BUCKET_SCHEMA.fields, BATCH_ID])
+STORED_VERDICT_SCHEMA = T.StructType([*VERDICT_SCHEMA.fields, T.StructField("deviation", T.DoubleType()), BATCH_ID])
+HORIZON_SCHEMA = T.StructType([T.StructField("last_time", T.TimestampType()), BATCH_ID])
+
+COUNT_SCHEMA = T.StructType([
+    T.StructField("ts", T.TimestampType()), T.StructField("is_feed", T.BooleanType()),
+    *[T.StructField(c, T.LongType()) for c in ("user_id", "n", "likes", "views")],
+    T.StructField("last_time", T.TimestampType()), BATCH_ID, T.StructField("day", T.DateType()),
+])
+
+# How far behind the largest event time a row may be and still be counted.
+LATENESS = dt.timedelta(hours=2)
+UNIX_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
 KPI_SCHEMA = T.StructType([
     T.StructField("day", T.DateType()), T.StructField("dau", T.LongType()),
     T.StructField("likes", T.LongType()), T.StructField("views", T.LongType()),
@@ -43,115 +63,130 @@ PARTIAL_SCHEMA = T.StructType([
 ])
 
 
-def read_log_stream(spark: SparkSession, location: str, schema: T.StructType, file_glob: str | None = None,
+def read_log_stream(spark: SparkSession, location: str, schema: T.StructType,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of a log folder (optionally only names matching ``file_glob``)."""
+    """Stream the Parquet files of a log: one file, a folder of part files or a glob of them."""
     r = spark.readStream.schema(schema)
-    if file_glob:
-        r = r.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return r.parquet(location)
 
 
-def intraday_metric_stream(feed: DataFrame, messages: DataFrame, minutes: int = 15,
-                           lateness: str = "2 hours") -> DataFrame:
-    """Running values of the six metrics per bucket, for update-mode output.
-
-    Both logs become one tagged stream under one watermark. Distinct users
-    are kept as per-bucket sets in the state store, which holds only the
-    buckets still within the allowed lateness. ``last_time`` is the latest
-    event of the bucket; :func:`emit_closed_buckets` decides when a bucket is
-    final.
-    """
-    f = valid_rows(feed).select("time", F.lit(True).alias("_feed"), "user_id", "action")
-    m = valid_rows(messages).select("time", F.lit(False).alias("_feed"), "user_id",
+def tagged_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Valid rows of both logs as one stream; ``is_feed`` tells them apart."""
+    f = valid_rows(feed).select("time", F.lit(True).alias("is_feed"), "user_id", "action")
+    m = valid_rows(messages).select("time", F.lit(False).alias("is_feed"), "user_id",
                                     F.lit(None).cast("string").alias("action"))
-    tagged = f.unionByName(m).withWatermark("time", lateness)
-    agg = tagged.groupBy(F.window("time", f"{int(minutes)} minutes")).agg(
-        F.size(F.collect_set(F.when(F.col("_feed"), F.col("user_id")))).cast("bigint").alias("feed_users"),
-        F.count_if(F.col("_feed") & is_like()).alias("likes"),
-        F.count_if(F.col("_feed") & is_view()).alias("views"),
-        F.count_if(~F.col("_feed")).alias("messages"),
-        F.size(F.collect_set(F.when(~F.col("_feed"), F.col("user_id")))).cast("bigint").alias("messenger_users"),
-        F.count_if(F.col("_feed")).alias("_feed_rows"),
-        F.max("time").alias("last_time"))
-    return agg.select(F.col("window.start").alias("ts"), "feed_users", "likes", "views",
-                      safe_ratio("likes", "views", 3).alias("ctr"), "messages", "messenger_users",
-                      F.col("_feed_rows").alias("feed_rows"), "last_time")
-
-
-PENDING_SCHEMA = T.StructType([*BUCKET_SCHEMA.fields, T.StructField("feed_rows", T.LongType()),
-                               T.StructField("last_time", T.TimestampType())])
-
-
-def emit_closed_buckets(spark: SparkSession, updates: DataFrame, pending_path: str, sink_path: str,
-                        minutes: int = 15) -> DataFrame:
-    """Append buckets that have closed to ``sink_path`` once; return the newly appended ones.
-
-    A bucket is closed when the latest event time seen so far lies at or past
-    its end. Buckets not closed yet wait in a small pending table (at most the
-    buckets within the allowed lateness). Buckets missing either log are not
-    emitted, as in the batch metrics. A bucket already in the sink is never
-    appended again, so a replayed micro-batch changes nothing.
+    return f.unionByName(m)
+
+
+def bucket_metrics(partials: DataFrame) -> DataFrame:
+    """The six metrics per bucket from per-user counts; buckets that miss either log are left out."""
+    users = partials.groupBy("ts", "is_feed", "user_id").agg(
+        *[F.sum(c).alias(c) for c in ("n", "likes", "views")])
+    named = F.col("user_id").isNotNull()
+    buckets = users.groupBy("ts").agg(
+        F.count_if(F.col("is_feed") & named).alias("feed_users"),
+        F.sum("likes").alias("likes"), F.sum("views").alias("views"),
+        F.coalesce(F.sum(F.when(~F.col("is_feed"), F.col("n"))), F.lit(0)).alias("messages"),
+        F.count_if(~F.col("is_feed") & named).alias("messenger_users"),
+        F.count_if("is_feed").alias("_feed"))
+    return (buckets.where((F.col("_feed") > 0) & (F.col("messages") > 0))
+            .withColumn("ctr", safe_ratio("likes", "views", 3)).select(*BUCKET_SCHEMA.fieldNames()))
+
+
+def _horizon(spark: SparkSession, path: str, batches: Column | None = None) -> dt.datetime | None:
+    """The largest event time of the micro-batches, as a UTC instant."""
+    seen = sinks.read_stored(spark, path, HORIZON_SCHEMA)
+    micros = scalar(seen if batches is None else seen.where(batches), F.max(F.unix_micros("last_time")))
+    return None if micros is None else UNIX_EPOCH + dt.timedelta(microseconds=micros)
+
+
+def _ending(partials: DataFrame, after: dt.datetime | None, until: dt.datetime, minutes: int) -> DataFrame:
+    """Partial counts of the buckets that end after ``after`` and by ``until``, from those days only."""
+    width = dt.timedelta(minutes=minutes)
+    found = partials.where((F.col("ts") <= F.lit(until - width)) & (F.col("day") <= F.lit((until - width).date())))
+    if after is not None:
+        found = found.where((F.col("ts") > F.lit(after - width)) & (F.col("day") >= F.lit((after - width).date())))
+    return found
+
+
+def store_closed_buckets(batch: DataFrame, batch_id: int, sink_path: str, minutes: int = 15,
+                         lateness: dt.timedelta = LATENESS) -> DataFrame:
+    """Store the buckets that became final with this micro-batch; return them.
+
+    The batch is first reduced to counts per (bucket, log, user). A bucket is
+    final once the largest event time seen lies ``lateness`` past its end, so
+    each bucket belongs to exactly one batch. Everything is written under the
+    batch id: a batch replayed after a failure at any point replaces what it had
+    written and leaves other batches alone.
     """
-    from feedlens.functions.frames import scalar
-    from feedlens.session import checkpoint_root
-    pending = sinks.read_stored(spark, pending_path, PENDING_SCHEMA)
-    fresh = updates.select(*PENDING_SCHEMA.fieldNames())
-    merged = pending.join(fresh.select("ts"), "ts", "left_anti").unionByName(fresh)
-    checkpoint_root(spark)
-    merged = merged.checkpoint(eager=True)
-    horizon = scalar(merged, F.max("last_time"))
-    if horizon is None:
-        return merged.limit(0).select(*BUCKET_SCHEMA.fieldNames())
-    end = F.col("ts") + F.expr(f"INTERVAL {int(minutes)} MINUTES")
-    closed = merged.where(end <= F.lit(horizon))
-    stored = sinks.read_stored(spark, sink_path, BUCKET_SCHEMA).select("ts")
-    newly = (closed.where((F.col("feed_rows") > 0) & (F.col("messages") > 0))
-             .join(stored, "ts", "left_anti").select(*BUCKET_SCHEMA.fieldNames()))
-    newly = newly.checkpoint(eager=True)
-    newly.write.mode("append").parquet(sink_path)
-    sinks.overwrite_table(merged.where(end > F.lit(horizon)), pending_path)
-    return newly
-
-
-def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
-    q = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
+    spark = batch.sparkSession
+    partial_path, horizon_path = f"{sink_path}_partials", f"{sink_path}_horizon"
+    counts = (batch.groupBy(bucket_start("time", minutes).alias("ts"), "is_feed", "user_id")
+              .agg(F.count(F.lit(1)).alias("n"), F.count_if(is_like()).alias("likes"),
+                   F.count_if(is_view()).alias("views"), F.max("time").alias("last_time"))
+              .withColumn("day", utc_date("ts")).withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+    sinks.overwrite_partitions(counts.select(*COUNT_SCHEMA.fieldNames()), partial_path, ("batch_id", "day"))
+    partials = sinks.read_stored(spark, partial_path, COUNT_SCHEMA)
+    latest = (partials.where(F.col("batch_id") == batch_id).groupBy("batch_id")
+              .agg(F.max("last_time").alias("last_time")))
+    sinks.overwrite_partitions(latest.select(*HORIZON_SCHEMA.fieldNames()), horizon_path, ("batch_id",))
+    now = _horizon(spark, horizon_path, F.col("batch_id") <= batch_id)
+    if now is None:
+        return spark.createDataFrame([], BUCKET_SCHEMA)
+    before = _horizon(spark, horizon_path, F.col("batch_id") < batch_id)
+    final = _ending(partials.where(F.col("batch_id") <= batch_id), before and before - lateness, now - lateness, minutes)
+    sinks.overwrite_partitions(bucket_metrics(final).withColumn("batch_id", F.lit(batch_id).cast("bigint")),
+                               sink_path, ("batch_id",))
+    return (sinks.read_stored(spark, sink_path, STORED_BUCKET_SCHEMA).where(F.col("batch_id") == batch_id)
+            .select(*BUCKET_SCHEMA.fieldNames()))
+
+
+def _run(stream: DataFrame, handler, checkpoint: str) -> None:
+    q = (stream.writeStream.foreachBatch(handler)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 
 
 def stream_intraday_metrics(spark: SparkSession, feed: DataFrame, messages: DataFrame, sink_path: str,
-                            checkpoint: str, minutes: int = 15, lateness: str = "2 hours") -> DataFrame:
-    """Append each closed bucket once to ``sink_path``; returns the stored buckets."""
-    sinks.ensure_table(spark, sink_path, BUCKET_SCHEMA)
-    pending_path = sink_path.rstrip("/") + "_pending"
+                            checkpoint: str, minutes: int = 15, lateness: dt.timedelta = LATENESS) -> DataFrame:
+    """Append each bucket once to ``sink_path``, when rows up to ``lateness`` late have been counted.
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        emit_closed_buckets(batch.sparkSession, batch, pending_path, sink_path, minutes)
+    Returns the stored buckets and those that have closed but still take late rows.
+    """
+    sinks.ensure_table(spark, sink_path, STORED_BUCKET_SCHEMA, ("batch_id",))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        store_closed_buckets(batch, batch_id, sink_path, minutes, lateness)
 
-    _run(intraday_metric_stream(feed, messages, minutes, lateness), store, checkpoint, "update")
-    return sinks.read_stored(spark, sink_path, BUCKET_SCHEMA)
+    _run(tagged_events(feed, messages), handle, checkpoint)
+    stored = sinks.read_stored(spark, sink_path, STORED_BUCKET_SCHEMA).select(*BUCKET_SCHEMA.fieldNames())
+    now = _horizon(spark, f"{sink_path}_horizon")
+    if now is None:
+        return stored
+    partials = sinks.read_stored(spark, f"{sink_path}_partials", COUNT_SCHEMA)
+    return stored.unionByName(bucket_metrics(_ending(partials, now - lateness, now, minutes)))
 
 
-def check_new_buckets(spark: SparkSession, new_buckets: DataFrame, bucket_path: str, verdict_path: str,
-                      outbox_path: str | None, a: float = 4.0, n: int = 5) -> None:
-    """Check newly closed buckets against causal bands, writing each verdict and alert once.
+def judge_buckets(spark: SparkSession, batch_id: int, bucket_path: str, verdict_path: str,
+                  outbox_path: str | None, a: float = 4.0, n: int = 5) -> None:
+    """Judge the buckets stored by one micro-batch, writing its verdicts and one text per alert.
 
-    Bands come from the stored bucket history, whose length is set by the
-    time span (96 buckets a day), so recomputing them per micro-batch stays
-    small. Verdicts already written are never rewritten.
+    A smoothed band looks back over ``n`` + 2 buckets, so only these are read
+    besides the new ones. Verdicts are kept under the batch id and texts under
+    their bucket and metric, so a replayed batch repeats neither.
     """
-    history = sinks.read_stored(spark, bucket_path, BUCKET_SCHEMA)
-    banded = relative_change(iqr_bands(to_long(history), a=a, n=n, causal=True))
-    fresh = (banded.join(new_buckets.select("ts").distinct(), "ts", "left_semi")
-             .where(F.col("low").isNotNull() & F.col("up").isNotNull())
-             .withColumn("is_alert", verdict()).withColumnRenamed("change", "deviation"))
-    sinks.append_new(spark, fresh.select(*VERDICT_SCHEMA.fieldNames()), verdict_path, ["ts", "metric"],
-                     VERDICT_SCHEMA)
+    buckets = sinks.read_stored(spark, bucket_path, STORED_BUCKET_SCHEMA)
+    earlier = buckets.where(F.col("batch_id") < batch_id).orderBy(F.col("ts").desc()).limit(n + 2)
+    recent = earlier.unionByName(buckets.where(F.col("batch_id") == batch_id))
+    banded = relative_change(iqr_bands(to_long(recent, ids=("ts", "batch_id")), a=a, n=n, causal=True))
+    judged = (banded.where((F.col("batch_id") == batch_id) & F.col("low").isNotNull() & F.col("up").isNotNull())
+              .withColumn("is_alert", verdict()).withColumnRenamed("change", "deviation"))
+    sinks.overwrite_partitions(judged.select(*STORED_VERDICT_SCHEMA.fieldNames()), verdict_path, ("batch_id",))
     if outbox_path:
-        alerts = (fresh.where("is_alert")
+        alerts = (sinks.read_stored(spark, verdict_path, STORED_VERDICT_SCHEMA)
+                  .where((F.col("batch_id") == batch_id) & F.col("is_alert"))
                   .select(F.lit("stream_alert").alias("kind"), utc_minute("ts", "T").alias("key"),
                           "metric", alert_text("Stream alert").alias("text")))
         sinks.write_outbox(spark, alerts, outbox_path)
@@ -159,19 +194,21 @@ def check_new_buckets(spark: SparkSession, new_buckets: DataFrame, bucket_path:
 
 def stream_intraday_alerts(spark: SparkSession, feed: DataFrame, messages: DataFrame, bucket_path: str,
                            verdict_path: str, outbox_path: str | None, checkpoint: str, minutes: int = 15,
-                           lateness: str = "2 hours", a: float = 4.0, n: int = 5) -> DataFrame:
-    """Check each newly closed bucket once; returns every stored verdict."""
-    sinks.ensure_table(spark, bucket_path, BUCKET_SCHEMA)
-    sinks.ensure_table(spark, verdict_path, VERDICT_SCHEMA)
-    pending_path = bucket_path.rstrip("/") + "_pending"
+                           a: float = 4.0, n: int = 5) -> DataFrame:
+    """Judge each bucket once, as soon as it closes; returns every stored verdict.
+
+    An alert cannot wait for late rows: those that arrive after their bucket has
+    been judged do not change it.
+    """
+    sinks.ensure_table(spark, bucket_path, STORED_BUCKET_SCHEMA, ("batch_id",))
+    sinks.ensure_table(spark, verdict_path, STORED_VERDICT_SCHEMA, ("batch_id",))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        newly = emit_closed_buckets(session, batch, pending_path, bucket_path, minutes)
-        check_new_buckets(session, newly, bucket_path, verdict_path, outbox_path, a, n)
+        store_closed_buckets(batch, batch_id, bucket_path, minutes, dt.timedelta(0))
+        judge_buckets(batch.sparkSession, batch_id, bucket_path, verdict_path, outbox_path, a, n)
 
-    _run(intraday_metric_stream(feed, messages, minutes, lateness), handle, checkpoint, "update")
-    return sinks.read_stored(spark, verdict_path, VERDICT_SCHEMA)
+    _run(tagged_events(feed, messages), handle, checkpoint)
+    return sinks.read_stored(spark, verdict_path, STORED_VERDICT_SCHEMA).select(*VERDICT_SCHEMA.fieldNames())
 
 
 def upsert_daily_kpis(spark: SparkSession, batch: DataFrame, batch_id: int, partial_path: str,
@@ -211,9 +248,14 @@ def stream_daily_kpis(spark: SparkSession, feed: DataFrame, partial_path: str, s
     return sinks.read_stored(spark, sink_path, KPI_SCHEMA).select(*KPI_SCHEMA.fieldNames())
 
 
+def _table_stream(spark: SparkSession, base: str, name: str, schema: T.StructType) -> DataFrame:
+    """Stream a named table; the braces make its path a glob, which may match a file or a folder."""
+    return read_log_stream(spark, f"{base.rstrip('/')}/{{{name}.parquet}}", schema)
+
+
 def feed_stream(spark: SparkSession, base: str) -> DataFrame:
-    return read_log_stream(spark, base, FEED_SCHEMA, "feed_actions.parquet")
+    return _table_stream(spark, base, "feed_actions", FEED_SCHEMA)
 
 
 def message_stream(spark: SparkSession, base: str) -> DataFrame:
-    return read_log_stream(spark, base, MESSAGE_SCHEMA, "message_actions.parquet")
+    return _table_stream(spark, base, "message_actions", MESSAGE_SCHEMA)

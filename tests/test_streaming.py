@@ -1,5 +1,6 @@
 """Streaming jobs agree with their batch counterparts and survive restarts."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedlens.operators.metrics import daily_kpis, intraday_metrics
@@ -86,3 +87,51 @@ def test_stream_metrics_over_two_batches(spark, tiny, scratch_dir):
     latest = max(r[0] for r in want)
     assert len({r[0] for r in got}) == len(got)
     assert_same_rows(got, [r for r in want if r[0] != latest] if len(got) < len(want) else want, "two batches")
+
+
+def _log(spark, rows, schema):
+    """Made-up events: (user, action or None, minutes after midnight of 1 March)."""
+    events = spark.createDataFrame(rows, "user_id long, action string, minute int").withColumn(
+        "time", F.timestamp_seconds(F.lit(1740787200) + F.col("minute") * 60))
+    return events.select(*[(F.col(f.name) if f.name in events.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                           for f in schema.fields])
+
+
+def test_tables_stored_as_folders_are_streamed(spark, tiny, scratch_dir):
+    tables.feed(spark, tiny).repartition(3).write.parquet(f"{scratch_dir}/feed_actions.parquet")
+    got = jobs.stream_daily_kpis(spark, jobs.feed_stream(spark, scratch_dir), *_paths(scratch_dir, "p", "s", "cp"))
+    assert_same_rows(rows_of_spark(got), rows_of_spark(daily_kpis(tables.feed(spark, tiny))), "folder")
+
+
+def test_rows_within_the_lateness_are_counted(spark, scratch_dir):
+    feed = [_log(spark, rows, tables.FEED_SCHEMA) for rows in
+            ([(1, "view", 1), (1, "view", 100)], [(2, "view", 2), (3, "like", 200)], [(4, "view", 3)])]
+    messages = _log(spark, [(9, None, 4)], tables.MESSAGE_SCHEMA)
+    sink = f"{scratch_dir}/sink"
+    stored = []
+    for number, part in enumerate(feed):
+        batch = jobs.tagged_events(part, messages if number == 0 else messages.limit(0))
+        stored.append([(r["feed_users"], r["views"]) for r in jobs.store_closed_buckets(batch, number, sink).collect()])
+    assert stored == [[], [(2, 2)], []]
+
+
+def test_failed_batches_are_repeated_without_gaps(spark, tiny, scratch_dir, monkeypatch):
+    def run(name):
+        return jobs.stream_intraday_alerts(spark, jobs.feed_stream(spark, tiny), jobs.message_stream(spark, tiny),
+                                           *_paths(f"{scratch_dir}/{name}", "b", "v", "o", "cp"))
+    want = rows_of_spark(run("clean"))
+    for step, writer in enumerate(("overwrite_partitions", "write_outbox")):
+        real = getattr(jobs.sinks, writer)
+
+        def fails(*args, calls=[], real=real):
+            real(*args)
+            calls.append(1)
+            if len(calls) == (3 if step == 0 else 1):
+                raise OSError("made-up failure after a write")
+
+        with monkeypatch.context() as patch:
+            patch.setattr(jobs.sinks, writer, fails)
+            with pytest.raises(Exception, match="made-up failure"):
+                run(writer)
+        assert_same_rows(rows_of_spark(run(writer)), want, writer)
+        assert spark.read.parquet(f"{scratch_dir}/{writer}/o").count() == sum(1 for r in want if r[5])
