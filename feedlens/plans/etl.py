@@ -38,7 +38,7 @@ def daily_slices_etl(spark: SparkSession, feed: DataFrame, messages: DataFrame,
     """
     day = as_date(as_of) - dt.timedelta(days=1)
     sinks.ensure_table(spark, table_path, SLICE_SCHEMA, ("event_date",))
-    sinks.overwrite_partitions(slices_for_days(feed, messages, day, day), table_path, ("event_date",))
+    sinks.write_daily_slices(slices_for_days(feed, messages, day, day), table_path, day)
     return (sinks.read_stored(spark, table_path, SLICE_SCHEMA)
             .where(F.col("event_date") == F.lit(day)).select(*SLICE_SCHEMA.fieldNames()))
 

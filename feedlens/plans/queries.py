@@ -88,14 +88,12 @@ def dimension_slices(spark: SparkSession, base: str) -> DataFrame:
 
 def ingest_feed_actions(spark: SparkSession, base: str) -> DataFrame:
     return ingest.ingest_feed_actions(spark, tables.table_path(base, "feed_actions"),
-                                      output_path(spark, base, "feed_actions"),
-                                      output_path(spark, base, "feed_actions_quarantine"))
+                                      output_path(spark, base, "feed_actions"))
 
 
 def ingest_message_actions(spark: SparkSession, base: str) -> DataFrame:
     return ingest.ingest_message_actions(spark, tables.table_path(base, "message_actions"),
-                                         output_path(spark, base, "message_actions"),
-                                         output_path(spark, base, "message_actions_quarantine"))
+                                         output_path(spark, base, "message_actions"))
 
 
 def ingest_posts(spark: SparkSession, base: str) -> DataFrame:

@@ -1,8 +1,10 @@
-"""Load raw logs with a declared schema, split off invalid rows and store the rest.
+"""Load raw logs with a declared schema and store them by validity and event date.
 
-Valid rows are written partitioned by their UTC event date, so later jobs that
-read a date range prune whole folders. Invalid rows go to a quarantine with a
-reason. A rerun over the same input replaces the same partitions.
+A stored log is one folder: ``valid=true`` holds the valid rows and ``valid=false``
+the quarantine, whose rows carry a reason. Both are partitioned by UTC event
+date, so later jobs that read a date range prune whole folders. Each load reads
+its source once and replaces the whole stored log, so rows that a correction
+removed from the source are gone from the log too.
 """
 
 from __future__ import annotations
@@ -44,35 +46,34 @@ def classify_messages(messages: DataFrame) -> DataFrame:
                            reason.isNull().alias("valid"), reason.alias("reason"))
 
 
-def _store(spark: SparkSession, classified: DataFrame, schema: T.StructType,
-           table_path: str, quarantine_path: str) -> DataFrame:
-    columns = schema.fieldNames()
-    stored_schema = T.StructType([*schema.fields, T.StructField("event_date", T.DateType())])
-    held_schema = T.StructType([*stored_schema.fields, T.StructField("reason", T.StringType())])
-    good = classified.where("valid").select(*columns, "event_date")
-    bad = classified.where("NOT valid").select(*columns, "event_date", "reason")
-    sinks.overwrite_partitions(good, table_path, ("event_date",))
-    sinks.overwrite_partitions(bad, quarantine_path, ("event_date",))
-    stored = sinks.read_stored(spark, table_path, stored_schema).select(
-        *columns, "event_date", F.lit(True).alias("valid"))
-    held = sinks.read_stored(spark, quarantine_path, held_schema).select(
-        *columns, "event_date", F.lit(False).alias("valid"))
-    return stored.unionByName(held)
+def _store(spark: SparkSession, classified: DataFrame, path: str) -> DataFrame:
+    (classified.hint("rebalance", "valid", "event_date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("valid", "event_date").parquet(path))
+    return spark.read.schema(classified.schema).parquet(path).select(*[c for c in classified.columns if c != "reason"])
 
 
-def ingest_feed_actions(spark: SparkSession, source: str, table_path: str, quarantine_path: str) -> DataFrame:
-    """Load the feed log, store valid rows by event date and quarantine the rest.
+def ingest_feed_actions(spark: SparkSession, source: str, path: str) -> DataFrame:
+    """Load the feed log into the stored log at ``path``.
 
     Returns what is stored: one row per input row with ``event_date`` and ``valid``.
     """
-    raw = read_events(spark, source, FEED_SCHEMA)
-    return _store(spark, classify_feed(raw), FEED_SCHEMA, table_path, quarantine_path)
+    return _store(spark, classify_feed(read_events(spark, source, FEED_SCHEMA)), path)
 
 
-def ingest_message_actions(spark: SparkSession, source: str, table_path: str, quarantine_path: str) -> DataFrame:
-    """Load the message log, store valid rows by event date and quarantine the rest."""
-    raw = read_events(spark, source, MESSAGE_SCHEMA)
-    return _store(spark, classify_messages(raw), MESSAGE_SCHEMA, table_path, quarantine_path)
+def ingest_message_actions(spark: SparkSession, source: str, path: str) -> DataFrame:
+    """Load the message log into the stored log at ``path``, as :func:`ingest_feed_actions`."""
+    return _store(spark, classify_messages(read_events(spark, source, MESSAGE_SCHEMA)), path)
+
+
+def stored_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A stored log with the columns of ``schema`` and ``event_date``, for any operator that takes the raw log.
+
+    Quarantined rows are included, as in the raw log: a user with an unknown
+    action was active that day. Operators drop rows without a clock themselves
+    and prune by ``event_date``.
+    """
+    return spark.read.schema(T.StructType([*schema.fields, T.StructField("valid", T.BooleanType()),
+                                           T.StructField("event_date", T.DateType())])).parquet(path).drop("valid")
 
 
 def ingest_posts(spark: SparkSession, source: str, table_path: str) -> DataFrame:

@@ -6,7 +6,10 @@ stored result when it runs twice with the same input.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
@@ -80,11 +83,6 @@ def write_outbox(spark: SparkSession, texts: DataFrame, path: str) -> None:
                ["kind", "key", "metric"], OUTBOX_SCHEMA)
 
 
-def ensure_slice_table(spark: SparkSession, path: str) -> None:
-    """Create the date-partitioned slice table if it is absent."""
-    ensure_table(spark, path, SLICE_SCHEMA, ("event_date",))
-
-
-def write_daily_slices(df: DataFrame, path: str) -> None:
-    """Replace the partitions of the days present in ``df``; a rerun of a day changes nothing."""
-    overwrite_partitions(df.select(*SLICE_SCHEMA.fieldNames()), path, ("event_date",))
+def write_daily_slices(df: DataFrame, path: str, day: dt.date) -> None:
+    """Replace the partition of ``day`` with the slices in ``df``, also when there are none."""
+    overwrite_table(df.where(F.col("event_date") == F.lit(day)).drop("event_date"), f"{path}/event_date={day}")

@@ -46,11 +46,11 @@ def test_backfill_resumes_without_duplicates(spark, tiny, scratch_dir):
 def test_ingest_splits_every_row_once(spark, odd, scratch_dir):
     src = tables.table_path(odd, "feed_actions")
     raw = spark.read.parquet(src)
-    first = rows_of_spark(ingest.ingest_feed_actions(spark, src, f"{scratch_dir}/feed", f"{scratch_dir}/bad"))
-    out = ingest.ingest_feed_actions(spark, src, f"{scratch_dir}/feed", f"{scratch_dir}/bad")
+    first = rows_of_spark(ingest.ingest_feed_actions(spark, src, f"{scratch_dir}/feed"))
+    out = ingest.ingest_feed_actions(spark, src, f"{scratch_dir}/feed")
     assert len(first) == raw.count() == out.count()
     assert_same_rows(rows_of_spark(out), first, "rerun")
-    bad = spark.read.parquet(f"{scratch_dir}/bad")
+    bad = spark.read.parquet(f"{scratch_dir}/feed/valid=false")
     assert bad.where(F.col("reason").isNull()).count() == 0
     assert out.where("valid").where(~F.col("action").isin("view", "like")).count() == 0
     cols = raw.columns
@@ -63,7 +63,7 @@ def test_ingest_rejects_a_different_schema(spark, scratch_dir):
     path = f"{scratch_dir}/wrong"
     spark.createDataFrame([(1, "x")], "user_id int, action string").write.parquet(path)
     with pytest.raises(SchemaMismatch):
-        ingest.ingest_feed_actions(spark, path, f"{scratch_dir}/f", f"{scratch_dir}/q")
+        ingest.ingest_feed_actions(spark, path, f"{scratch_dir}/f")
 
 
 def test_posts_ingest_collapses_copies(spark, odd, scratch_dir):
@@ -103,16 +103,28 @@ def test_alert_scan_on_made_up_outage(spark, scratch_dir):
 
 def test_operators_read_the_stored_partitioned_log(spark, sf001, scratch_dir):
     from feedlens.operators import experiments, metrics
-    src = tables.table_path(sf001, "feed_actions")
-    ingest.ingest_feed_actions(spark, src, f"{scratch_dir}/feed", f"{scratch_dir}/bad").count()
-    stored = spark.read.parquet(f"{scratch_dir}/feed")
-    assert "event_date" in stored.columns
-    raw = tables.feed(spark, sf001)
-    cols = ["day", "likes", "views"]
-    assert_same_rows(rows_of_spark(metrics.daily_kpis(stored).select(*cols)),
-                     rows_of_spark(metrics.daily_kpis(raw).select(*cols)), "kpis")
-    exps = tables.experiments(spark, sf001)
-    keep = ["exp_id", "exp_group", "user_id", "likes", "views"]
-    got = experiments.experiment_units(stored, exps).where("likes + views > 0").select(*keep)
-    want = experiments.experiment_units(raw, exps).where("likes + views > 0").select(*keep)
-    assert_same_rows(rows_of_spark(got), rows_of_spark(want), "units")
+    ingest.ingest_feed_actions(spark, tables.table_path(sf001, "feed_actions"), f"{scratch_dir}/feed")
+    ingest.ingest_message_actions(spark, tables.table_path(sf001, "message_actions"), f"{scratch_dir}/messages")
+    stored = ingest.stored_log(spark, f"{scratch_dir}/feed", tables.FEED_SCHEMA)
+    messages = ingest.stored_log(spark, f"{scratch_dir}/messages", tables.MESSAGE_SCHEMA)
+    raw, exps = tables.feed(spark, sf001), tables.experiments(spark, sf001)
+    assert_same_rows(rows_of_spark(metrics.daily_kpis(stored)), rows_of_spark(metrics.daily_kpis(raw)), "kpis")
+    assert_same_rows(rows_of_spark(experiments.experiment_units(stored, exps)),
+                     rows_of_spark(experiments.experiment_units(raw, exps)), "units")
+    slices = etl.slices_for_days(stored, messages, "2025-04-20", "2025-04-21")
+    assert "PartitionFilters: [isnotnull(event_date" in slices._jdf.queryExecution().toString()
+    assert_same_rows(rows_of_spark(slices), rows_of_spark(etl.slices_for_days(
+        raw, tables.messages(spark, sf001), "2025-04-20", "2025-04-21")), "slices")
+
+
+def test_reruns_follow_a_corrected_source(spark, scratch_dir):
+    noon = dt.datetime(2025, 3, 4, 12, tzinfo=dt.timezone.utc)
+    day_before = noon - dt.timedelta(days=1)
+    messages = R.messages(spark, [(1, 2, noon)])
+    for number, rows in enumerate(([(1, "view", noon), (2, "VIEW", noon), (1, "like", day_before)], [(1, "like", day_before)])):
+        log = R.feed(spark, rows)
+        log.write.parquet(f"{scratch_dir}/source{number}")
+        loaded = ingest.ingest_feed_actions(spark, f"{scratch_dir}/source{number}", f"{scratch_dir}/log")
+        assert loaded.count() == len(rows)
+        slices = etl.daily_slices_etl(spark, log, messages, "2025-03-05", f"{scratch_dir}/slices")
+        assert slices.count() == (3 if number == 0 else 0)
