@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import is_like, is_view, safe_ratio, utc_date, valid_rows, with_day, within_days
-from feedlens.functions.frames import scalar
+from feedlens.functions.frames import join_null_safe, scalar
 from feedlens.session import materialize
 
 # A tag matches when it starts with an ASCII '#', case-insensitively, and is
@@ -101,15 +101,28 @@ def daily_metric_series(feed: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return wide.unpivot([*by, "day"], list(CAMPAIGN_METRICS), "metric", "value")
 
 
+def with_silent_days(series: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    """Each series on every day of the log: counts are zero on days without rows, ratios null."""
+    span = series.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
+    days = F.explode(F.sequence(F.lit(span["lo"]).cast("date"), F.lit(span["hi"]).cast("date")))
+    spine = series.select(*by, "metric").distinct().select(*by, "metric", days.alias("day"))
+    full = join_null_safe(spine, series, [*by, "metric", "day"], "left")
+    return full.withColumn("value", F.when(F.col("metric").isin("dau", "likes", "views"),
+                                           F.coalesce("value", F.lit(0.0))).otherwise(F.col("value")))
+
+
 def campaign_metric_series(feed: DataFrame, campaigns: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Daily metrics labelled 'pre' (before the campaign) or 'post' (within its window).
 
     Campaigns are expanded to their labelled dates, from the first date of the
     series to the campaign end, and equi-joined with the series on the date.
     The daily series is materialized once, so the log is scanned one time.
+    Series of segments (``by``) also have the days on which a segment was silent.
     """
     series = materialize(daily_metric_series(feed, by))
     first = scalar(series, F.min("day"))
+    if by:
+        series = with_silent_days(series, by)
     labelled = campaigns.where(F.col("end_date") >= F.lit(first)).select("campaign_id", "start_date",
                                 F.explode(F.sequence(F.lit(first), F.col("end_date"))).alias("day"))
     labelled = labelled.withColumn("period", F.when(F.col("day") < F.col("start_date"), "pre").otherwise("post"))

@@ -123,6 +123,12 @@ def fit_damped_seasonal(y: np.ndarray, p: Smoothing) -> SmoothingState | None:
     return SmoothingState(level, trend, seasonal, len(y), float(np.mean(errors[m:] ** 2)))
 
 
+def recent_mean(y: np.ndarray, p: Smoothing) -> SmoothingState:
+    """The mean of the latest season as a level without trend or season, for a series too short to fit."""
+    recent = np.asarray(y, dtype=float)[-p.season:]
+    return SmoothingState(float(recent.mean()), 0.0, np.zeros(p.season), len(y), float(recent.var()))
+
+
 def damped_forecast(state: SmoothingState, p: Smoothing, horizon: int, level: float = 0.9):
     """Forecast, bounds, trend and seasonal parts for ``horizon`` steps ahead."""
     z = NormalDist().inv_cdf(0.5 + level / 2)

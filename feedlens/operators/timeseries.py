@@ -13,6 +13,7 @@ import sys
 
 import datetime as dt
 import itertools
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,6 +23,7 @@ from pyspark.sql import types as T
 from pyspark import cloudpickle
 
 from feedlens.functions.columns import as_date, safe_ratio
+from feedlens.functions.frames import join_null_safe, scalar
 from feedlens.functions.stats import normal_two_sided_p
 from feedlens.operators import models
 from feedlens.session import spread
@@ -31,23 +33,6 @@ def _field_types(df: DataFrame, keys: tuple[str, ...]) -> list[T.StructField]:
     return [df.schema[k] for k in keys]
 
 
-def drop_incomplete(series: DataFrame, as_of) -> DataFrame:
-    """Keep days before ``as_of`` (the unfinished day and later are dropped) with a valid date."""
-    return series.where(F.col("day").isNotNull() & (F.col("day") < F.lit(as_date(as_of))))
-
-
-def split_periods(series: DataFrame, periods: dict[str, tuple], name: str = "period") -> DataFrame:
-    """Label each day with the first period whose inclusive ``(start, end)`` range holds it; others get NULL.
-
-    For a train/holdout split pass ``{"train": (first, cutoff - 1 day), "test": (cutoff, last)}``.
-    """
-    label = None
-    for key, (lo, hi) in periods.items():
-        cond = F.col("day").between(F.lit(as_date(lo)), F.lit(as_date(hi)))
-        label = F.when(cond, F.lit(key)) if label is None else label.when(cond, F.lit(key))
-    return series.withColumn(name, label)
-
-
 # --- counterfactual -----------------------------------------------------
 
 IMPACT_FIELDS = [
@@ -146,10 +131,13 @@ CAND_FIELDS = [T.StructField("cand_id", T.IntegerType()), T.StructField("season"
 
 
 def complete_days(series: DataFrame, keys: tuple[str, ...], fill: float = 0.0) -> DataFrame:
-    """Every date between each series' first and last day, missing values filled."""
-    span = series.groupBy(*keys).agg(F.min("day").alias("_lo"), F.max("day").alias("_hi"))
-    spine = span.select(*keys, F.explode(F.sequence("_lo", "_hi")).alias("day"))
-    from feedlens.functions.frames import join_null_safe
+    """Every date from each series' first day to the last day of all series, missing values filled.
+
+    A series that fell silent thus goes on with ``fill`` and ends with the others.
+    """
+    last = scalar(series, F.max("day"))
+    span = series.groupBy(*keys).agg(F.min("day").alias("_lo"))
+    spine = span.select(*keys, F.explode(F.sequence("_lo", F.lit(last).cast("date"))).alias("day"))
     out = join_null_safe(spine, series.select(*keys, "day", "value"), [*keys, "day"], "left")
     return out.withColumn("value", F.coalesce(F.col("value").cast("double"), F.lit(float(fill))))
 
@@ -162,43 +150,50 @@ def _params(row) -> models.Smoothing:
 def score_candidates(series: DataFrame, keys: tuple[str, ...], cutoff, candidates: list[dict] | None = None) -> DataFrame:
     """RMSSE on the holdout (days from ``cutoff``) of every candidate setting for every series.
 
-    One group per series: a series is a few hundred points, so fitting the
-    whole grid inside its task costs milliseconds, while Spark spreads the
-    series over the cluster.
+    Each (series, setting) pair is a row of its own, dealt over the tasks, so
+    the search of a single series is spread as well. The score is null where
+    training days are too few for the setting or never change.
     """
     cands = candidates or candidate_grid()
-    cut = as_date(cutoff)
-    filled = complete_days(series, keys)
+    points = F.sort_array(F.collect_list(F.struct("day", "value")))
+    split = complete_days(series, keys).groupBy(*keys).agg(points.alias("_points"))
+
+    def values(keep):
+        return F.transform(F.filter("_points", keep), lambda p: p["value"])
+
+    pairs = split.select(*keys, F.explode(F.sequence(F.lit(0), F.lit(len(cands) - 1))).alias("_at"),
+                         values(lambda p: p["day"] < F.lit(as_date(cutoff))).alias("_train"),
+                         values(lambda p: p["day"] >= F.lit(as_date(cutoff))).alias("_hold"))
     schema = T.StructType([*_field_types(series, keys), *CAND_FIELDS,
                            T.StructField("train_days", T.LongType()), T.StructField("holdout_days", T.LongType()),
                            T.StructField("rmsse", T.DoubleType())])
-    names = list(keys)
 
-    def score(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("day")
-        train = pdf[pdf["day"] < cut]["value"].to_numpy(float)
-        hold = pdf[pdf["day"] >= cut]["value"].to_numpy(float)
-        rows = []
-        for c in cands:
-            p = _params(c)
-            state = models.fit_damped_seasonal(train, p)
-            err = None
-            if state is not None and len(hold):
-                err = models.rmsse(hold, models.damped_forecast(state, p, len(hold))[0], train)
-            row = {k: pdf[k].iloc[0] for k in names}
-            row.update({f.name: c[f.name] for f in CAND_FIELDS})
-            row.update(train_days=len(train), holdout_days=len(hold), rmsse=err)
-            rows.append(row)
-        out = pd.DataFrame(rows)[[f.name for f in schema.fields]]
-        return out.astype({"cand_id": "int32", "season": "int32"})
-
-    return spread(filled, *keys).groupBy(*keys).applyInPandas(score, schema)
+    def error(train: np.ndarray, hold: np.ndarray, setting: dict) -> float | None:
+        p = _params(setting)
+        state = models.fit_damped_seasonal(train, p)
+        if state is None or not len(hold):
+            return None
+        return models.rmsse(hold, models.damped_forecast(state, p, len(hold))[0], train)
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            settings = [cands[i] for i in pdf["_at"]]
+            out = pdf[list(keys)].assign(**{f.name: [c[f.name] for c in settings] for f in CAND_FIELDS})
+            out["train_days"], out["holdout_days"] = pdf["_train"].map(len), pdf["_hold"].map(len)
+            out["rmsse"] = pd.Series([error(*x) for x in zip(pdf["_train"], pdf["_hold"], settings)],
+                                     index=pdf.index, dtype="float64")
+            yield out
+
+    return spread(pairs, *keys, "_at").mapInPandas(score, schema)
 
 
 def select_best(scores: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Mark the lowest-RMSSE candidate of each series (ties: lower candidate id)."""
+    """Mark the lowest-RMSSE candidate of each series (ties: lower candidate id).
+
+    A series without any score takes its first candidate, so none is left out.
+    """
     w = Window.partitionBy(*keys).orderBy(F.col("rmsse").asc_nulls_last(), "cand_id")
-    return scores.withColumn("selected", (F.row_number().over(w) == 1) & F.col("rmsse").isNotNull())
+    return scores.withColumn("selected", F.row_number().over(w) == 1)
 
 
 FORECAST_FIELDS = [T.StructField("h", T.IntegerType()), T.StructField("day", T.DateType()),
@@ -214,7 +209,8 @@ def forecast(series: DataFrame, settings: DataFrame, keys: tuple[str, ...], hori
     ``settings`` holds one row per series with the candidate columns (and
     optionally its holdout ``rmsse``). Series and settings meet in a cogroup
     by series, so no join is planned. Returns the forecast, a ``level`` band
-    and its split into trend and seasonal parts.
+    and its split into trend and seasonal parts. A series of less than two seasons
+    is forecast by the mean of its latest season.
     """
     filled = spread(complete_days(series, keys), *keys)
     setting_cols = [f.name for f in CAND_FIELDS]
@@ -232,9 +228,8 @@ def forecast(series: DataFrame, settings: DataFrame, keys: tuple[str, ...], hori
         pdf = pdf.sort_values("day")
         chosen_row = setting.iloc[0]
         p = _params(chosen_row)
-        state = models.fit_damped_seasonal(pdf["value"].to_numpy(float), p)
-        if state is None:
-            return pd.DataFrame(columns=columns)
+        values = pdf["value"].to_numpy(float)
+        state = models.fit_damped_seasonal(values, p) or models.recent_mean(values, p)
         mean, lo, hi, trend, season = models.damped_forecast(state, p, horizon, level)
         last = pdf["day"].iloc[-1]
         out = pd.DataFrame({"h": np.arange(1, horizon + 1, dtype="int32"),

@@ -9,6 +9,7 @@ from feedlens.functions.columns import before_day, valid_rows, with_day
 from feedlens.operators import campaigns as camp
 from feedlens.operators import timeseries as ts
 from feedlens.operators.metrics import combined_dau
+from feedlens.session import materialize
 
 SEGMENT_DIMENSIONS = ("os", "source", "country")
 
@@ -74,5 +75,6 @@ def model_selection(series: DataFrame, keys: tuple[str, ...], cutoff, seasons=(7
 def forecast_with_selection(series: DataFrame, keys: tuple[str, ...], cutoff, horizon: int = 30,
                             level: float = 0.9, seasons=(7, 24)) -> DataFrame:
     """Choose settings on the holdout, refit on every complete day and forecast with bands and parts."""
+    series = materialize(series)
     chosen = model_selection(series, keys, cutoff, seasons).where("selected")
     return ts.forecast(series, chosen, keys, horizon, level)

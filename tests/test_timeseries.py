@@ -7,6 +7,8 @@ import numpy as np
 import pytest
 
 from feedlens.operators import models, timeseries as ts
+from feedlens.plans import forecasting
+from tests.rows import at, feed
 
 
 def _series(spark, values, start=dt.date(2025, 1, 1), key="s", periods=None):
@@ -93,3 +95,26 @@ def test_future_dates(spark):
     got = ts.future_dates(_series(spark, [1, 2, 3]), 5).orderBy("h").collect()
     assert [r["h"] for r in got] == [1, 2, 3, 4, 5]
     assert got[0]["day"] == dt.date(2025, 1, 4)
+
+
+def test_every_series_is_forecast_from_the_same_day(spark):
+    first = dt.date(2025, 1, 1)
+    spans = {"flat": (0, 60), "new": (55, 60), "ended": (0, 30), "one day": (59, 60), "long": (0, 60)}
+    rows = [(name, first + dt.timedelta(days=i), 5.0 if name == "flat" else 10.0 + i % 7)
+            for name, (lo, hi) in spans.items() for i in range(lo, hi)]
+    series = spark.createDataFrame(rows, "series string, day date, value double")
+    got = forecasting.forecast_with_selection(series, ("series",), first + dt.timedelta(days=40)).toPandas()
+    assert got.groupby("series").size().to_dict() == dict.fromkeys(spans, 30)
+    assert set(got[got.h == 1].day) == {first + dt.timedelta(days=60)}
+    assert got[got.series == "flat"].forecast.round(6).eq(5).all()
+    assert got.forecast.notna().all()
+
+
+def test_silent_segments_count_as_zero(spark):
+    day = dt.date(2025, 3, 1)
+    log = feed(spark, [(user, "view", at(str(day + dt.timedelta(days=i))), 1, 30, os)
+                       for i in range(20) for user, os in ((1, "iOS"), (2, "Android")) if os == "iOS" or i < 10])
+    plan = spark.createDataFrame([(1, day + dt.timedelta(days=12), day + dt.timedelta(days=19))],
+                                 "campaign_id int, start_date date, end_date date")
+    series = forecasting.segment_metric_series(log, plan, ("os",)).where("segment_value = 'Android' AND metric = 'views'")
+    assert [r.value for r in series.orderBy("day").collect()] == [1.0] * 10 + [0.0] * 10
