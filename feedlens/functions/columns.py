@@ -175,14 +175,3 @@ def poisson_weight(u: Column, mean: float = 1.0, upto: int = 16) -> Column:
     for k, cdf in enumerate(_poisson_cdf(mean, upto)):
         expr = F.when(u < cdf, F.lit(k)) if expr is None else expr.when(u < cdf, F.lit(k))
     return expr.otherwise(F.lit(upto + 1))
-
-
-def day_columns(ts: Column | str) -> dict[str, Column]:
-    """The calendar views of a timestamp used by the reports: UTC date and start of the UTC day."""
-    d = utc_date(ts)
-    return {"date": d, "day_start": F.timestamp_seconds(F.unix_date(d).cast("bigint") * SECONDS_PER_DAY)}
-
-
-def message_text(template: str, *cols: Column | str) -> Column:
-    """Format report or alert text from metric columns with a printf-style ``template``."""
-    return F.format_string(template, *[F.col(c) if isinstance(c, str) else c for c in cols])

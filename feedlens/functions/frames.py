@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.session import materialize
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` treating NULL as a value of its own; the keys appear once."""
@@ -22,3 +24,9 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
 def scalar(df: DataFrame, expr) -> object:
     """Evaluate a one-row aggregate and return its single value (for plan bounds such as a last date)."""
     return df.agg(expr.alias("_v")).first()["_v"]
+
+
+def broadcast_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
+    """Compute a table of few narrow rows once and broadcast it; if it has more rows, leave the join to the planner."""
+    df = materialize(df)
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

@@ -97,14 +97,6 @@ def messages_received(messages: DataFrame) -> DataFrame:
         "event_date", "user_id", "messages_received", "users_received")
 
 
-def user_ctr(feed: DataFrame, by: tuple[str, ...] = ("exp_group",)) -> DataFrame:
-    """Likes, views and CTR per user (and ``by`` keys) over the given feed rows."""
-    from feedlens.functions.columns import safe_ratio
-    out = valid_rows(feed).groupBy(*by, "user_id").agg(F.count_if(is_like()).alias("likes"),
-                                                       F.count_if(is_view()).alias("views"))
-    return out.withColumn("ctr", safe_ratio("likes", "views"))
-
-
 def user_day_activity(feed: DataFrame, messages: DataFrame, audience: str = "both") -> DataFrame:
     """Feed and messenger counters per (day, user, gender, os, age) on one row.
 
@@ -152,20 +144,3 @@ def dimension_slices(user_day: DataFrame, dims: tuple[str, ...] = SLICE_DIMENSIO
     return (stacked.groupBy("event_date", "dimension", "dimension_value")
             .agg(*[F.sum(c).cast("bigint").alias(c) for c in SLICE_COUNTERS])
             .select("event_date", "dimension", "dimension_value", *SLICE_COUNTERS))
-
-
-def conform_slices(df: DataFrame, dimension: str | None = None, value_col: str | None = None) -> DataFrame:
-    """Give a per-dimension roll-up the slice-table shape: label, text value, column order, counter types."""
-    if dimension is not None:
-        df = df.withColumn("dimension", F.lit(dimension)).withColumn(
-            "dimension_value", F.col(value_col).cast("string"))
-    return df.select("event_date", "dimension", "dimension_value",
-                     *[F.col(c).cast("bigint").alias(c) for c in SLICE_COUNTERS])
-
-
-def stack_slices(*frames: DataFrame) -> DataFrame:
-    """Bag union of conformed slice frames by column name."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out

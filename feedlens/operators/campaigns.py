@@ -28,26 +28,28 @@ def campaign_days(campaigns: DataFrame, kind: str) -> DataFrame:
                     F.explode(F.sequence("start_date", "end_date")).alias("day"))
 
 
+def _within_campaigns(df: DataFrame, days: DataFrame, ts: str) -> DataFrame:
+    """Rows dated within the span of all campaign days (one value pair read from the small catalogue)."""
+    span = days.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
+    return df if span["lo"] is None else within_days(df, span["lo"], span["hi"], ts)
+
+
 def tagged_posts(posts: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Distinct posts created within a flashmob's window whose text carries its hashtag."""
-    p = posts.dropDuplicates(["post_id"]).withColumn("day", utc_date("created_at"))
+    """Distinct posts created within a flashmob's window whose text carries its hashtag.
+
+    Copies of a post are removed last, when few posts are left and their texts are no longer needed.
+    """
     days = campaign_days(campaigns, "flashmob").where(F.col("hashtag").isNotNull())
-    joined = p.join(days, "day")
-    return (joined.where(F.col("text").isNotNull() & F.rlike(F.col("text"), tag_pattern(F.col("hashtag"))))
-            .select("campaign_id", "post_id", "author_id", F.col("day").alias("created_day")))
+    dated = _within_campaigns(posts, days, "created_at").withColumn("day", utc_date("created_at"))
+    return (dated.join(days, "day").where(F.rlike(F.col("text"), tag_pattern(F.col("hashtag"))))
+            .select("campaign_id", "post_id", "author_id", F.col("day").alias("created_day"))
+            .dropDuplicates(["campaign_id", "post_id"]))
 
 
 def _window_feed(feed: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Valid feed rows dated inside a flashmob window, tagged with the campaign.
-
-    The scan is cut to the span of all flashmob windows first (one value pair
-    read from the small campaign table).
-    """
+    """Valid feed rows dated inside a flashmob window, tagged with the campaign."""
     days = campaign_days(campaigns, "flashmob").select("campaign_id", "day")
-    span = days.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
-    rows = valid_rows(feed)
-    if span is not None and span["lo"] is not None:
-        rows = within_days(rows, span["lo"], span["hi"])
+    rows = _within_campaigns(valid_rows(feed), days, "time")
     return with_day(rows).select("day", "post_id", "action").join(days, "day")
 
 

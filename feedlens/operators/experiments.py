@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from feedlens.functions.columns import (
     hash_bucket, hash_uniform, is_like, is_view, poisson_weight, safe_ratio, valid_rows, with_day, within_days,
 )
+from feedlens.functions.frames import broadcast_small
 from feedlens.functions.stats import normal_two_sided_p, welch
+from feedlens.operators.metrics import histogram
 from feedlens.session import materialize, spread
 
 CONTROL, TREATMENT = "control", "treatment"
@@ -30,34 +32,27 @@ def experiment_arms(experiments: DataFrame, kinds: tuple[str, ...] | None = None
             .select("exp_id", "start_date", "end_date", "a.exp_group", "a.arm"))
 
 
-def experiment_slice(feed: DataFrame, start, end, groups) -> DataFrame:
-    """Feed rows of the given experiment groups dated (UTC) ``start`` to ``end`` inclusive."""
-    from feedlens.functions.columns import in_days
-    return valid_rows(feed).where(in_days("time", start, end) & F.col("exp_group").isin(*groups))
-
-
 def experiment_units(feed: DataFrame, experiments: DataFrame,
                      kinds: tuple[str, ...] | None = None) -> DataFrame:
     """One unit per experiment, arm group and user: likes, views and CTR in the window.
 
-    The catalogue is expanded to (group, day) rows -- its size is set by the
-    catalogue, not the log -- and equi-joined with the feed on group and UTC
-    day, so the planner can broadcast it when it is small (the usual case) and
-    fall back to a shuffle join when it is not. The scan is first cut to the
-    span of all windows (one value pair read from the catalogue), so Parquet
-    skips row groups and a date-partitioned log skips folders. Aggregation
-    follows the join, so only rows inside some window are aggregated.
+    The log is first reduced to counts per day, group and user, so overlapping
+    experiments multiply these counts and not the events. The catalogue, expanded
+    to (group, day) rows, is then joined on group and UTC day. The scan is cut to
+    the span of all windows, so Parquet skips row groups and a date-partitioned
+    log skips folders. A window that ends before it starts holds no day.
     """
-    arms = experiment_arms(experiments, kinds)
+    arms = experiment_arms(experiments, kinds).where("start_date <= end_date")
     arm_days = arms.select("exp_id", "exp_group", "arm", F.explode(F.sequence("start_date", "end_date")).alias("day"))
     span = arms.agg(F.min("start_date").alias("lo"), F.max("end_date").alias("hi")).first()
     rows = valid_rows(feed)
-    if span is not None and span["lo"] is not None:
+    if span["lo"] is not None:
         rows = within_days(rows, span["lo"], span["hi"])
-    rows = with_day(rows).select("day", "exp_group", "user_id", "action")
-    units = (rows.join(arm_days, ["exp_group", "day"])
-             .groupBy("exp_id", "exp_group", "arm", "user_id")
+    daily = (with_day(rows).groupBy("day", "exp_group", "user_id")
              .agg(F.count_if(is_like()).alias("likes"), F.count_if(is_view()).alias("views")))
+    units = (daily.join(broadcast_small(arm_days), ["exp_group", "day"])
+             .groupBy("exp_id", "exp_group", "arm", "user_id")
+             .agg(F.sum("likes").alias("likes"), F.sum("views").alias("views")))
     return units.withColumn("ctr", safe_ratio("likes", "views"))
 
 
@@ -72,25 +67,32 @@ def _arm(name: str) -> Column:
     return F.col("arm") == F.lit(name)
 
 
-def welch_by(df: DataFrame, value: str, by: tuple[str, ...] = ("exp_id",)) -> DataFrame:
-    """Welch's test of ``value`` between arms per key; NULL values are left out.
+def welch_tests(df: DataFrame, values: tuple[str, ...], by: tuple[str, ...] = ("exp_id",)) -> DataFrame:
+    """Welch's test of each of ``values`` between arms per key; NULL values are left out.
 
-    One aggregation with conditional moments per arm, so the unit table is
-    shuffled once and only partial sums cross the network.
+    Every value gets a struct column of its own name. One aggregation holds the
+    moments of all of them, so the unit table is read once and only partial
+    sums cross the network.
     """
-    v = F.col(value).cast("double")
-    m = df.groupBy(*by).agg(
-        F.count(F.when(_arm(CONTROL), v)).alias("n_control"),
-        F.count(F.when(_arm(TREATMENT), v)).alias("n_treatment"),
-        F.avg(F.when(_arm(CONTROL), v)).alias("mean_control"),
-        F.avg(F.when(_arm(TREATMENT), v)).alias("mean_treatment"),
-        F.var_samp(F.when(_arm(CONTROL), v)).alias("_var_c"),
-        F.var_samp(F.when(_arm(TREATMENT), v)).alias("_var_t"))
-    s = welch(F.col("n_control"), F.col("mean_control"), F.col("_var_c"),
-              F.col("n_treatment"), F.col("mean_treatment"), F.col("_var_t"))
-    return m.select(*by, "n_control", "n_treatment", "mean_control", "mean_treatment",
-                    s["effect"].alias("effect"), s["t"].alias("t"), s["df"].alias("df"),
-                    s["p_value"].alias("p_value"))
+    moments, tests = [], []
+    for name in values:
+        sides = []
+        for arm in (CONTROL, TREATMENT):
+            v = F.when(_arm(arm), F.col(name).cast("double"))
+            found = {"n": F.count(v), "mean": F.avg(v), "var": F.var_samp(v)}
+            moments += [m.alias(f"_{k}_{arm}_{name}") for k, m in found.items()]
+            sides.append([F.col(f"_{k}_{arm}_{name}") for k in found])
+        (n_c, mean_c, var_c), (n_t, mean_t, var_t) = sides
+        s = welch(n_c, mean_c, var_c, n_t, mean_t, var_t)
+        tests.append(F.struct(n_c.alias("n_control"), n_t.alias("n_treatment"), mean_c.alias("mean_control"),
+                              mean_t.alias("mean_treatment"),
+                              *[s[k].alias(k) for k in ("effect", "t", "df", "p_value")]).alias(name))
+    return df.groupBy(*by).agg(*moments).select(*by, *tests)
+
+
+def welch_by(df: DataFrame, value: str, by: tuple[str, ...] = ("exp_id",)) -> DataFrame:
+    """Welch's test of one value between arms per key, as plain columns."""
+    return welch_tests(df, (value,), by).select(*by, f"{value}.*")
 
 
 def _for_all(keys: DataFrame, stats: DataFrame, by: tuple[str, ...], zero: tuple[str, ...] = ()) -> DataFrame:
@@ -118,7 +120,7 @@ def mann_whitney_by(df: DataFrame, value: str, by: tuple[str, ...] = ("exp_id",)
     rank them without a single-task window, each key's values are cut into
     ``ranges`` ranges at approximate quantiles, ranked within each range, and
     shifted by the treatment count of all lower ranges. The boundaries only
-    balance the work; the statistic is exact.
+    balance the work and are computed once; the statistic is exact.
     """
     v = F.col(value).cast("double")
     vals = (df.where(F.col(value).isNotNull()).withColumn("_v", v)
@@ -128,7 +130,7 @@ def mann_whitney_by(df: DataFrame, value: str, by: tuple[str, ...] = ("exp_id",)
     if ranges > 1:
         probs = [i / ranges for i in range(1, ranges)]
         bounds = vals.groupBy(*by).agg(F.percentile_approx("_v", probs, 10000).alias("_bounds"))
-        vals = (vals.join(bounds, list(by))
+        vals = (vals.join(broadcast_small(bounds), list(by))
                 .withColumn("_rng", F.size(F.filter("_bounds", lambda b: b < F.col("_v"))))
                 .drop("_bounds"))
     else:
@@ -175,45 +177,47 @@ def global_ctr(units: DataFrame, by: tuple[str, ...] = ("exp_id", "exp_group"))
     return g.withColumn("global_ctr", safe_ratio("likes", "views"))
 
 
-def smoothed_ctr(units: DataFrame, alpha: float = 5.0) -> DataFrame:
-    """``(likes + alpha*g) / (views + alpha)`` with ``g`` the unit's own group CTR."""
-    g = global_ctr(units, ("exp_id", "arm")).select("exp_id", "arm", F.col("global_ctr").alias("g"))
-    return (units.join(g, ["exp_id", "arm"])
-            .withColumn("smoothed_ctr", (F.col("likes") + alpha * F.col("g")) / (F.col("views") + alpha)))
+def arm_ctrs(units: DataFrame) -> DataFrame:
+    """Summed likes over summed views of both groups, one row per experiment."""
+    def ratio(arm: str) -> Column:
+        return safe_ratio(F.sum(F.when(_arm(arm), F.col("likes"))), F.sum(F.when(_arm(arm), F.col("views"))))
+    return units.groupBy("exp_id").agg(ratio(CONTROL).alias("g_control"), ratio(TREATMENT).alias("g_treatment"))
 
 
-def smoothed_ctr_ttest(units: DataFrame, experiments: DataFrame, alpha: float = 5.0) -> DataFrame:
-    """Welch's test on smoothed CTR, with both groups' CTR."""
-    sm = smoothed_ctr(units, alpha)
-    stats = welch_by(sm, "smoothed_ctr")
-    g = (global_ctr(units, ("exp_id", "arm")).groupBy("exp_id")
-         .agg(F.max(F.when(_arm(CONTROL), F.col("global_ctr"))).alias("g_control"),
-              F.max(F.when(_arm(TREATMENT), F.col("global_ctr"))).alias("g_treatment")))
-    out = catalogue(experiments).join(g, "exp_id", "left").join(stats, "exp_id", "left")
-    return out.select("exp_id", "g_control", "g_treatment", "effect", "t", "df", "p_value")
+def adjusted_units(units: DataFrame, alpha: float = 5.0) -> DataFrame:
+    """Units with both groups' CTR, smoothed CTR and linearized likes.
+
+    ``smoothed_ctr`` is ``(likes + alpha*g) / (views + alpha)`` with ``g`` the unit's own
+    group CTR; ``lin_likes`` is ``likes - g*views`` with ``g`` the control group's.
+    """
+    own = F.when(_arm(CONTROL), F.col("g_control")).otherwise(F.col("g_treatment"))
+    return (units.join(broadcast_small(arm_ctrs(units)), "exp_id")
+            .withColumn("smoothed_ctr", (F.col("likes") + alpha * own) / (F.col("views") + alpha))
+            .withColumn("lin_likes", F.col("likes") - F.col("g_control") * F.col("views")))
+
 
+def _adjusted_test(units: DataFrame, value: str, alpha: float = 5.0) -> DataFrame:
+    """Welch's test of an adjusted value with both groups' CTR."""
+    adjusted = adjusted_units(units, alpha)
+    return welch_tests(adjusted, (value,), ("exp_id", "g_control", "g_treatment")).select(
+        "exp_id", "g_control", "g_treatment", f"{value}.*")
 
-def control_ctr(units: DataFrame) -> DataFrame:
-    """The control group's summed-likes over summed-views ratio per experiment."""
-    return (units.where(_arm(CONTROL)).groupBy("exp_id")
-            .agg(safe_ratio(F.sum("likes"), F.sum("views")).alias("control_ctr")))
+
+def smoothed_ctr_ttest(units: DataFrame, experiments: DataFrame, alpha: float = 5.0) -> DataFrame:
+    """Welch's test on smoothed CTR, with both groups' CTR."""
+    return _for_all(catalogue(experiments), _adjusted_test(units, "smoothed_ctr", alpha), ("exp_id",)).select(
+        "exp_id", "g_control", "g_treatment", "effect", "t", "df", "p_value")
 
 
 def linearized_likes(units: DataFrame) -> DataFrame:
     """``likes - g_c * views`` for every unit, with ``g_c`` the control group's CTR."""
-    return (units.join(control_ctr(units), "exp_id", "left")
-            .withColumn("lin_likes", F.col("likes") - F.col("control_ctr") * F.col("views")))
+    return adjusted_units(units).select(*units.columns, F.col("g_control").alias("control_ctr"), "lin_likes")
 
 
 def linearized_ttest(units: DataFrame, experiments: DataFrame) -> DataFrame:
     """Welch's test on linearized likes per experiment."""
-    lin = linearized_likes(units)
-    stats = welch_by(lin, "lin_likes")
-    out = (catalogue(experiments).join(control_ctr(units), "exp_id", "left")
-           .join(stats, "exp_id", "left"))
-    for c in ("n_control", "n_treatment"):
-        out = out.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast("bigint"))
-    return out.select("exp_id", "control_ctr", "n_control", "n_treatment", "effect", "t", "df", "p_value")
+    return _for_all(catalogue(experiments), _adjusted_test(units, "lin_likes"), ("exp_id",), ("n_control", "n_treatment")).select(
+        "exp_id", F.col("g_control").alias("control_ctr"), "n_control", "n_treatment", "effect", "t", "df", "p_value")
 
 
 # --- hash buckets --------------------------------------------------------
@@ -252,26 +256,55 @@ def bucket_ctr_tests(units: DataFrame, experiments: DataFrame, buckets: int = 50
                       F.col("p_value").alias("t_p_value"), "u", "mw_p_value")
 
 
-# --- histogram -----------------------------------------------------------
+# --- distributions -------------------------------------------------------
 
 def experiment_histogram(units: DataFrame, bins: int = 20) -> DataFrame:
     """User CTR counts per experiment and group on bins shared by both groups of the experiment."""
-    from feedlens.operators.metrics import histogram
     return histogram(units, "ctr", by=("exp_group",), bins=bins, shared_by=("exp_id",))
 
 
+def value_distributions(units: DataFrame, bins: int = 20, alpha: float = 5.0) -> DataFrame:
+    """Counts of smoothed CTR and linearized likes per group, on bins shared by both groups of an experiment.
+
+    The two tests weigh users with few views differently; their distributions show where they part.
+    """
+    values = adjusted_units(units, alpha).withColumnRenamed("lin_likes", "linearized_likes").unpivot(
+        ["exp_id", "exp_group"], ["smoothed_ctr", "linearized_likes"], "metric", "value")
+    return histogram(values, "value", by=("exp_group",), bins=bins, shared_by=("exp_id", "metric"))
+
+
+def bootstrap_distribution(replicates: DataFrame, bins: int = 20) -> DataFrame:
+    """How the bootstrapped CTR of both groups, and their difference, spread over equal-width bins.
+
+    Both groups share their bins, so overlap is visible; the difference has its own.
+    Bins without a value are listed with 0.
+    """
+    values = materialize(_paired(replicates).unpivot(
+        ["exp_id"], ["control", "treatment", "difference"], "series", "value").where("value IS NOT NULL")
+        .withColumn("is_difference", F.col("series") == "difference"))
+    scale = ["exp_id", "is_difference"]
+    ranges = values.groupBy(*scale).agg(F.min("value").alias("lo"), ((F.max("value") - F.min("value")) / bins).alias("width"))
+    every = (values.select(*scale, "series").distinct().join(ranges, scale)
+             .withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1)))))
+    counts = histogram(values, "value", by=("series",), bins=bins, shared_by=tuple(scale)).select("exp_id", "series", "bin", "users")
+    low = F.col("lo") + F.col("bin") * F.col("width")
+    return every.join(counts, ["exp_id", "series", "bin"], "left").select(
+        "exp_id", "series", "bin", low.alias("bin_lo"), (low + F.col("width")).alias("bin_hi"),
+        F.coalesce("users", F.lit(0)).cast("bigint").alias("replicates"))
+
+
 # --- resampling ----------------------------------------------------------
 
 def poisson_bootstrap(units: DataFrame, replicates: int = 2000, seed: int = 0) -> DataFrame:
     """Group CTR as ``sum(k*likes) / sum(k*views)`` for each Poisson(1) replicate.
 
     Each unit's weight in replicate r is drawn from a hash of (seed, r,
-    experiment, group, user). Replicates are generated next to the unit rows
-    and partially aggregated before the shuffle, which then carries only one
-    partial sum per (experiment, group, replicate) per task.
+    experiment, group, user). Units are spread over all tasks first, since each
+    makes one row per replicate. These are partially aggregated before the shuffle,
+    which carries only one sum per (experiment, group, replicate) per task.
     """
-    rep = units.select("exp_id", "exp_group", "arm", "user_id", "likes", "views",
-                       F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("replicate"))
+    rep = spread(units.select("exp_id", "exp_group", "arm", "user_id", "likes", "views"), "exp_id", "user_id").select(
+        "*", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("replicate"))
     k = poisson_weight(hash_uniform(F.lit(seed), F.col("replicate"), F.col("exp_id"),
                                     F.col("exp_group"), F.col("user_id")))
     agg = (rep.withColumn("_k", k).groupBy("exp_id", "exp_group", "arm", "replicate")
@@ -280,18 +313,26 @@ def poisson_bootstrap(units: DataFrame, replicates: int = 2000, seed: int = 0) -
                       safe_ratio("_l", "_v").alias("ctr"))
 
 
-def bootstrap_difference(replicates: DataFrame, level: float = 0.95) -> DataFrame:
-    """Treatment-minus-control CTR per replicate, summarised: mean, interval and share above zero."""
-    per = (replicates.groupBy("exp_id", "replicate")
-           .agg(F.max(F.when(_arm(CONTROL), F.col("ctr"))).alias("_c"),
-                F.max(F.when(_arm(TREATMENT), F.col("ctr"))).alias("_t"))
-           .withColumn("diff", F.col("_t") - F.col("_c"))
-           .where(F.col("diff").isNotNull()))
+def _paired(replicates: DataFrame) -> DataFrame:
+    """CTR of both groups and treatment minus control, a row per experiment and replicate."""
+    return (replicates.groupBy("exp_id", "replicate")
+            .agg(F.max(F.when(_arm(CONTROL), F.col("ctr"))).alias("control"),
+                 F.max(F.when(_arm(TREATMENT), F.col("ctr"))).alias("treatment"))
+            .withColumn("difference", F.col("treatment") - F.col("control")))
+
+
+def bootstrap_difference(replicates: DataFrame, experiments: DataFrame, level: float = 0.95) -> DataFrame:
+    """Treatment-minus-control CTR per replicate, summarised: mean, interval and share above zero.
+
+    An experiment without replicates, such as a planned one, has a row with 0 of them.
+    """
+    per = _paired(replicates).select("exp_id", F.col("difference").alias("diff")).where("diff IS NOT NULL")
     tail = (1 - level) / 2
-    return per.groupBy("exp_id").agg(
+    stats = per.groupBy("exp_id").agg(
         F.count(F.lit(1)).alias("replicates"), F.avg("diff").alias("mean_diff"),
         F.percentile("diff", tail).alias("lo"), F.percentile("diff", 1 - tail).alias("hi"),
         F.avg((F.col("diff") > 0).cast("double")).alias("share_positive"))
+    return _for_all(catalogue(experiments), stats, ("exp_id",), ("replicates",))
 
 
 def dense_index(df: DataFrame, by: tuple[str, ...], order: str, blocks: int = 64) -> DataFrame:
@@ -333,10 +374,15 @@ def aa_resample(units: DataFrame, replicates: int = 10000, size: int = 500, seed
     return stats.select("exp_id", F.col("replicate").cast("int").alias("replicate"), "t", "p_value")
 
 
-def false_positive_rate(pvalues: DataFrame, alpha: float = 0.05, bins: int = 10) -> DataFrame:
-    """Share of replicate p-values at or below ``alpha`` and their histogram on [0, 1]."""
+def false_positive_rate(pvalues: DataFrame, experiments: DataFrame, alpha: float = 0.05, bins: int = 10) -> DataFrame:
+    """Share of replicate p-values at or below ``alpha`` and their histogram on [0, 1].
+
+    An A/A experiment without replicates has a row with 0 of them and no rate.
+    """
     b = F.when(F.col("p_value").isNotNull(), F.least(F.floor(F.col("p_value") * bins), F.lit(bins - 1)))
-    return pvalues.groupBy("exp_id").agg(
+    stats = pvalues.groupBy("exp_id").agg(
         F.count(F.lit(1)).alias("replicates"),
         F.avg(F.coalesce((F.col("p_value") <= alpha), F.lit(False)).cast("double")).alias("fpr"),
         F.array(*[F.count_if(b == i) for i in range(bins)]).alias("p_bins"))
+    return _for_all(catalogue(experiments, ("aa",)), stats, ("exp_id",), ("replicates",)).withColumn(
+        "p_bins", F.coalesce("p_bins", F.array_repeat(F.lit(0).cast("bigint"), bins)))

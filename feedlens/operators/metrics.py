@@ -6,12 +6,13 @@ compare ``action`` exactly (``like`` and ``view``). Distinct counts are exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import (
     before, bucket_start, hm_label, is_like, is_view, safe_ratio, utc_date, valid_rows, with_day,
 )
+from feedlens.functions.frames import broadcast_small
 
 
 def feed_counts() -> list:
@@ -163,10 +164,13 @@ def service_overlap(feed: DataFrame, messages: DataFrame) -> DataFrame:
     return out.withColumn("total", F.col("feed_only") + F.col("messenger_only") + F.col("both"))
 
 
-def ordered_series(df: DataFrame, order: str = "day", limit: int | None = None) -> DataFrame:
-    """Sort a series by time and, for a top-of-report view, keep the first ``limit`` rows."""
-    out = df.orderBy(order)
-    return out.limit(limit) if limit is not None else out
+def chart_series(kpis: DataFrame) -> DataFrame:
+    """Daily KPIs as four charts (DAU, likes, views, CTR) of numbered points, sorted for plotting."""
+    points = F.array(*[F.struct(F.lit(i).alias("chart"), F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
+                       for i, m in enumerate(("dau", "likes", "views", "ctr"), 1)])
+    place = F.row_number().over(Window.partitionBy("chart").orderBy("day"))
+    return (kpis.select("day", F.inline(points)).select("chart", "metric", place.alias("position"), "day", "value")
+            .orderBy("chart", "position"))
 
 
 def histogram(df: DataFrame, col: str, by: tuple[str, ...] = (), bins: int = 20,
@@ -181,7 +185,7 @@ def histogram(df: DataFrame, col: str, by: tuple[str, ...] = (), bins: int = 20,
     v = df.where(F.col(col).isNotNull())
     if shared_by:
         rng = v.groupBy(*shared_by).agg(F.min(col).alias("_lo"), F.max(col).alias("_hi"))
-        v = v.join(rng, list(shared_by))
+        v = v.join(broadcast_small(rng), list(shared_by))
     else:
         v = v.withColumn("_all", F.lit(0))
         rng = v.groupBy("_all").agg(F.min(col).alias("_lo"), F.max(col).alias("_hi"))

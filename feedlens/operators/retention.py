@@ -38,11 +38,6 @@ def activity(feed: DataFrame):
     return ud.select("user_id", "day"), _firsts_of(ud), scalar(ud, F.max("day"))
 
 
-def user_days(feed: DataFrame) -> DataFrame:
-    """Distinct (user_id, day) with at least one valid feed row."""
-    return with_day(valid_rows(feed)).select("user_id", "day").distinct()
-
-
 def first_activity(feed: DataFrame) -> DataFrame:
     """Each user's cohort date (UTC date of the first row) and the source of that earliest row.
 
@@ -51,11 +46,6 @@ def first_activity(feed: DataFrame) -> DataFrame:
     return _firsts_of(user_day_firsts(feed))
 
 
-def last_feed_date(feed: DataFrame):
-    """The last UTC date with a valid feed row."""
-    return scalar(with_day(valid_rows(feed)), F.max("day"))
-
-
 def _periods_between(start: str, end: str, grain: str):
     if grain == "day":
         return F.datediff(end, start)
@@ -199,3 +189,27 @@ def ad_cohort_decay(feed: DataFrame, campaigns: DataFrame, horizon: int = 14) ->
            .withColumn("returning", F.coalesce("returning", F.lit(0)).cast("bigint")))
     return out.select("campaign_id", F.col("day_number").cast("int").alias("day_number"), "day",
                       "cohort_size", "returning", safe_ratio("returning", "cohort_size").alias("share"))
+
+
+def weekly_flow(feed: DataFrame, as_of) -> DataFrame:
+    """New, retained, returned and lost users per complete Monday week and source of the user's first row.
+
+    Every active week of a user counts as new, retained (active the week before too) or returned.
+    If the user is absent in the next week, that week counts them as lost.
+    Of first rows at the same time, the smaller source counts; a missing source only if there is no other.
+    """
+    first = F.struct("time", F.col("source").isNull().alias("unknown"), "source")
+    weeks = (with_day(valid_rows(feed)).groupBy("user_id", F.date_trunc("week", "day").cast("date").alias("week"))
+             .agg(F.min(first).alias("_first")))
+    user = Window.partitionBy("user_id").orderBy("week")
+    before, after = F.lag("week").over(user), F.lead("week").over(user)
+    seen = weeks.select("week", F.first("_first").over(user).getField("source").alias("source"),
+                        before.alias("_before"), F.coalesce(after == F.date_add("week", 7), F.lit(False)).alias("_stays"))
+    is_new, is_kept = F.col("_before").isNull(), F.coalesce(F.col("_before") == F.date_sub("week", 7), F.lit(False))
+    flags = {"active": F.lit(True), "new_users": is_new, "retained": is_kept, "returned": ~is_new & ~is_kept, "lost": F.lit(False)}
+    here = F.struct(F.col("week"), *[c.cast("long").alias(k) for k, c in flags.items()])
+    there = F.struct(F.date_add("week", 7).alias("week"),
+                     *[(~F.col("_stays") if k == "lost" else F.lit(False)).cast("long").alias(k) for k in flags])
+    return (seen.select("source", F.inline(F.array(here, there)))
+            .where(F.date_add("week", 6) < F.lit(as_date(as_of)))
+            .groupBy("week", "source").agg(*[F.sum(k).alias(k) for k in flags]))

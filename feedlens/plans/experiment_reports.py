@@ -14,10 +14,8 @@ def aa_test_report(feed: DataFrame, experiments: DataFrame, replicates: int = 10
     """For each A/A experiment: Welch on user CTR and the false-positive rate of resampled tests."""
     units = materialize(ex.experiment_units(feed, experiments, ("aa",)))
     t = ex.welch_ttest_ctr(units, experiments.where(F.col("kind") == "aa"))
-    fpr = ex.false_positive_rate(ex.aa_resample(units, replicates, size, seed), alpha)
-    out = t.join(fpr.select("exp_id", "replicates", "fpr"), "exp_id", "left")
-    return out.select("exp_id", "n_control", "n_treatment", "effect", "t", "df", "p_value",
-                      F.coalesce(F.col("replicates"), F.lit(0)).cast("bigint").alias("replicates"), "fpr")
+    fpr = ex.false_positive_rate(ex.aa_resample(units, replicates, size, seed), experiments, alpha)
+    return t.join(fpr, "exp_id").select("exp_id", "n_control", "n_treatment", "effect", "t", "df", "p_value", "replicates", "fpr")
 
 
 def ab_test_report(feed: DataFrame, experiments: DataFrame, alpha: float = 5.0, replicates: int = 2000,
@@ -31,29 +29,23 @@ def ab_test_report(feed: DataFrame, experiments: DataFrame, alpha: float = 5.0,
     """
     ab = experiments.where(F.col("kind") == "ab")
     units = materialize(ex.experiment_units(feed, experiments, ("ab",)))
-    t = ex.welch_ttest_ctr(units, ab)
-    rows = [
-        t.select("exp_id", F.lit("t_ctr").alias("method"), "effect", F.col("t").alias("statistic"), "p_value"),
-        ex.mann_whitney_ctr(units, ab).join(t.select("exp_id", "effect"), "exp_id")
-        .select("exp_id", F.lit("mann_whitney_ctr").alias("method"), "effect", F.col("u").alias("statistic"),
-                "p_value"),
-        ex.smoothed_ctr_ttest(units, ab, alpha).select(
-            "exp_id", F.lit("t_smoothed_ctr").alias("method"), "effect", F.col("t").alias("statistic"), "p_value"),
-        ex.linearized_ttest(units, ab).select(
-            "exp_id", F.lit("t_linearized").alias("method"), "effect", F.col("t").alias("statistic"), "p_value"),
-        ex.catalogue(ab).join(ex.bootstrap_difference(ex.poisson_bootstrap(units, replicates, seed)), "exp_id", "left")
-        .select("exp_id", F.lit("bootstrap").alias("method"), F.col("mean_diff").alias("effect"),
-                F.col("share_positive").alias("statistic"), F.lit(None).cast("double").alias("p_value")),
+    welch = ex.welch_tests(ex.adjusted_units(units, alpha), ("ctr", "smoothed_ctr", "lin_likes"))
+    ranks = ex.mann_whitney_ctr(units, ab).select("exp_id", F.struct("u", "p_value").alias("ranks"))
+    boot = ex.bootstrap_difference(ex.poisson_bootstrap(units, replicates, seed), ab)
+    bucket = ex.bucket_ctr_tests(units, ab, buckets).select("exp_id", F.struct("effect", "t", "t_p_value", "u", "mw_p_value").alias("bucket"))
+    found = ranks.join(welch, "exp_id", "left").join(boot, "exp_id").join(bucket, "exp_id")
+    methods = [
+        ("t_ctr", "ctr.effect", "ctr.t", F.col("ctr.p_value")),
+        ("mann_whitney_ctr", "ctr.effect", "ranks.u", F.col("ranks.p_value")),
+        ("t_smoothed_ctr", "smoothed_ctr.effect", "smoothed_ctr.t", F.col("smoothed_ctr.p_value")),
+        ("t_linearized", "lin_likes.effect", "lin_likes.t", F.col("lin_likes.p_value")),
+        ("bootstrap", "mean_diff", "share_positive", F.lit(None).cast("double")),
+        ("bucket_t", "bucket.effect", "bucket.t", F.col("bucket.t_p_value")),
+        ("bucket_mann_whitney", "bucket.effect", "bucket.u", F.col("bucket.mw_p_value")),
     ]
-    b = ex.bucket_ctr_tests(units, ab, buckets)
-    rows.append(b.select("exp_id", F.lit("bucket_t").alias("method"), "effect", F.col("t").alias("statistic"),
-                         F.col("t_p_value").alias("p_value")))
-    rows.append(b.select("exp_id", F.lit("bucket_mann_whitney").alias("method"), "effect",
-                         F.col("u").alias("statistic"), F.col("mw_p_value").alias("p_value")))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    return found.select("exp_id", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("method"), F.col(effect).alias("effect"), F.col(statistic).alias("statistic"), p.alias("p_value"))
+        for name, effect, statistic, p in methods])))
 
 
 def linearized_ab_report(feed: DataFrame, experiments: DataFrame) -> DataFrame:

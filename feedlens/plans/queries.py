@@ -142,21 +142,25 @@ def metric_relative_change(spark: SparkSession, base: str) -> DataFrame:
 SEED = 20250317  # default seed of the resampling queries
 
 
+def _single_use_units(spark: SparkSession, base: str) -> DataFrame:
+    return experiments.experiment_units(tables.feed(spark, base), tables.experiments(spark, base))
+
+
 def _units(spark: SparkSession, base: str, kinds=None) -> DataFrame:
-    """Experiment units computed once per query, since most tests read them in several branches."""
+    """Experiment units computed once, for tests that read them in several branches."""
     return materialize(experiments.experiment_units(tables.feed(spark, base), tables.experiments(spark, base), kinds))
 
 
 def experiment_units(spark: SparkSession, base: str) -> DataFrame:
-    return _units(spark, base).select("exp_id", "exp_group", "user_id", "likes", "views", "ctr")
+    return _single_use_units(spark, base).select("exp_id", "exp_group", "user_id", "likes", "views", "ctr")
 
 
 def experiment_group_sizes(spark: SparkSession, base: str) -> DataFrame:
-    return experiments.group_sizes(_units(spark, base))
+    return experiments.group_sizes(_single_use_units(spark, base))
 
 
 def experiment_global_ctr(spark: SparkSession, base: str) -> DataFrame:
-    return experiments.global_ctr(_units(spark, base))
+    return experiments.global_ctr(_single_use_units(spark, base))
 
 
 def experiment_buckets(spark: SparkSession, base: str) -> DataFrame:
@@ -168,7 +172,7 @@ def experiment_histogram(spark: SparkSession, base: str) -> DataFrame:
 
 
 def welch_ttest_ctr(spark: SparkSession, base: str) -> DataFrame:
-    return experiments.welch_ttest_ctr(_units(spark, base), tables.experiments(spark, base))
+    return experiments.welch_ttest_ctr(_single_use_units(spark, base), tables.experiments(spark, base))
 
 
 def mann_whitney_ctr(spark: SparkSession, base: str) -> DataFrame:
@@ -193,7 +197,8 @@ def poisson_bootstrap_ctr(spark: SparkSession, base: str) -> DataFrame:
 
 
 def bootstrap_ctr_difference(spark: SparkSession, base: str) -> DataFrame:
-    return experiments.bootstrap_difference(experiments.poisson_bootstrap(_units(spark, base), 2000, SEED))
+    return experiments.bootstrap_difference(experiments.poisson_bootstrap(_units(spark, base), 2000, SEED),
+                                            tables.experiments(spark, base))
 
 
 def bucket_ctr_tests(spark: SparkSession, base: str) -> DataFrame:
@@ -205,7 +210,8 @@ def aa_resample_pvalues(spark: SparkSession, base: str) -> DataFrame:
 
 
 def aa_false_positive_rate(spark: SparkSession, base: str) -> DataFrame:
-    return experiments.false_positive_rate(experiments.aa_resample(_units(spark, base, ("aa",)), 10000, 500, SEED))
+    return experiments.false_positive_rate(experiments.aa_resample(_units(spark, base, ("aa",)), 10000, 500, SEED),
+                                           tables.experiments(spark, base))
 
 
 def aa_test_report(spark: SparkSession, base: str) -> DataFrame:
@@ -401,3 +407,23 @@ def intraday_metrics_with_gaps(spark: SparkSession, base: str) -> DataFrame:
 
 def daily_alert_counts(spark: SparkSession, base: str) -> DataFrame:
     return alerts.daily_alert_counts(tables.feed(spark, base), tables.messages(spark, base))
+
+
+def experiment_value_distributions(spark: SparkSession, base: str) -> DataFrame:
+    """Distributions of smoothed CTR and linearized likes per experiment group, to see why their tests disagree."""
+    return experiments.value_distributions(_units(spark, base))
+
+
+def bootstrap_ctr_distribution(spark: SparkSession, base: str) -> DataFrame:
+    """Distributions of the bootstrapped CTR of both groups and of their difference."""
+    return experiments.bootstrap_distribution(experiments.poisson_bootstrap(_units(spark, base), 2000, SEED))
+
+
+def report_chart_series(spark: SparkSession, base: str) -> DataFrame:
+    """The four charts of the morning report over the last seven complete days, sorted for plotting."""
+    return metrics.chart_series(metrics.daily_kpis(metrics.last_days(tables.feed(spark, base), AS_OF, 7)))
+
+
+def weekly_audience_flow(spark: SparkSession, base: str) -> DataFrame:
+    """New, retained, returned and lost feed users per complete week and acquisition source."""
+    return retention.weekly_flow(tables.feed(spark, base), AS_OF)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.stats import student_t_two_sided_p
 from feedlens.operators import experiments as ex
+from feedlens.plans.experiment_reports import ab_test_report
 from feedlens.sources import tables
 from tests.helpers import assert_same_rows, rows_of_spark
 
@@ -38,10 +39,14 @@ def test_bootstrap_bounds(units):
         assert abs(r["sd"] - se) <= 0.15 * se
 
 
-def test_bootstrap_difference_matches_normal_approximation(units):
-    diff = {r["exp_id"]: r for r in ex.bootstrap_difference(ex.poisson_bootstrap(units, 2000, seed=3)).collect()}
+def test_bootstrap_difference_matches_normal_approximation(spark, sf001, units):
+    diff = {r["exp_id"]: r for r in ex.bootstrap_difference(ex.poisson_bootstrap(units, 2000, seed=3),
+                                                           tables.experiments(spark, sf001)).collect()}
     pdf = units.toPandas()
     for exp_id, r in diff.items():
+        if not r["replicates"]:
+            assert r["mean_diff"] is None and pdf[pdf.exp_id == exp_id].arm.nunique() < 2
+            continue
         parts = []
         for arm in ("control", "treatment"):
             g = pdf[(pdf.exp_id == exp_id) & (pdf.arm == arm)]
@@ -49,7 +54,7 @@ def test_bootstrap_difference_matches_normal_approximation(units):
             se = math.sqrt(((g.likes - ratio * g.views) ** 2).sum()) / g.views.sum()
             parts.append((ratio, se))
         d, se = parts[1][0] - parts[0][0], math.hypot(parts[0][1], parts[1][1])
-        assert abs(r["mean_diff"] - d) <= 3 * se / math.sqrt(r["replicates"]) * 3 + 1e-9
+        assert abs(r["mean_diff"] - d) <= 3 * se / math.sqrt(r["replicates"]) + 1e-9
         assert abs(r["lo"] - (d - 1.96 * se)) <= 0.15 * (3.92 * se)
         assert abs(r["hi"] - (d + 1.96 * se)) <= 0.15 * (3.92 * se)
         assert abs(r["share_positive"] - 0.5 * math.erfc(-d / se / math.sqrt(2))) <= 0.05
@@ -84,7 +89,9 @@ def test_aa_resample_matches_brute_force(spark, units):
 def test_false_positive_rate_bins(spark):
     p = spark.createDataFrame([(1, float(v)) for v in [0.01, 0.04, 0.05, 0.2, 0.99, 1.0]] + [(1, None)],
                               "exp_id int, p_value double")
-    r = ex.false_positive_rate(p).first()
+    experiments = spark.createDataFrame([(1, "aa"), (2, "aa"), (3, "ab")], "exp_id int, kind string")
+    r, planned = ex.false_positive_rate(p, experiments).orderBy("exp_id").collect()
+    assert (planned["exp_id"], planned["replicates"], planned["fpr"], sum(planned["p_bins"])) == (2, 0, None, 0)
     assert r["replicates"] == 7 and r["fpr"] == pytest.approx(3 / 7)
     assert r["p_bins"] == [3, 0, 1, 0, 0, 0, 0, 0, 0, 2]
 
@@ -94,3 +101,30 @@ def test_dense_index_is_dense(spark):
     idx = ex.dense_index(df, ("k",), "user_id", blocks=8)
     per = idx.groupBy("k").agg(F.min("idx"), F.max("idx"), F.count("*"), F.count_distinct("idx")).collect()
     assert all(r[1] == 0 and r[2] == r[3] - 1 and r[3] == r[4] for r in per)
+
+
+def test_bootstrap_distribution_holds_every_replicate(units):
+    boot = ex.poisson_bootstrap(units, 100, seed=4).cache()
+    rows = ex.bootstrap_distribution(boot, bins=5).collect()
+    values = {(r["exp_id"], r["arm"]): r["n"] for r in boot.groupBy("exp_id", "arm").agg(F.count("ctr").alias("n")).collect()}
+    for (exp_id, arm), n in values.items():
+        own = sorted((r["bin"], r["replicates"], r["bin_lo"]) for r in rows if (r["exp_id"], r["series"]) == (exp_id, arm))
+        assert [b for b, _, _ in own] == [0, 1, 2, 3, 4] and sum(c for _, c, _ in own) == n
+    edges = {(r["exp_id"], r["bin"], r["bin_lo"]) for r in rows if r["series"] != "difference"}
+    assert len(edges) == 5 * len({e for e, _ in values})
+
+
+def test_report_repeats_the_single_tests(spark, sf001, units):
+    feed, catalogue = tables.feed(spark, sf001), tables.experiments(spark, sf001)
+    found = {(r["exp_id"], r["method"]): (r["effect"], r["statistic"], r["p_value"])
+             for r in ab_test_report(feed, catalogue, replicates=50, seed=1).collect()}
+    ab = catalogue.where("kind = 'ab'")
+    assert len(found) == 7 * ab.count()
+    single = {"t_ctr": (ex.welch_ttest_ctr, "t", "p_value"), "t_smoothed_ctr": (ex.smoothed_ctr_ttest, "t", "p_value"),
+              "t_linearized": (ex.linearized_ttest, "t", "p_value"), "bucket_t": (ex.bucket_ctr_tests, "t", "t_p_value"),
+              "bucket_mann_whitney": (ex.bucket_ctr_tests, "u", "mw_p_value")}
+    for method, (test, statistic, p) in single.items():
+        for r in test(units, ab).collect():
+            got = found[r["exp_id"], method]
+            assert got == (None, None, None) or got == pytest.approx((r["effect"], r[statistic], r[p]), rel=1e-6)
+            assert (got[1] is None) == (r[statistic] is None)

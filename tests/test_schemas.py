@@ -5,6 +5,14 @@ import pytest
 from feedlens.plans import queries
 
 OUTPUT = {
+    "experiment_value_distributions": (
+        "exp_id int, metric string, exp_group int, bin int, bin_lo double, bin_hi double, users bigint"),
+    "bootstrap_ctr_distribution": (
+        "exp_id int, series string, bin int, bin_lo double, bin_hi double, replicates bigint"),
+    "report_chart_series": "chart int, metric string, position int, day date, value double",
+    "weekly_audience_flow": (
+        "week date, source string, active bigint, new_users bigint, retained bigint, returned bigint, "
+        "lost bigint"),
     "daily_alert_counts": "day date, metric string, judged bigint, alerts bigint",
     "user_daily_feed": (
         "event_date date, user_id bigint, gender int, os string, age int, likes bigint, "
