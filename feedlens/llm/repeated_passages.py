@@ -84,9 +84,13 @@ def chunks(text: bytes, size: int) -> Iterator[tuple[int, int, int, np.ndarray]]
 
 
 def anchors(ranks: Ranks, text: bytes, size: int) -> Iterator[np.ndarray]:
-    """Rows: inner rank, outer rank, first and last start of the passages of each anchor."""
+    """Rows: inner rank, outer rank, first and last start of the passages of each anchor.
+
+    An anchor whose passages lie in several slices has one row, or it would count as its own repeat.
+    """
     half = size // 2
     width = size - half + 1
+    held, held_at = None, -1
     for first, last, begin, data in chunks(text, size):
         ranks.load(data)
         at = np.arange(first - begin, last - begin + width)
@@ -100,8 +104,16 @@ def anchors(ranks: Ranks, text: bytes, size: int) -> Iterator[np.ndarray]:
         anchor = chosen[starts]
         left, right = np.maximum(anchor - width + 1, 0), np.minimum(anchor + size, len(data))
         shape = ((anchor - left) * size * 2 + right - anchor).astype(np.uint64) * np.uint64(MIX)
-        yield np.stack([ranks.of(anchor, anchor + half), ranks.of(left, right) ^ shape,
-                        (starts + first).astype(np.uint64), (ends + first).astype(np.uint64)])
+        rows = np.stack([ranks.of(anchor, anchor + half), ranks.of(left, right) ^ shape,
+                         (starts + first).astype(np.uint64), (ends + first).astype(np.uint64)])
+        if held_at == anchor[0] + begin:
+            rows[2, 0] = held[2, 0]
+        elif held is not None:
+            yield held
+        yield rows[:, :-1]
+        held, held_at = rows[:, -1:], anchor[-1] + begin
+    if held is not None:
+        yield held
 
 
 def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

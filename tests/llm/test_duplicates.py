@@ -41,7 +41,9 @@ def test_groups_equal_brute_force(spark, texts, monkeypatch, crowded):
     assert [(rows[i].fingerprint, rows[i].component_id) for i in range(len(texts))] == list(zip(prints, group))
 
 
-def test_passages_equal_brute_force(spark, texts):
+@pytest.mark.parametrize("chunk", [repeated_passages.CHUNK, 1000, 70])
+def test_passages_equal_brute_force(spark, texts, monkeypatch, chunk):
+    monkeypatch.setattr(repeated_passages, "CHUNK", chunk)
     size, bodies = 400, [(t or "").encode() for t in texts]
     seen = Counter(b[i:i + size] for b in bodies for i in range(len(b) - size + 1))
     cut = repeated_passages.without_repeats(table(spark, texts), size)
@@ -56,6 +58,12 @@ def test_passages_equal_brute_force(spark, texts):
         assert tuple(rows[i])[1:] == (len(body), gone.sum(), spans, hashlib.sha256(left).hexdigest())
 
 
+def test_long_unique_text_stays_whole(spark):
+    text = random.Random(7).randbytes(150_000).hex()
+    row = repeated_passages.without_repeats(table(spark, [text])).first()
+    assert (row.n_bytes, row.n_removed, bytes(row.kept)) == (len(text), 0, text.encode())
+
+
 def test_deduplicated_keeps_rows_and_columns(spark, texts):
     docs = table(spark, texts)
     out = repeated_passages.deduplicated(docs)
