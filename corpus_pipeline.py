@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.llm import packing, quality_rules, repeated_passages, simhash, source_mixing
-from feedlens.llm.common import read, without_ids
+from feedlens.llm.common import read
 from feedlens.llm.queries import tokenizer_ranks
 from feedlens.session import checkpoint_root
 
@@ -23,8 +23,7 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, shingle_words=4, max_bits=4)
-    return without_ids(docs, groups.where("doc_id <> component_id"))
+    return simhash.distinct_documents(docs, shingle_words=4, max_bits=4)
 
 
 def repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

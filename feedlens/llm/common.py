@@ -34,10 +34,21 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
-def without_ids(df: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Rows of ``df`` whose ``key`` is not in ``ids``; all columns stay, and so do rows without a key."""
-    gone = materialize(ids.select(key).where(F.col(key).isNotNull()).distinct())
-    return df.join(broadcast_if_small(gone), key, "left_anti").select(*[F.col(f"`{c}`") for c in df.columns])
+def with_row_key(df: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Add ``_row``, which tells rows apart even if ``key`` is null or repeated; only equal rows share it.
+
+    It is made from the row's content, so it is the same whenever ``df`` is read, and sorts like ``key``, nulls last.
+    """
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    # The hash skips nulls, so it is also told where they are.
+    content = F.xxhash64(*columns, *[c.isNull() for c in columns])
+    return df.withColumn("_row", F.struct(F.col(key).isNull().alias("none"), F.col(key).alias("key"), content.alias("content")))
+
+
+def without_rows(keyed: DataFrame, rows: DataFrame) -> DataFrame:
+    """Rows of ``keyed``, a table from ``with_row_key``, whose ``_row`` is not in ``rows``."""
+    gone = materialize(rows.select("_row").distinct())
+    return keyed.join(broadcast_if_small(gone), "_row", "left_anti").select(*[F.col(f"`{c}`") for c in keyed.columns])
 
 
 def dense_index(df: DataFrame, key: str, order: Column, name: str, blocks: int = 512) -> DataFrame:

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.common import broadcast_if_small, without_ids
+from feedlens.llm.common import broadcast_if_small, with_row_key, without_rows
 from feedlens.session import materialize
 
 SYMBOLS = "[#*$%&|<>]+"
@@ -107,5 +107,5 @@ def judge(docs: DataFrame, key: str = "doc_id", host: str = "source", text: str
 
 def passing(docs: DataFrame, **rules) -> DataFrame:
     """``docs`` without the rejected documents; all columns stay."""
-    key = rules.get("key", "doc_id")
-    return without_ids(docs, judge(docs, **rules).where("NOT kept"), key)
+    keyed = with_row_key(docs, rules.pop("key", "doc_id"))
+    return without_rows(keyed, judge(keyed, key="_row", **rules).where("NOT kept")).drop("_row")

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from feedlens.llm.common import connected_components, slices
+from feedlens.llm.common import broadcast_if_small, connected_components, slices, with_row_key, without_rows
 from feedlens.session import materialize
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -129,3 +129,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
     roots = placed.groupBy("_root").agg(F.min("_first").alias("component_id"))
     named = placed.join(roots, "_root").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select(key, "fingerprint", "component_id")
+
+
+def distinct_documents(docs: DataFrame, key: str = "doc_id", **settings) -> DataFrame:
+    """``docs`` with one row of every group of near-duplicates, that of the smallest key; all columns stay.
+
+    Rows without a key come last. Of equal rows one stays.
+    """
+    keyed = with_row_key(docs, key)
+    groups = materialize(near_duplicates(keyed, key="_row", **settings).select("_row", (F.col("_row") == F.col("component_id")).alias("_first")))
+    first = without_rows(keyed, groups.where("NOT _first"))
+    copied = materialize(groups.where("_first").groupBy("_row").count().where("count > 1").select("_row"))
+    if copied.limit(1).count():
+        copies = first.join(broadcast_if_small(copied), "_row", "left_semi").select(*first.columns)
+        first = without_rows(first, copied).union(copies.dropDuplicates(["_row"]))
+    return first.drop("_row")

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.common import broadcast_if_small, without_ids
+from feedlens.llm.common import broadcast_if_small, with_row_key, without_rows
 from feedlens.session import materialize
 
 # Words that tell a topic. The first topic with a word in the text counts, and "general" if none has.
@@ -82,15 +82,16 @@ def scale_for(cells: DataFrame, words: float) -> float:
 
 
 def mix(docs: DataFrame, keep: float = 0.7, flatten: float = 0.5, seed: int = 1, key: str = "doc_id",
-        text: str = "text", source: str = "source", lang: str = "lang") -> DataFrame:
+        text: str = "text", source: str = "source", lang: str = "lang", draw: str | None = None) -> DataFrame:
     """Every document with its cell, ``probability`` and whether it is ``selected``.
 
     About ``keep`` of all words are selected, spread so that sources, languages and topics get
-    near their targets. A cell with too few words for its target is kept whole.
+    near their targets. A cell with too few words for its target is kept whole. Documents are drawn
+    by a hash of their text and of ``draw``, which is ``key`` if not given.
     """
     none = F.lit("(none)")
     words = F.size(F.array_remove(F.split(text, r"\s+"), "")).cast("long")
-    chance = F.pmod(F.xxhash64(F.col(key), F.col(text), F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
+    chance = F.pmod(F.xxhash64(F.col(draw or key), F.col(text), F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
     rows = materialize(docs.select(
         F.col(key).alias("_key"), F.coalesce(F.col(source).cast("string"), none).alias("_source"),
         F.coalesce(F.col(lang).cast("string"), none).alias("_lang"),
@@ -113,5 +114,6 @@ def mix(docs: DataFrame, keep: float = 0.7, flatten: float = 0.5, seed: int = 1,
 
 def mixed(docs: DataFrame, **settings) -> DataFrame:
     """The selected documents; all columns stay."""
-    key = settings.get("key", "doc_id")
-    return without_ids(docs, mix(docs, **settings).where("NOT selected"), key)
+    key = settings.pop("key", "doc_id")
+    keyed = with_row_key(docs, key)
+    return without_rows(keyed, mix(keyed, key="_row", draw=key, **settings).where("NOT selected")).drop("_row")
