@@ -16,7 +16,9 @@ packed one by one; rows without a key are packed too; an empty table gives no se
 from __future__ import annotations
 
 import base64
+import json
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,7 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+from tokenizers import Tokenizer
 
 from feedlens.llm.common import dense_index, slices
 from feedlens.session import materialize
@@ -34,11 +37,26 @@ CLASSES = 128
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def load_encoding(ranks_file: str) -> tiktoken.Encoding:
-    """The byte-level tokenizer of a rank file: one base64 token and its id per line."""
-    with open(ranks_file, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+class Encoder:
+    """The byte-level tokenizer of a rank file: one base64 token and its id per line.
+
+    The file of the same name that ends in ``.json`` defines the same tokenizer for the ``tokenizers``
+    library, and names its special tokens. That library is slower, and encodes what the splitting of
+    words cannot take here: runs of about a million blanks.
+    """
+
+    def __init__(self, ranks_file: str) -> None:
+        with open(ranks_file, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.definition = Path(ranks_file).with_suffix(".json").read_text("utf-8")
+        special = {token["content"]: token["id"] for token in json.loads(self.definition)["added_tokens"]}
+        self.fast = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(Tokenizer.from_str(self.definition).encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 def tokenized_pieces(docs: DataFrame, ranks_file: str, capacity: int = 2048, end_token: int = 1,
@@ -48,13 +66,13 @@ def tokenized_pieces(docs: DataFrame, ranks_file: str, capacity: int = 2048, end
     ``ids`` holds the piece's tokens as unsigned 32-bit little-endian numbers. ``end_token`` closes
     each document and counts as one of its tokens. The tokenizer is read here and sent to the tasks.
     """
-    encoding = load_encoding(ranks_file)
+    encoder = Encoder(ranks_file)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             rows, owner = [], []
             for i, body in enumerate(batch.column(1)):
-                ids = np.append(encoding.encode_to_numpy(body.as_py() or "", disallowed_special=()), end_token).astype("<u4")
+                ids = np.append(encoder.encode(body.as_py() or ""), end_token).astype("<u4")
                 for start in range(0, len(ids), capacity):
                     piece = ids[start:start + capacity]
                     rows.append((start, len(piece), len(ids), piece.tobytes()))

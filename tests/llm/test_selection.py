@@ -59,7 +59,6 @@ def test_mixture_moves_shares_towards_targets(spark):
 def test_packing_is_an_exact_round_trip(docs):
     out = packing.packed_documents(docs, f"{FOLDER}/byte_bpe_50k.tiktoken", capacity=256).toPandas()
     model = tokenizers.Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json")
-    model.encode_special_tokens = True
     for doc, pieces in out.sort_values("start").groupby("doc_id"):
         ids = np.frombuffer(b"".join(pieces.ids), "<u4").tolist()
         assert ids == model.encode((TEXTS * 8)[doc] or "", add_special_tokens=False).ids + [1]
@@ -68,6 +67,14 @@ def test_packing_is_an_exact_round_trip(docs):
     assert out.doc_id.nunique() == len(TEXTS) * 8
 
 
+@pytest.mark.skipif(not FOLDER, reason="TOKENIZER_DIR names no tokenizers")
+@pytest.mark.parametrize("text", ["a  <|endoftext|>\n b<|endoftext|><|endoftext|>", "a" + " " * 1_200_000 + "b", "\n" * 1_200_000])
+def test_special_tokens_and_long_blank_runs(text):
+    model = tokenizers.Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json")
+    ids = packing.Encoder(f"{FOLDER}/byte_bpe_50k.tiktoken").encode(text)
+    assert ids.tolist() == model.encode(text, add_special_tokens=False).ids
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert quality_rules.judge(none).count() == sharding.shard(none).count() == source_mixing.mix(none).count() == 0
