@@ -47,6 +47,17 @@ def test_shards_are_even_and_keep_equal_texts(docs):
     assert all(sorted(g) == list(range(len(g))) for _, g in rows.groupby("shard").slot)
 
 
+@pytest.mark.parametrize("groups, split, most", [
+    ([2] * 200, 0, 1), ([2] * 140 + [1] * 120, 0, 1), ([130] + [2] * 100 + [1] * 70, 1, 3), ([3] * 20 + [2] * 100 + [1] * 140, 0, 1)])
+def test_groups_that_fit_are_not_split(spark, groups, split, most):
+    texts = [f"text {g}" for g, n in enumerate(groups) for _ in range(n)]
+    order = np.random.default_rng(3).permutation(len(texts))
+    rows = sharding.shard(spark.createDataFrame([(int(i), t) for i, t in zip(order, texts)], "doc_id bigint, text string"), shards=8).toPandas()
+    assert sorted(rows.doc_id) == list(range(400)) and set(rows.groupby("shard").size()) == {50}
+    spread = rows.groupby("text_crc32").shard.nunique()
+    assert (spread > 1).sum() == split and spread.max() == most
+
+
 def test_mixture_moves_shares_towards_targets(spark):
     rows = [(i, "word " * 20, "big" if i % 10 else "small", "en") for i in range(2000)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, lang string")
