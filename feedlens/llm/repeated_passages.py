@@ -1,10 +1,8 @@
-"""Removing passages that occur more than once, by prefix doubling over text positions.
+"""Removing passages that occur more than once, by hashes of text positions.
 
 A passage of ``min_bytes`` bytes that starts at two places is repeated; every byte it
-covers is removed at all its places. As in the construction of a suffix array,
-positions are ranked by the bytes that follow them, ranks are sorted by Spark, and
-the length that a rank stands for grows until a position is unique or has passed the
-threshold. A rank here is a hash that names the bytes, so equal bytes have equal ranks
+covers is removed at all its places. Positions are ranked by the bytes that follow
+them, and Spark sorts the ranks. A rank here is a hash that names the bytes, so equal bytes have equal ranks
 in any task, and no global numbering is needed.
 
 * First only *anchors* are ranked, by ``min_bytes / 2`` bytes. The anchor of a passage is
@@ -13,8 +11,8 @@ in any task, and no global numbering is needed.
   one anchor for about every 100 bytes. Most anchors are unique and end here.
 * The second rank of an anchor covers every passage that it stands for. If that is
   found twice, all these passages are repeated.
-* The passages of the other anchors are ranked one by one at ``min_bytes`` bytes, as the
-  pair of ranks of their two halves. This finds the exact ends of repeated stretches.
+* The passages of the other anchors are ranked one by one at ``min_bytes`` bytes.
+  This finds the exact ends of repeated stretches.
 
 A frequent passage would bring all its positions to one task. Each task therefore first
 compares the positions of its own batch, and sends one witness of each rank to the sort.
