@@ -27,8 +27,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove passages of 400 bytes or more that occur elsewhere; every document stays."""
-    return repeated_passages.deduplicated(docs, min_bytes=400)
+    """Remove passages of 250 bytes or more, about 45 words, that occur elsewhere; every document stays."""
+    return repeated_passages.deduplicated(docs, min_bytes=250)
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
