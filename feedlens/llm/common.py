@@ -26,6 +26,19 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.Re
             yield batch.slice(at, rows)
 
 
+def text_groups(batch: pa.RecordBatch, column: int, max_bytes: int = 1 << 21) -> Iterator[tuple[int, int]]:
+    """Bounds of stretches of rows with at most about ``max_bytes`` of text in ``column``; a longer text is alone."""
+    begin = held = 0
+    for i, text in enumerate(batch.column(column)):
+        size = len(text.as_buffer()) if text.is_valid else 0
+        if held and held + size > max_bytes:
+            yield begin, i
+            begin, held = i, 0
+        held += size
+    if batch.num_rows:
+        yield begin, batch.num_rows
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows, else leave the join to the planner.
 

@@ -27,12 +27,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedlens.llm.common import text_groups
 from feedlens.llm.repeated_passages import window_minimum
 
 # Periods below this are compared directly; scales start here.
 SMALL = 8
-# Texts are handled together until they have this many bytes.
-GROUP_BYTES = 1 << 21
 NO_HASH = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -124,18 +123,6 @@ def distinct(found: np.ndarray, repeats: int) -> np.ndarray:
     return found[:, first]
 
 
-def groups_of(batch: pa.RecordBatch) -> Iterator[tuple[int, int]]:
-    """Bounds of stretches of rows with about ``GROUP_BYTES`` of text; a longer text is alone."""
-    begin = held = 0
-    for i, text in enumerate(batch.column(1)):
-        size = len(text.as_buffer()) if text.is_valid else 0
-        if held and held + size > GROUP_BYTES:
-            yield begin, i
-            begin, held = i, 0
-        held += size
-    yield begin, batch.num_rows
-
-
 def find_runs(docs: DataFrame, min_words: int = 6, min_repeats: int = 4, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(key, runs, collapsed)``: all runs of every text, and its words without the repeats, joined by one blank.
 
@@ -147,7 +134,7 @@ def find_runs(docs: DataFrame, min_words: int = 6, min_repeats: int = 4, key: st
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin, end in groups_of(batch) if batch.num_rows else ():
+            for begin, end in text_groups(batch, 1):
                 part = batch.slice(begin, end - begin)
                 words = [t.as_py().split() if t.is_valid else [] for t in part.column(1)]
                 lengths = np.array([len(w) for w in words])

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import (language_id, packing, quality_rules, repeated_passages, sharding, simhash, source_mixing,
+from feedlens.llm import (hidden_markov, language_id, packing, quality_rules, repeated_passages, sharding, simhash, source_mixing,
                           toxicity, vector_search)
 from feedlens.llm.common import read
 from feedlens.session import materialize
@@ -71,3 +71,11 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     dealt = sharding.shard(read(spark, folder, "documents"), shards=40)
     return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under a model of the others; a fifth of them, chosen by id, is never learned from."""
+    docs = read(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    found = hidden_markov.score(docs, hidden_markov.fit(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
