@@ -27,6 +27,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,15 +35,17 @@ from pyspark.sql.types import StructType
 from feedlens.llm.common import text_groups
 from feedlens.session import materialize
 
-SYMBOLS = 1 << 16
+SYMBOLS = (1 << 16) - 2
 # Symbols of unseen words, and of the room behind the end of a text.
 UNSEEN, NOTHING = SYMBOLS, SYMBOLS + 1
 WINDOW = 64
 SAMPLE = 10_000
-FREQUENT = 200_000
+FREQUENT = 1_000_000
 # Distinct words that a task counts before it passes them on; windows handled at once.
 COUNTED = 500_000
 TOGETHER = 4096
+# Words that a task takes in one pass of training; each task sends a row for every symbol it has used.
+PASSED = 4_000_000
 
 
 class States(NamedTuple):
@@ -56,7 +59,7 @@ class Model(NamedTuple):
     """States, word counts as a table, counts of frequent words, sums by symbol and the size of the corpus."""
     states: States
     rare: DataFrame
-    frequent: dict[bytes, int]
+    frequent: Broadcast[dict[bytes, int]]
     symbol_size: np.ndarray
     tokens: int
     words: int
@@ -68,12 +71,12 @@ def tokens_of(text: bytes | None) -> list[bytes]:
 
 
 def symbols_of(words: list[bytes]) -> np.ndarray:
-    return (np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % SYMBOLS).astype(np.int32)
+    return (np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % SYMBOLS).astype(np.uint16)
 
 
 def in_windows(symbols: np.ndarray) -> np.ndarray:
     """Rows of ``WINDOW`` symbols; the last one is filled up."""
-    return np.append(symbols, np.full(-len(symbols) % WINDOW, NOTHING, np.int32)).reshape(-1, WINDOW)
+    return np.append(symbols, np.full(-len(symbols) % WINDOW, NOTHING, np.uint16)).reshape(-1, WINDOW)
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -91,7 +94,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 
 def encoded(texts: DataFrame) -> DataFrame:
-    """The windows of all texts as 32-bit symbols, many windows to a row."""
+    """The windows of all texts as 16-bit symbols, many windows to a row."""
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin, end in text_groups(batch, 0):
@@ -104,11 +107,11 @@ def sampled(windows: DataFrame, share: float) -> np.ndarray:
     """Different windows, chosen by a hash of their symbols."""
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [w for row in batch.column(0) for w in np.frombuffer(row.as_py(), np.int32).reshape(-1, WINDOW)]
+            rows = [w for row in batch.column(0) for w in np.frombuffer(row.as_py(), np.uint16).reshape(-1, WINDOW)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([b for b in map(np.ndarray.tobytes, rows) if zlib.crc32(b) < share * 2 ** 32], pa.binary())], ["window"])
     found = windows.mapInArrow(chosen, "window binary").distinct().orderBy("window").collect()
-    return np.array([np.frombuffer(r["window"], np.int32) for r in found], np.int32).reshape(-1, WINDOW)
+    return np.array([np.frombuffer(r["window"], np.uint16) for r in found], np.uint16).reshape(-1, WINDOW)
 
 
 def expected(windows: np.ndarray, states: States) -> np.ndarray:
@@ -154,13 +157,13 @@ def pass_over(windows: DataFrame, states: States) -> np.ndarray:
         total = np.zeros((SYMBOLS + 2 + k + 1, k))
         for batch in batches:
             for row in batch.column(0):
-                total += expected(np.frombuffer(row.as_py(), np.int32).reshape(-1, WINDOW), states)
+                total += expected(np.frombuffer(row.as_py(), np.uint16).reshape(-1, WINDOW), states)
         used = np.flatnonzero(total.any(1))
-        yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, total[used].T)], ["row", *names])
+        yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, total[used].T.astype(np.float32))], ["row", *names])
 
     total = np.zeros((SYMBOLS + 2 + k + 1, k))
     # One row for each symbol, whatever the size of the corpus.
-    for row in windows.mapInArrow(summed, ", ".join(["row bigint", *[f"{n} double" for n in names]])).groupBy("row").agg(
+    for row in windows.mapInArrow(summed, ", ".join(["row bigint", *[f"{n} float" for n in names]])).groupBy("row").agg(
             *[F.sum(n).alias(n) for n in names]).collect():
         total[row["row"]] = row[1:]
     return total
@@ -178,7 +181,8 @@ def fit(docs: DataFrame, states: int = 8, passes: int = 3, first_passes: int = 1
     tokens, words = map(int, sizes.sum(1))
     size = sizes[0] + 0.5 * sizes[1]
     unseen = 0.5 / (tokens + 0.5 * (words + 1))
-    frequent = {bytes(r["word"]): r["n"] for r in counts.where(F.col("n") * FREQUENT > tokens).select("word", "n").collect()}
+    frequent = counts.where(F.col("n") * FREQUENT > tokens).select("word", "n").toArrow()
+    frequent = docs.sparkSession.sparkContext.broadcast(dict(zip(*(c.to_pylist() for c in frequent.columns))))
     rare = counts.where(F.col("n") * FREQUENT <= tokens).select("word", F.col("n").alias("seen"))
     shares = size / max(size.sum(), 1)
     # Made-up counts around the corpus average, so that states differ from the start.
@@ -189,11 +193,12 @@ def fit(docs: DataFrame, states: int = 8, passes: int = 3, first_passes: int = 1
     found = updated(total, shares, unseen, smoothing)
     if tokens and states > 1:
         windows = materialize(encoded(texts))
+        few = windows.coalesce(-(-tokens // PASSED))
         sample = sampled(windows, min(1.0, SAMPLE * WINDOW / tokens))
         for _ in range(first_passes if len(sample) else 0):
             found = updated(expected(sample, found), shares, unseen, smoothing)
         for _ in range(passes):
-            found = updated(pass_over(windows, found), shares, unseen, smoothing)
+            found = updated(pass_over(few, found), shares, unseen, smoothing)
     return Model(found, rare, frequent, size, tokens, words)
 
 
@@ -235,32 +240,39 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
     row_id = [F.xxhash64(key).alias("_a"), F.xxhash64("_text").alias("_b")]
     texts = docs.select(F.col(key), F.col(text).cast("binary").alias("_text")).select("*", *row_id)
 
+    def unusual(text: bytes | None) -> list[bytes]:
+        """Different words of a text that are not frequent."""
+        common = frequent.value
+        return list(dict.fromkeys(w for w in tokens_of(text) if w not in common))
+
     def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin, end in text_groups(batch, 0):
                 part = batch.slice(begin, end - begin)
-                found = [Counter(w for w in tokens_of(t.as_py()) if w not in frequent) for t in part.column(0)]
+                found = [unusual(t.as_py()) for t in part.column(0)]
                 row = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(1).take(row), part.column(2).take(row), pa.array([w for f in found for w in f], pa.binary()),
-                     pa.array([n for f in found for n in f.values()], pa.int64())], ["_a", "_b", "word", "n"])
+                    [part.column(1).take(row), part.column(2).take(row), pa.array([i for f in found for i in range(len(f))], pa.int32()),
+                     pa.array([w for f in found for w in f], pa.binary())], ["_a", "_b", "place", "word"])
 
     # A word outside the frequent ones makes up at most 1 / FREQUENT of the corpus, so no word has a large part of these rows.
-    asked = texts.select("_text", "_a", "_b").mapInArrow(looked_up, "_a bigint, _b bigint, word binary, n bigint")
-    known = asked.join(rare, "word", "left").groupBy("_a", "_b", "word").agg(F.first("n").alias("n"), F.first("seen").alias("seen"))
-    found = known.groupBy("_a", "_b").agg(F.collect_list(F.struct("word", F.coalesce("seen", F.lit(0)).alias("seen"))).alias("_seen"))
+    asked = texts.select("_text", "_a", "_b").mapInArrow(looked_up, "_a bigint, _b bigint, place int, word binary")
+    # One number for each known word of a text: its count, then its place among the unusual words.
+    found = asked.join(rare, "word").groupBy("_a", "_b").agg(
+        F.collect_list(F.shiftleft("seen", 32).bitwiseOR(F.col("place").cast("long"))).alias("_seen"))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin, end in text_groups(batch, 1):
                 part, coded, sums = batch.slice(begin, end - begin), [], []
+                common = frequent.value
                 for body, seen in zip(part.column(1), part.column(2)):
-                    own = {r["word"]: r["seen"] for r in seen.as_py() or ()}
-                    said = tokens_of(body.as_py())
-                    n = np.array([frequent.get(w) or own.get(w, 0) for w in said])
+                    said, others = tokens_of(body.as_py()), unusual(body.as_py())
+                    own = {others[x & 0xFFFFFFFF]: x >> 32 for x in seen.as_py() or ()}
+                    n = np.array([common.get(w) or own.get(w, 0) for w in said])
                     symbol = symbols_of(said)
                     inside = np.where(n > 0, np.log10((n + 0.5) / np.maximum(symbol_size[symbol], 0.5)), 0)
-                    coded.append(np.where(n > 0, symbol, np.int32(UNSEEN)))
+                    coded.append(np.where(n > 0, symbol, np.uint16(UNSEEN)))
                     sums.append((len(said), np.count_nonzero(n), np.log10((n + 0.5) / whole).sum(), inside.sum()))
                 size, seen, base, inside = np.array(sums).T
                 yield pa.RecordBatch.from_arrays(

@@ -17,7 +17,7 @@ def test_forward_equals_all_paths(monkeypatch):
     rng = np.random.default_rng(1)
     states = hmm.States(*(x / x.sum(-1, keepdims=True) for x in (rng.random(2), rng.random((2, 2)))), rng.random((hmm.SYMBOLS + 2, 2)))
     states.emit[hmm.NOTHING] = 1
-    texts = [rng.integers(0, hmm.SYMBOLS + 1, n).astype(np.int32) for n in (1, 3, 4, 9, 8)]
+    texts = [rng.integers(0, hmm.SYMBOLS + 1, n).astype(np.uint16) for n in (1, 3, 4, 9, 8)]
     for text, got in zip(texts, hmm.forward(texts, states)):
         want = 0
         for path in itertools.product(range(2), repeat=len(text)):
@@ -33,7 +33,7 @@ def test_expected_counts_equal_all_paths(monkeypatch):
     rng = np.random.default_rng(2)
     states = hmm.States(*(x / x.sum(-1, keepdims=True) for x in (rng.random(2), rng.random((2, 2)))), rng.random((hmm.SYMBOLS + 2, 2)))
     states.emit[hmm.NOTHING] = 1
-    text = np.array([5, 9, 5], np.int32)
+    text = np.array([5, 9, 5], np.uint16)
     want, whole = np.zeros((hmm.SYMBOLS + 5, 2)), 0
     for path in itertools.product(range(2), repeat=3):
         p = states.start[path[0]] * np.prod([states.emit[s, k] for s, k in zip(text, path)]) * states.move[path[0], path[1]] * states.move[path[1], path[2]]
