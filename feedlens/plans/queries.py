@@ -382,6 +382,13 @@ def stream_intraday_alerts(spark: SparkSession, base: str) -> DataFrame:
                                        checkpoint_path(spark, base, "stream_intraday_alerts"))
 
 
+def stream_intraday_metrics_lateness(spark: SparkSession, base: str) -> DataFrame:
+    """The six quarter-hour metrics of a recorded queue; rows up to two hours late still count."""
+    return jobs.stream_deliveries(spark, tables.deliveries(spark, base), output_path(spark, base, "deliveries"),
+                                  output_path(spark, base, "delivery_buckets"),
+                                  checkpoint_path(spark, base, "stream_intraday_metrics_lateness"))
+
+
 def stream_daily_kpis(spark: SparkSession, base: str) -> DataFrame:
     return jobs.stream_daily_kpis(spark, jobs.feed_stream(spark, base),
                                   output_path(spark, base, "stream_kpi_partials"),

@@ -43,6 +43,14 @@ POSTS_SCHEMA = T.StructType([
     T.StructField("text", T.StringType()),
 ])
 
+DELIVERY_SCHEMA = T.StructType([
+    T.StructField("user_id", T.LongType()),
+    T.StructField("service", T.StringType()),
+    T.StructField("action", T.StringType()),
+    T.StructField("time", T.TimestampType()),
+    T.StructField("batch", T.IntegerType()),
+])
+
 EXPERIMENTS_SCHEMA = T.StructType([
     T.StructField("exp_id", T.IntegerType()),
     T.StructField("exp_name", T.StringType()),
@@ -66,6 +74,7 @@ SCHEMAS = {
     "feed_actions": FEED_SCHEMA,
     "message_actions": MESSAGE_SCHEMA,
     "posts": POSTS_SCHEMA,
+    "event_deliveries": DELIVERY_SCHEMA,
     "experiments": EXPERIMENTS_SCHEMA,
     "campaigns": CAMPAIGNS_SCHEMA,
 }
@@ -119,6 +128,10 @@ def posts(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "posts")
 
 
+def deliveries(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "event_deliveries")
+
+
 def experiments(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "experiments")
 

@@ -4,23 +4,26 @@ Each job reads the logs with ``readStream``, keeps its progress in a
 checkpoint folder, and writes through ``foreachBatch`` with idempotent table
 writes, so a micro-batch replayed after a failure or a restart leaves the
 stored result unchanged.
+
+Quarter-hour jobs keep counts per user in Spark's state store. A watermark moves with
+the largest event time; buckets behind it are passed on once and leave the store, so
+it holds the buckets of the last hours however long a job runs.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlens.functions.columns import (
-    bucket_start, is_like, is_view, safe_ratio, utc_date, utc_minute, valid_rows, with_day,
-)
+from feedlens.functions.columns import is_like, is_view, safe_ratio, utc_minute, valid_rows, with_day
 from feedlens.functions.frames import scalar
 from feedlens.operators.anomaly import alert_text, iqr_bands, relative_change, to_long, verdict
 from feedlens.sources import sinks
-from feedlens.sources.tables import FEED_SCHEMA, MESSAGE_SCHEMA
+from feedlens.sources.tables import DELIVERY_SCHEMA, FEED_SCHEMA, MESSAGE_SCHEMA
 
 BUCKET_SCHEMA = T.StructType([
     T.StructField("ts", T.TimestampType()),
@@ -38,17 +41,11 @@ VERDICT_SCHEMA = T.StructType([
 BATCH_ID = T.StructField("batch_id", T.LongType())
 STORED_BUCKET_SCHEMA = T.StructType([*BUCKET_SCHEMA.fields, BATCH_ID])
 STORED_VERDICT_SCHEMA = T.StructType([*VERDICT_SCHEMA.fields, T.StructField("deviation", T.DoubleType()), BATCH_ID])
-HORIZON_SCHEMA = T.StructType([T.StructField("last_time", T.TimestampType()), BATCH_ID])
 
-COUNT_SCHEMA = T.StructType([
-    T.StructField("ts", T.TimestampType()), T.StructField("is_feed", T.BooleanType()),
-    *[T.StructField(c, T.LongType()) for c in ("user_id", "n", "likes", "views")],
-    T.StructField("last_time", T.TimestampType()), BATCH_ID, T.StructField("day", T.DateType()),
-])
+OPEN_SCHEMA = "window struct<start: timestamp, end: timestamp>, is_feed boolean, user_id bigint, action string, n bigint, last_time timestamp"
 
 # How far behind the largest event time a row may be and still be counted.
 LATENESS = dt.timedelta(hours=2)
-UNIX_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 KPI_SCHEMA = T.StructType([
     T.StructField("day", T.DateType()), T.StructField("dau", T.LongType()),
@@ -80,67 +77,48 @@ def tagged_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
     return f.unionByName(m)
 
 
-def bucket_metrics(partials: DataFrame) -> DataFrame:
-    """The six metrics per bucket from per-user counts; buckets that miss either log are left out."""
-    users = partials.groupBy("ts", "is_feed", "user_id").agg(
-        *[F.sum(c).alias(c) for c in ("n", "likes", "views")])
+def user_counts(events: DataFrame, minutes: int, lateness: dt.timedelta) -> DataFrame:
+    """Events per bucket, log, user and action, passed on when no later row can count.
+
+    A row is too late if the largest time of all earlier micro-batches, over both logs, lies
+    ``lateness`` or more past the end of its bucket.
+    """
+    action = F.when(is_like(), "like").when(is_view(), "view")
+    return (events.withColumn("action", action).withWatermark("time", f"{int(lateness.total_seconds())} seconds")
+            .groupBy(F.window("time", f"{int(minutes)} minutes"), "is_feed", "user_id", "action")
+            .agg(F.count(F.lit(1)).alias("n"), F.max("time").alias("last_time")))
+
+
+def open_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The counts that a stopped job still holds, read from its state store."""
+    try:
+        state = spark.read.format("statestore").load(checkpoint)
+    except PySparkException as error:
+        # A job that has found no file yet has no state.
+        if not (error.getCondition() or "").startswith("STDS_"):
+            raise
+        return spark.createDataFrame([], OPEN_SCHEMA)
+    return state.select("key.window", "key.is_feed", "key.user_id", "key.action", F.col("value.count").alias("n"), F.col("value.max").alias("last_time"))
+
+
+def bucket_metrics(counts: DataFrame) -> DataFrame:
+    """The six metrics per bucket from ``user_counts``; buckets that miss either log are left out."""
+    def total(which: Column) -> Column:
+        return F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0))
+    users = counts.groupBy(F.col("window.start").alias("ts"), "is_feed", "user_id").agg(
+        F.sum("n").alias("n"), total(is_like()).alias("likes"), total(is_view()).alias("views"))
     named = F.col("user_id").isNotNull()
     buckets = users.groupBy("ts").agg(
         F.count_if(F.col("is_feed") & named).alias("feed_users"),
-        F.sum("likes").alias("likes"), F.sum("views").alias("views"),
-        F.coalesce(F.sum(F.when(~F.col("is_feed"), F.col("n"))), F.lit(0)).alias("messages"),
-        F.count_if(~F.col("is_feed") & named).alias("messenger_users"),
-        F.count_if("is_feed").alias("_feed"))
-    return (buckets.where((F.col("_feed") > 0) & (F.col("messages") > 0))
+        F.sum(F.when(F.col("is_feed"), F.col("likes"))).alias("likes"), F.sum(F.when(F.col("is_feed"), F.col("views"))).alias("views"),
+        total(~F.col("is_feed")).alias("messages"), F.count_if(~F.col("is_feed") & named).alias("messenger_users"))
+    return (buckets.where(F.col("likes").isNotNull() & (F.col("messages") > 0))
             .withColumn("ctr", safe_ratio("likes", "views", 3)).select(*BUCKET_SCHEMA.fieldNames()))
 
 
-def _horizon(spark: SparkSession, path: str, batches: Column | None = None) -> dt.datetime | None:
-    """The largest event time of the micro-batches, as a UTC instant."""
-    seen = sinks.read_stored(spark, path, HORIZON_SCHEMA)
-    micros = scalar(seen if batches is None else seen.where(batches), F.max(F.unix_micros("last_time")))
-    return None if micros is None else UNIX_EPOCH + dt.timedelta(microseconds=micros)
-
-
-def _ending(partials: DataFrame, after: dt.datetime | None, until: dt.datetime, minutes: int) -> DataFrame:
-    """Partial counts of the buckets that end after ``after`` and by ``until``, from those days only."""
-    width = dt.timedelta(minutes=minutes)
-    found = partials.where((F.col("ts") <= F.lit(until - width)) & (F.col("day") <= F.lit((until - width).date())))
-    if after is not None:
-        found = found.where((F.col("ts") > F.lit(after - width)) & (F.col("day") >= F.lit((after - width).date())))
-    return found
-
-
-def store_closed_buckets(batch: DataFrame, batch_id: int, sink_path: str, minutes: int = 15,
-                         lateness: dt.timedelta = LATENESS) -> DataFrame:
-    """Store the buckets that became final with this micro-batch; return them.
-
-    The batch is first reduced to counts per (bucket, log, user). A bucket is
-    final once the largest event time seen lies ``lateness`` past its end, so
-    each bucket belongs to exactly one batch. Everything is written under the
-    batch id: a batch replayed after a failure at any point replaces what it had
-    written and leaves other batches alone.
-    """
-    spark = batch.sparkSession
-    partial_path, horizon_path = f"{sink_path}_partials", f"{sink_path}_horizon"
-    counts = (batch.groupBy(bucket_start("time", minutes).alias("ts"), "is_feed", "user_id")
-              .agg(F.count(F.lit(1)).alias("n"), F.count_if(is_like()).alias("likes"),
-                   F.count_if(is_view()).alias("views"), F.max("time").alias("last_time"))
-              .withColumn("day", utc_date("ts")).withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-    sinks.overwrite_partitions(counts.select(*COUNT_SCHEMA.fieldNames()), partial_path, ("batch_id", "day"))
-    partials = sinks.read_stored(spark, partial_path, COUNT_SCHEMA)
-    latest = (partials.where(F.col("batch_id") == batch_id).groupBy("batch_id")
-              .agg(F.max("last_time").alias("last_time")))
-    sinks.overwrite_partitions(latest.select(*HORIZON_SCHEMA.fieldNames()), horizon_path, ("batch_id",))
-    now = _horizon(spark, horizon_path, F.col("batch_id") <= batch_id)
-    if now is None:
-        return spark.createDataFrame([], BUCKET_SCHEMA)
-    before = _horizon(spark, horizon_path, F.col("batch_id") < batch_id)
-    final = _ending(partials.where(F.col("batch_id") <= batch_id), before and before - lateness, now - lateness, minutes)
-    sinks.overwrite_partitions(bucket_metrics(final).withColumn("batch_id", F.lit(batch_id).cast("bigint")),
-                               sink_path, ("batch_id",))
-    return (sinks.read_stored(spark, sink_path, STORED_BUCKET_SCHEMA).where(F.col("batch_id") == batch_id)
-            .select(*BUCKET_SCHEMA.fieldNames()))
+def store_buckets(closed: DataFrame, batch_id: int, sink_path: str) -> None:
+    """Store the buckets that a micro-batch has closed under its id; a replayed batch replaces what it had written."""
+    sinks.overwrite_partitions(bucket_metrics(closed).withColumn("batch_id", F.lit(batch_id).cast("bigint")), sink_path, ("batch_id",))
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -149,24 +127,59 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     q.awaitTermination()
 
 
+def append_closed_buckets(spark: SparkSession, events: DataFrame, sink_path: str, checkpoint: str, minutes: int = 15,
+                          lateness: dt.timedelta = LATENESS) -> None:
+    """Take the new events of a stream and append each bucket to ``sink_path`` once, when no later row can count."""
+    sinks.ensure_table(spark, sink_path, STORED_BUCKET_SCHEMA, ("batch_id",))
+    _run(user_counts(events, minutes, lateness), lambda closed, batch_id: store_buckets(closed, batch_id, sink_path), checkpoint)
+
+
+def current_buckets(spark: SparkSession, sink_path: str, checkpoint: str) -> DataFrame:
+    """All stored buckets, and those that have ended but still take late rows."""
+    stored = sinks.read_stored(spark, sink_path, STORED_BUCKET_SCHEMA).select(*BUCKET_SCHEMA.fieldNames())
+    held = open_counts(spark, checkpoint)
+    # The bucket of the largest event time has not ended, so it is always held.
+    latest = held.agg(F.max("last_time").alias("now"))
+    ended = held.join(F.broadcast(latest), F.col("window.end") <= F.col("now"))
+    return stored.unionByName(bucket_metrics(ended))
+
+
 def stream_intraday_metrics(spark: SparkSession, feed: DataFrame, messages: DataFrame, sink_path: str,
                             checkpoint: str, minutes: int = 15, lateness: dt.timedelta = LATENESS) -> DataFrame:
-    """Append each bucket once to ``sink_path``, when rows up to ``lateness`` late have been counted.
+    """The six metrics of every bucket that has ended, from streams of both logs."""
+    append_closed_buckets(spark, tagged_events(feed, messages), sink_path, checkpoint, minutes, lateness)
+    return current_buckets(spark, sink_path, checkpoint)
+
+
+def delivered_events(deliveries: DataFrame) -> DataFrame:
+    """Valid rows of a queue that carries both services."""
+    known = valid_rows(deliveries).where(F.col("service").isin("feed", "message"))
+    return known.select("time", (F.col("service") == "feed").alias("is_feed"), "user_id", "action")
 
-    Returns the stored buckets and those that have closed but still take late rows.
+
+def stream_deliveries(spark: SparkSession, deliveries: DataFrame, landing_path: str, sink_path: str, checkpoint: str,
+                      minutes: int = 15, lateness: dt.timedelta = LATENESS) -> DataFrame:
+    """The six metrics from a recorded queue, one micro-batch for each delivery in order of its number ``batch``.
+
+    A delivery is stored whole in its own folder under ``landing_path`` before the stream sees it, so its
+    rows are judged by earlier deliveries alone. A restart first finishes the delivery it finds there, then
+    goes on with the next number.
     """
-    sinks.ensure_table(spark, sink_path, STORED_BUCKET_SCHEMA, ("batch_id",))
+    schema = T.StructType([f for f in DELIVERY_SCHEMA.fields if f.name != "batch"] + [DELIVERY_SCHEMA["batch"]])
+    sinks.ensure_table(spark, landing_path, schema, ("batch",))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        store_closed_buckets(batch, batch_id, sink_path, minutes, lateness)
+    def take() -> None:
+        events = delivered_events(spark.readStream.schema(schema).parquet(landing_path))
+        append_closed_buckets(spark, events, sink_path, checkpoint, minutes, lateness)
 
-    _run(tagged_events(feed, messages), handle, checkpoint)
-    stored = sinks.read_stored(spark, sink_path, STORED_BUCKET_SCHEMA).select(*BUCKET_SCHEMA.fieldNames())
-    now = _horizon(spark, f"{sink_path}_horizon")
-    if now is None:
-        return stored
-    partials = sinks.read_stored(spark, f"{sink_path}_partials", COUNT_SCHEMA)
-    return stored.unionByName(bucket_metrics(_ending(partials, now - lateness, now, minutes)))
+    take()
+    landed = scalar(sinks.read_stored(spark, landing_path, schema), F.max("batch"))
+    waiting = deliveries if landed is None else deliveries.where(F.col("batch") > landed)
+    # One number for each delivery, some tens a day.
+    for number in sorted(r["batch"] for r in waiting.select("batch").distinct().collect()):
+        sinks.overwrite_partitions(deliveries.where(F.col("batch") == number), landing_path, ("batch",))
+        take()
+    return current_buckets(spark, sink_path, checkpoint)
 
 
 def judge_buckets(spark: SparkSession, batch_id: int, bucket_path: str, verdict_path: str,
@@ -203,11 +216,11 @@ def stream_intraday_alerts(spark: SparkSession, feed: DataFrame, messages: DataF
     sinks.ensure_table(spark, bucket_path, STORED_BUCKET_SCHEMA, ("batch_id",))
     sinks.ensure_table(spark, verdict_path, STORED_VERDICT_SCHEMA, ("batch_id",))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        store_closed_buckets(batch, batch_id, bucket_path, minutes, dt.timedelta(0))
-        judge_buckets(batch.sparkSession, batch_id, bucket_path, verdict_path, outbox_path, a, n)
+    def handle(closed: DataFrame, batch_id: int) -> None:
+        store_buckets(closed, batch_id, bucket_path)
+        judge_buckets(closed.sparkSession, batch_id, bucket_path, verdict_path, outbox_path, a, n)
 
-    _run(tagged_events(feed, messages), handle, checkpoint)
+    _run(user_counts(tagged_events(feed, messages), minutes, dt.timedelta(0)), handle, checkpoint)
     return sinks.read_stored(spark, verdict_path, STORED_VERDICT_SCHEMA).select(*VERDICT_SCHEMA.fieldNames())
 
 

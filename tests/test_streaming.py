@@ -103,16 +103,73 @@ def test_tables_stored_as_folders_are_streamed(spark, tiny, scratch_dir):
     assert_same_rows(rows_of_spark(got), rows_of_spark(daily_kpis(tables.feed(spark, tiny))), "folder")
 
 
-def test_rows_within_the_lateness_are_counted(spark, scratch_dir):
-    feed = [_log(spark, rows, tables.FEED_SCHEMA) for rows in
-            ([(1, "view", 1), (1, "view", 100)], [(2, "view", 2), (3, "like", 200)], [(4, "view", 3)])]
-    messages = _log(spark, [(9, None, 4)], tables.MESSAGE_SCHEMA)
-    sink = f"{scratch_dir}/sink"
-    stored = []
-    for number, part in enumerate(feed):
-        batch = jobs.tagged_events(part, messages if number == 0 else messages.limit(0))
-        stored.append([(r["feed_users"], r["views"]) for r in jobs.store_closed_buckets(batch, number, sink).collect()])
-    assert stored == [[], [(2, 2)], []]
+def _queue(spark, rows):
+    """Made-up deliveries: (delivery, service, user, action, minutes after midnight of 1 March)."""
+    return spark.createDataFrame([(*r[:4], float(r[4])) for r in rows], "batch int, service string, user_id long, action string, minute double").withColumn(
+        "time", F.timestamp_micros((F.lit(1740787200 * 10**6) + F.col("minute") * 60 * 10**6).cast("long"))).select(*tables.DELIVERY_SCHEMA.fieldNames())
+
+
+def test_late_rows_are_judged_by_earlier_deliveries(spark, scratch_dir):
+    rows = [(1, "message", 9, None, 4), (1, "feed", 1, "view", 1), (1, "feed", 1, "view", 100),
+            # 134.9 minutes is less than two hours past the end of the first bucket, so delivery 3 still counts there.
+            (2, "feed", 2, "view", 2), (2, "feed", 3, "like", 134.9), (3, "feed", 4, "view", 3), (3, "message", 4, None, 135),
+            (4, "feed", 5, "view", 3), (4, "message", 5, None, 101), (4, "Feed", 5, "view", 3000), (4, "feed", 5, "view", -29013120 + 3)]
+    got = jobs.stream_deliveries(spark, _queue(spark, rows), *_paths(scratch_dir, "in", "out", "cp"))
+    assert sorted((r["ts"].hour * 60 + r["ts"].minute, r["feed_users"], r["views"], r["messages"]) for r in got.collect()) == [(0, 3, 3, 1), (90, 1, 1, 1)]
+
+
+def by_definition(rows, lateness=7200, width=900):
+    """The metrics of recorded deliveries in plain Python, from sorted (batch, service, user, action, seconds)."""
+    latest, kept = None, {}
+    for number in sorted({r[0] for r in rows}):
+        delivery = [r for r in rows if r[0] == number]
+        for _, service, user, action, at in delivery:
+            start = at // width * width
+            if latest is None or latest < start + width + lateness:
+                kept.setdefault(start, []).append((service, user, action))
+        latest = max([r[4] for r in delivery] + ([] if latest is None else [latest]))
+    out = []
+    for start, events in kept.items():
+        feed, sent = ([e for e in events if e[0] == s] for s in ("feed", "message"))
+        if feed and sent and start + width <= latest:
+            likes, views = (sum(e[2] == a for e in feed) for a in ("like", "view"))
+            out.append((start, len({e[1] for e in feed}), likes, views, round(likes / views, 3) if views else None,
+                        len(sent), len({e[1] for e in sent})))
+    return sorted(out)
+
+
+def test_deliveries_equal_the_definition_after_restarts(spark, tiny, scratch_dir, monkeypatch):
+    queue = tables.deliveries(spark, tiny)
+    valid = jobs.valid_rows(queue).where("service IN ('feed', 'message')")
+    want = by_definition([tuple(r) for r in valid.select("batch", "service", "user_id", "action", F.unix_micros("time") / 10**6).collect()])
+    paths = _paths(scratch_dir, "in", "out", "cp")
+    # Stop after some deliveries, then fail between landing one and reading it, then fail while writing buckets.
+    jobs.stream_deliveries(spark, queue.where("batch <= 5"), *paths)
+    for name, target in (("append_closed_buckets", jobs), ("overwrite_partitions", jobs.sinks)):
+        real, calls = getattr(target, name), []
+
+        def fails(*args):
+            calls.append(1)
+            if len(calls) == 4:
+                raise OSError("made-up failure")
+            return real(*args)
+        with monkeypatch.context() as patch:
+            patch.setattr(target, name, fails)
+            with pytest.raises(Exception, match="made-up failure"):
+                jobs.stream_deliveries(spark, queue, *paths)
+    for _ in range(2):
+        got = jobs.stream_deliveries(spark, queue, *paths).withColumn("ts", F.unix_seconds("ts"))
+        assert_same_rows(rows_of_spark(got), [tuple(float(x) if i == 4 and x is not None else x for i, x in enumerate(r)) for r in want], "deliveries")
+
+
+def test_state_holds_only_open_buckets(spark, scratch_dir):
+    landing, sink, cp = _paths(scratch_dir, "in", "out", "cp")
+    held = []
+    for first in range(1, 10, 4):
+        rows = [(n, s, u, "view", 60 * n + m) for n in range(first, first + 4) for s in ("feed", "message") for u in range(5) for m in (0, 20, 40)]
+        jobs.stream_deliveries(spark, _queue(spark, rows), landing, sink, cp)
+        held.append(jobs.open_counts(spark, cp).count())
+    assert held[0] == held[1] == held[2] < 150
 
 
 def test_failed_batches_are_repeated_without_gaps(spark, tiny, scratch_dir, monkeypatch):
