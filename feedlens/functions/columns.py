@@ -148,6 +148,20 @@ def hash_bucket(col: Column | str, buckets: int = 50) -> Column:
     return F.pmod(F.xxhash64(c), F.lit(int(buckets))).cast("int")
 
 
+# The number whose XXH64 hash with Spark's fixed seed, 42, is 0. Spark seeds the hash of a column with that of the one before it.
+_RESETS_SEED = -365884300664092260
+
+
+def portable_bucket(col: Column | str, buckets: int = 50) -> Column:
+    """Bucket 0..buckets-1 of a whole number that other systems can reproduce.
+
+    It is the XXH64 hash with seed 0 of the number's 8 bytes, little-endian, taken as unsigned, modulo ``buckets``.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    signed = F.xxhash64(F.lit(_RESETS_SEED), c.cast("bigint"))
+    return F.pmod(F.pmod(signed, F.lit(buckets)) + F.when(signed < 0, (1 << 64) % buckets).otherwise(0), F.lit(buckets)).cast("int")
+
+
 _MANTISSA = (1 << 53) - 1
 
 

@@ -9,11 +9,13 @@ hashes of (seed, replicate, ids), so results do not depend on partitioning.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import (
-    hash_bucket, hash_uniform, is_like, is_view, poisson_weight, safe_ratio, valid_rows, with_day, within_days,
+    hash_bucket, hash_uniform, is_like, is_view, poisson_weight, portable_bucket, safe_ratio, valid_rows, with_day, within_days,
 )
 from feedlens.functions.frames import broadcast_small
 from feedlens.functions.stats import normal_two_sided_p, welch
@@ -222,14 +224,15 @@ def linearized_ttest(units: DataFrame, experiments: DataFrame) -> DataFrame:
 
 # --- hash buckets --------------------------------------------------------
 
-def experiment_buckets(units: DataFrame, buckets: int = 50, q: float = 0.9) -> DataFrame:
+def experiment_buckets(units: DataFrame, buckets: int = 50, q: float = 0.9,
+                       bucket_of: Callable[[str, int], Column] = hash_bucket) -> DataFrame:
     """Per experiment, group and non-empty user hash bucket: totals, bucket CTR and an exact quantile.
 
     ``ctr_p90`` is the element at 0-based position ``floor(q*n)`` of the bucket's
     sorted non-null user CTRs. It is found from counts per distinct CTR value,
     so the window runs over distinct values, not users.
     """
-    b = units.withColumn("bucket", hash_bucket("user_id", buckets))
+    b = units.withColumn("bucket", bucket_of("user_id", buckets))
     keys = ("exp_id", "exp_group", "arm", "bucket")
     totals = b.groupBy(*keys).agg(F.count(F.lit(1)).alias("users"), F.sum("likes").cast("bigint").alias("likes"),
                                   F.sum("views").cast("bigint").alias("views"),
@@ -256,6 +259,47 @@ def bucket_ctr_tests(units: DataFrame, experiments: DataFrame, buckets: int = 50
                       F.col("p_value").alias("t_p_value"), "u", "mw_p_value")
 
 
+def tested_buckets(units: DataFrame, buckets: int = 50) -> DataFrame:
+    """Buckets by a hash that other systems share, each with its experiment's Welch and Mann-Whitney tests on bucket CTR."""
+    b = materialize(experiment_buckets(units, buckets, bucket_of=portable_bucket))
+    t = welch_by(b, "bucket_ctr").select("exp_id", "t", F.col("p_value").alias("t_p_value"))
+    u = mann_whitney_by(b, "bucket_ctr").select("exp_id", "u", F.col("p_value").alias("mw_p_value"))
+    # One row for each experiment.
+    tests = broadcast_small(t.join(u, "exp_id", "left"))
+    return b.drop("arm").join(tests, "exp_id", "left")
+
+
+# --- paired comparison ---------------------------------------------------
+
+def experiment_shift(feed: DataFrame, experiments: DataFrame) -> DataFrame:
+    """How many users' CTR rose or fell against their own time before the experiment, per group.
+
+    The earlier period has as many days as the experiment and ends the day before it. Users without a view in
+    either period are not compared; a group without compared users has a row of zeros. An average
+    can hide that an experiment helped some users and harmed others; these counts show it.
+    """
+    arms = materialize(experiment_arms(experiments).drop("arm").distinct())
+    days = F.datediff("end_date", "start_date") + 1
+    periods = arms.where("start_date <= end_date").select(
+        "exp_id", "exp_group", "start_date", F.explode(F.sequence(F.date_sub("start_date", days), "end_date")).alias("day"))
+    span = periods.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
+    rows = valid_rows(feed) if span["lo"] is None else within_days(valid_rows(feed), span["lo"], span["hi"])
+    daily = with_day(rows).groupBy("day", "exp_group", "user_id").agg(
+        F.count_if(is_like()).alias("likes"), F.count_if(is_view()).alias("views"))
+
+    def ctr(during: Column) -> Column:
+        return safe_ratio(F.sum(F.when(during, F.col("likes"))), F.sum(F.when(during, F.col("views"))))
+
+    inside = F.col("day") >= F.col("start_date")
+    users = (daily.join(broadcast_small(periods), ["exp_group", "day"]).groupBy("exp_id", "exp_group", "user_id")
+             .agg((ctr(inside) - ctr(~inside)).alias("delta")).where("delta IS NOT NULL"))
+    found = users.groupBy("exp_id", "exp_group").agg(
+        F.count(F.lit(1)).alias("users"), F.count_if(F.col("delta") > 0).alias("rose"), F.count_if(F.col("delta") < 0).alias("fell"),
+        F.count_if(F.col("delta") == 0).alias("same"), F.avg("delta").alias("mean_delta"),
+        F.stddev_samp("delta").alias("sd_delta"))
+    return _for_all(arms.select("exp_id", "exp_group"), found, ("exp_id", "exp_group"), ("users", "rose", "fell", "same"))
+
+
 # --- distributions -------------------------------------------------------
 
 def experiment_histogram(units: DataFrame, bins: int = 20) -> DataFrame:

@@ -130,12 +130,12 @@ CAND_FIELDS = [T.StructField("cand_id", T.IntegerType()), T.StructField("season"
                T.StructField("phi", T.DoubleType()), T.StructField("gamma", T.DoubleType())]
 
 
-def complete_days(series: DataFrame, keys: tuple[str, ...], fill: float = 0.0) -> DataFrame:
-    """Every date from each series' first day to the last day of all series, missing values filled.
+def complete_days(series: DataFrame, keys: tuple[str, ...], fill: float = 0.0, last=None) -> DataFrame:
+    """Every date from each series' first day to ``last``, by default the last day of all series, missing values filled.
 
     A series that fell silent thus goes on with ``fill`` and ends with the others.
     """
-    last = scalar(series, F.max("day"))
+    last = last or scalar(series, F.max("day"))
     span = series.groupBy(*keys).agg(F.min("day").alias("_lo"))
     spine = span.select(*keys, F.explode(F.sequence("_lo", F.lit(last).cast("date"))).alias("day"))
     out = join_null_safe(spine, series.select(*keys, "day", "value"), [*keys, "day"], "left")
@@ -187,6 +187,44 @@ def score_candidates(series: DataFrame, keys: tuple[str, ...], cutoff, candidate
     return spread(pairs, *keys, "_at").mapInPandas(score, schema)
 
 
+def backtest(series: DataFrame, keys: tuple[str, ...], last, first_train: int = 30, horizon: int = 7,
+             candidates: list[dict] | None = None) -> DataFrame:
+    """Forecast week after week from the days before it, and score each week.
+
+    The first fold starts ``first_train`` days after a series begins, each further one ``horizon`` days later, as long as
+    it ends by ``last``. A fold chooses its settings on the latest ``horizon`` of its own training days and is then fitted
+    to all of them, so no forecast sees a later day. Each (series, fold) pair is a row of its own, dealt over the tasks.
+    """
+    cands = [_params(c) for c in candidates or candidate_grid(seasons=(7,))]
+    points = F.sort_array(F.collect_list(F.struct("day", "value")))
+    whole = complete_days(series, keys, last=as_date(last)).groupBy(*keys).agg(points.alias("_points"))
+    folds = F.floor((F.size("_points") - first_train) / horizon).cast("int")
+    begin = F.lit(first_train) + (F.col("fold") - 1) * horizon
+    pairs = whole.where(folds > 0).select(*keys, "_points", F.explode(F.sequence(F.lit(1), folds)).alias("fold")).select(
+        *keys, "fold", begin.alias("train_days"), F.slice("_points.value", F.lit(1), begin).alias("_train"),
+        F.slice("_points.day", begin + 1, F.lit(horizon)).alias("_days"), F.slice("_points.value", begin + 1, F.lit(horizon)).alias("_actual"))
+
+    def predicted(train: np.ndarray, steps: int, p: models.Smoothing) -> np.ndarray:
+        return models.damped_forecast(models.fit_damped_seasonal(train, p) or models.recent_mean(train, p), p, steps)[0]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            forecasts, scores = [], []
+            for train, actual in zip(pdf["_train"], pdf["_actual"]):
+                known, recent = train[:-horizon], train[-horizon:]
+                errors = [np.mean((predicted(known, horizon, p) - recent) ** 2) for p in cands]
+                forecasts.append(predicted(train, horizon, cands[int(np.argmin(errors))]))
+                scores.append(models.rmsse(actual, forecasts[-1], train))
+            yield pdf.drop(columns="_train").assign(_forecast=forecasts, rmsse=pd.Series(scores, pdf.index, "float64"))
+
+    schema = T.StructType([f for f in pairs.schema.fields if f.name != "_train"] + [
+        T.StructField("_forecast", T.ArrayType(T.DoubleType())), T.StructField("rmsse", T.DoubleType())])
+    found = spread(pairs, *keys, "fold").mapInPandas(run, schema)
+    rows = F.arrays_zip(F.col("_days").alias("day"), F.col("_actual").alias("actual"), F.col("_forecast").alias("forecast"))
+    return found.select(*keys, "fold", "train_days", "rmsse", F.inline(rows)).select(
+        *keys, "fold", "day", "train_days", F.col("actual").cast("bigint").alias("actual"), "forecast", "rmsse")
+
+
 def select_best(scores: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Mark the lowest-RMSSE candidate of each series (ties: lower candidate id).
 

@@ -434,3 +434,23 @@ def report_chart_series(spark: SparkSession, base: str) -> DataFrame:
 def weekly_audience_flow(spark: SparkSession, base: str) -> DataFrame:
     """New, retained, returned and lost feed users per complete week and acquisition source."""
     return retention.weekly_flow(tables.feed(spark, base), AS_OF)
+
+
+def experiment_buckets_hash(spark: SparkSession, base: str) -> DataFrame:
+    """Experiment groups in 50 buckets by a hash that other systems share, with the tests on bucket CTR."""
+    return experiments.tested_buckets(_units(spark, base))
+
+
+def experiment_shift_report(spark: SparkSession, base: str) -> DataFrame:
+    """How many users' CTR rose or fell in each experiment against their own time before it."""
+    return experiments.experiment_shift(tables.feed(spark, base), tables.experiments(spark, base))
+
+
+def alert_breakdown(spark: SparkSession, base: str) -> DataFrame:
+    """Which OS, countries and cities moved the metric of every past alert."""
+    return alerts.alert_breakdown(tables.feed(spark, base), tables.messages(spark, base))
+
+
+def forecast_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """Forecasts of combined daily active users for every past week, each from the days before it, with their errors."""
+    return timeseries.backtest(_dau(spark, base), ("series",), AS_OF - dt.timedelta(days=1)).drop("series")

@@ -139,9 +139,8 @@ def current_buckets(spark: SparkSession, sink_path: str, checkpoint: str) -> Dat
     stored = sinks.read_stored(spark, sink_path, STORED_BUCKET_SCHEMA).select(*BUCKET_SCHEMA.fieldNames())
     held = open_counts(spark, checkpoint)
     # The bucket of the largest event time has not ended, so it is always held.
-    latest = held.agg(F.max("last_time").alias("now"))
-    ended = held.join(F.broadcast(latest), F.col("window.end") <= F.col("now"))
-    return stored.unionByName(bucket_metrics(ended))
+    now = scalar(held, F.max(F.unix_micros("last_time")))
+    return stored if now is None else stored.unionByName(bucket_metrics(held.where(F.unix_micros("window.end") <= now)))
 
 
 def stream_intraday_metrics(spark: SparkSession, feed: DataFrame, messages: DataFrame, sink_path: str,

@@ -118,3 +118,30 @@ def test_silent_segments_count_as_zero(spark):
                                  "campaign_id int, start_date date, end_date date")
     series = forecasting.segment_metric_series(log, plan, ("os",)).where("segment_value = 'Android' AND metric = 'views'")
     assert [r.value for r in series.orderBy("day").collect()] == [1.0] * 10 + [0.0] * 10
+
+
+def test_backtest_folds_see_only_earlier_days(spark):
+    first = dt.date(2025, 1, 1)
+    values = {n: float(50 + n + 10 * (n % 7 == 3)) for n in range(60) if n != 40}  # day 40 is silent
+
+    def run(series, last=59):
+        df = spark.createDataFrame([("a", first + dt.timedelta(days=n), v) for n, v in series.items()], "series string, day date, value double")
+        return {(r.fold, (r.day - first).days): r for r in ts.backtest(df, ("series",), first + dt.timedelta(days=last)).collect()}
+
+    whole = run(values)
+    # Folds start on days 30, 37, 44 and 51; one from day 58 on would not end in time.
+    assert sorted(whole) == [(k + 1, 30 + 7 * k + i) for k in range(4) for i in range(7)]
+    for (fold, day), row in whole.items():
+        assert row.train_days == 23 + 7 * fold and row.actual == values.get(day, 0) and math.isfinite(row.forecast)
+    changed = run({n: v if n < 44 else 999.0 for n, v in values.items()})
+    assert all(changed[k].forecast == row.forecast for k, row in whole.items() if k[0] <= 3)
+    assert changed[4, 51].forecast != whole[4, 51].forecast
+    week = [whole[1, day] for day in range(30, 37)]
+    known = [values[n] for n in range(30)]
+    scale = sum((b - a) ** 2 for a, b in zip(known, known[1:])) / 29
+    assert abs(week[0].rmsse - math.sqrt(sum((r.actual - r.forecast) ** 2 for r in week) / 7 / scale)) < 1e-9
+    # The series follows a trend and a season, so forecasts beat repeating the day before.
+    assert week[0].rmsse < 1
+    # Silent days up to the last one count; a series that is too short has no fold; one that never changes has no score.
+    assert run({0: 5.0}, 36)[1, 36].actual == 0 and run(values, 35) == {}
+    assert run(dict.fromkeys(range(40), 5.0), 39)[1, 30].rmsse is None
