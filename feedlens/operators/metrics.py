@@ -164,8 +164,13 @@ def service_overlap(feed: DataFrame, messages: DataFrame) -> DataFrame:
     return out.withColumn("total", F.col("feed_only") + F.col("messenger_only") + F.col("both"))
 
 
-def chart_series(kpis: DataFrame) -> DataFrame:
-    """Daily KPIs as four charts (DAU, likes, views, CTR) of numbered points, sorted for plotting."""
+def chart_series(kpis: DataFrame, latest: int | None = None) -> DataFrame:
+    """Daily KPIs as four charts (DAU, likes, views, CTR) of numbered points, sorted for plotting.
+
+    With ``latest``, only that many days are drawn, up to the last one.
+    """
+    if latest is not None:
+        kpis = kpis.orderBy(F.col("day").desc()).limit(latest)
     points = F.array(*[F.struct(F.lit(i).alias("chart"), F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
                        for i, m in enumerate(("dau", "likes", "views", "ctr"), 1)])
     place = F.row_number().over(Window.partitionBy("chart").orderBy("day"))

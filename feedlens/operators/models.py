@@ -18,6 +18,9 @@ from pyspark import cloudpickle
 # Grid of level-noise to observation-noise ratios searched by likelihood.
 LEVEL_RATIOS = tuple(float(x) for x in np.logspace(-4, 1, 26))
 
+# Series of fewer days need two whole seasons for a fit.
+SHORTEST = 25
+
 
 @dataclass
 class LocalLevel:
@@ -100,15 +103,17 @@ class SmoothingState:
 def fit_damped_seasonal(y: np.ndarray, p: Smoothing) -> SmoothingState | None:
     """Additive damped-trend exponential smoothing with additive seasonality.
 
-    Needs two full seasons to initialise: level and trend from the first two
-    season means, seasonal terms from the first season's deviations.
+    Level and seasonal terms start from the first season, the trend from the change between the
+    means of the first two. They overlap in a series of less than two seasons, which
+    needs ``SHORTEST`` days and more than one season.
     """
     y = np.asarray(y, dtype=float)
     m = p.season
-    if len(y) < 2 * m or np.isnan(y).any():
+    second = min(m, len(y) - m)
+    if second < 1 or len(y) < min(2 * m, SHORTEST) or np.isnan(y).any():
         return None
     level = y[:m].mean()
-    trend = (y[m:2 * m].mean() - y[:m].mean()) / m
+    trend = (y[second:second + m].mean() - level) / second
     seasonal = (y[:m] - level).copy()
     errors = np.empty(len(y))
     for t in range(len(y)):

@@ -83,6 +83,15 @@ def write_outbox(spark: SparkSession, texts: DataFrame, path: str) -> None:
                ["kind", "key", "metric"], OUTBOX_SCHEMA)
 
 
+def read_outbox(spark: SparkSession, path: str) -> DataFrame:
+    """The texts to send, one for each (kind, key, metric).
+
+    Two runs at the same moment can both find a key missing and store its text twice; a sender that reads the
+    outbox here still sends one.
+    """
+    return read_stored(spark, path, OUTBOX_SCHEMA).groupBy("kind", "key", "metric").agg(F.min("text").alias("text"))
+
+
 def write_daily_slices(df: DataFrame, path: str, day: dt.date) -> None:
     """Replace the partition of ``day`` with the slices in ``df``, also when there are none."""
     overwrite_table(df.where(F.col("event_date") == F.lit(day)).drop("event_date"), f"{path}/event_date={day}")

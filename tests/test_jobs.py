@@ -128,3 +128,24 @@ def test_reruns_follow_a_corrected_source(spark, scratch_dir):
         assert loaded.count() == len(rows)
         slices = etl.daily_slices_etl(spark, log, messages, "2025-03-05", f"{scratch_dir}/slices")
         assert slices.count() == (3 if number == 0 else 0)
+
+
+def test_parallel_runs_send_one_text(spark, scratch_dir):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from feedlens.sources import sinks
+    path = f"{scratch_dir}/outbox"
+    texts = spark.createDataFrame([("alert", "2025-04-28T13:15", "views", "a"), ("report", "2025-04-27", None, "b")], sinks.OUTBOX_SCHEMA)
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda _: sinks.write_outbox(spark, texts, path), range(4)))
+    assert sorted(r["text"] for r in sinks.read_outbox(spark, path).collect()) == ["a", "b"]
+    assert sinks.read_outbox(spark, f"{scratch_dir}/none").count() == 0
+
+
+def test_charts_of_the_latest_days(spark):
+    import datetime as dt
+
+    from feedlens.operators import metrics
+    kpis = spark.createDataFrame([(dt.date(2025, 4, d), d, 1, 2, 0.5) for d in range(1, 11)], "day date, dau long, likes long, views long, ctr double")
+    rows = metrics.chart_series(kpis, latest=3).where("metric = 'dau'").collect()
+    assert [(r["position"], r["value"]) for r in rows] == [(1, 8.0), (2, 9.0), (3, 10.0)]

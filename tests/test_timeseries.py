@@ -68,7 +68,7 @@ def test_selection_and_forecast_pipeline(spark):
     cutoff = dt.date(2025, 1, 1) + dt.timedelta(days=40)
     scores = ts.select_best(ts.score_candidates(series, ("series",), cutoff), ("series",))
     assert scores.where("selected").count() == 1
-    assert scores.where("season = 24 AND rmsse IS NULL").count() == scores.where("season = 24").count()
+    assert scores.where("season = 24").count() == 81 and scores.where("rmsse IS NULL").count() == 0
     best = scores.where("selected")
     fc = ts.forecast(series, best, ("series",), horizon=7).orderBy("h").collect()
     truth = 1000 + 2 * np.arange(70, 77) + season[np.arange(70, 77) % 7]
@@ -145,3 +145,31 @@ def test_backtest_folds_see_only_earlier_days(spark):
     # Silent days up to the last one count; a series that is too short has no fold; one that never changes has no score.
     assert run({0: 5.0}, 36)[1, 36].actual == 0 and run(values, 35) == {}
     assert run(dict.fromkeys(range(40), 5.0), 39)[1, 30].rmsse is None
+
+
+def test_bands_cover_their_level():
+    # Made-up series from the model itself: a level that drifts, a weekly season and noise.
+    rng = np.random.default_rng(3)
+    p = models.Smoothing(7, 0.3, 0.0, 0.9, 0.1)
+    inside = {0.5: [], 0.9: []}
+    for _ in range(300):
+        level, season, y = 100.0, rng.normal(0, 5, 7), []
+        for t in range(127):
+            e = rng.normal(0, 3)
+            y.append(level + season[t % 7] + e)
+            level += p.alpha * e
+            season[t % 7] += p.gamma * e
+        state = models.fit_damped_seasonal(np.array(y[:120]), p)
+        for share, found in inside.items():
+            _, low, high, _, _ = models.damped_forecast(state, p, 7, share)
+            found.extend((low <= y[120:]) & (y[120:] <= high))
+    assert all(abs(np.mean(found) - share) < 0.06 for share, found in inside.items())
+
+
+def test_long_seasons_are_scored_on_a_month_of_days():
+    p = models.Smoothing(24, 0.3, 0.0, 0.9, 0.1)
+    days = np.arange(56.0)
+    y = 100 + 20 * (days % 24 == 3)
+    state = models.fit_damped_seasonal(y[:26], p)
+    assert np.allclose(models.damped_forecast(state, p, 30)[0], y[26:], atol=3)
+    assert models.fit_damped_seasonal(y[:24], p) is None
