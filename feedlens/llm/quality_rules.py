@@ -101,8 +101,8 @@ def judge(docs: DataFrame, key: str = "doc_id", host: str = "source", text: str
     hosts = materialize(host_rates(judged, "_host", "base_failed").select("_host", F.col("shrunk_rate").alias("host_rate")))
     kept = ~F.col("base_failed") & (F.coalesce("host_rate", F.lit(0.0)) <= max_host_rate)
     return (judged.join(broadcast_if_small(hosts), "_host", "left").withColumn("kept", kept)
-            .select(F.col("_key").alias(key), F.col("_host").alias("host"), "n_words", "word_chars", "n_symbols",
-                    "n_dup_lines", "n_repeat_words", "base_failed", "host_rate", "kept"))
+            .select(F.col("_key").alias(key), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                    "base_failed", "kept", F.col("_host").alias("host"), "host_rate"))
 
 
 def passing(docs: DataFrame, **rules) -> DataFrame:

@@ -40,6 +40,17 @@ def test_quality_counts(docs, monkeypatch, few):
         assert r.base_failed == (want[0] < 50 or 2 * want[4] > want[0]) and not (r.kept and r.base_failed)
 
 
+def test_failing_hosts_lose_their_good_documents(spark):
+    # 30 usual hosts, one that mostly fails, and one with 2 of 3 documents failing, too few to tell.
+    good, bad = " ".join(f"word{i}" for i in range(60)), "too short"
+    hosts = {**{f"usual{i}": (19, 1) for i in range(30)}, "failing": (10, 50), "small": (1, 2)}
+    texts = [(host, text) for host, counts in hosts.items() for text, n in zip((good, bad), counts) for _ in range(n)]
+    judged = quality_rules.judge(spark.createDataFrame([(i, *row) for i, row in enumerate(texts)], "doc_id bigint, source string, text string"))
+    assert judged.columns[:8] == ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    kept = Counter(row.host for row in judged.where("kept").collect())
+    assert kept == {host: counts[0] for host, counts in hosts.items() if host != "failing"}
+
+
 def test_shards_are_even_and_keep_equal_texts(docs):
     rows = sharding.shard(docs, shards=8).toPandas()
     sizes = rows.groupby("shard").size()
