@@ -23,7 +23,7 @@ PURE = [
     "flashmob_impact_report", "segment_impact_scan", "future_dates", "forecast_rmsse",
     "forecast_model_selection", "dau_forecast", "forecast_intervals", "forecast_components",
     "dau_forecast_report", "segment_forecasts", "weekly_cohort_retention", "intraday_metrics_with_gaps",
-    "daily_alert_counts",
+    "daily_alert_counts", "experiment_buckets_hash", "experiment_shift_report", "alert_breakdown", "forecast_backtest",
 ]
 
 
