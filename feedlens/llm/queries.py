@@ -43,9 +43,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passage_report(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of every document is left without the passages of 400 bytes that occur elsewhere, and its digest."""
+    """What is left of every document without the passages of 400 bytes that occur elsewhere, and its digest.
+
+    The digest covers the remaining bytes. In ``text``, parts of characters that a cut has split are replaced.
+    """
     cut = repeated_passages.without_repeats(read(spark, folder, "documents"), min_bytes=400)
-    return cut.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return cut.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                      F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
