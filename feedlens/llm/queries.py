@@ -31,7 +31,7 @@ def toxic_severity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with its chance to be sampled for balanced sources, languages and topics, and the draw."""
+    """Every document with its expected and drawn copies in a mixture of balanced sources, languages and topics."""
     return source_mixing.mix(read(spark, folder, "documents"))
 
 

@@ -30,9 +30,11 @@ def test_one_copy_of_every_text_stays_whole(spark, docs):
     assert found == sorted((text(n), i) for n, i in [(1, 1), (2, 2), (3, 2), (4, 0), (5, 0), (6, 3)])
 
 
-def test_mixing_decides_for_every_row(spark):
-    rows = [(None if i % 2 else 7, f"{i} " + "word " * 20, "a", "en") for i in range(1000)]
-    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, lang string")
-    drawn = source_mixing.mix(docs, keep=0.5).where("selected").groupBy("doc_id").count().collect()
-    assert {tuple(r) for r in source_mixing.mixed(docs, keep=0.5).groupBy("doc_id").count().collect()} == {tuple(r) for r in drawn}
-    assert len(drawn) == 2 and all(r["count"] < 400 for r in drawn)
+def test_mixing_draws_every_row_with_all_its_columns(spark):
+    rows = [(None if i % 2 else 7, f"{i} " + "word " * 20, "a", "en", i, None) for i in range(1000)] + [(1, None, None, None, 0, 1), (2, "", "b", "de", 0, 2)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, lang string, copies int, row int")
+    drawn = source_mixing.mix(docs, keep=0.5).groupBy("doc_id").agg({"copies": "sum"}).collect()
+    out = source_mixing.mixed(docs, keep=0.5)
+    assert out.columns == docs.columns and out.where("doc_id < 3").count() == 2
+    assert {tuple(r) for r in out.groupBy("doc_id").count().collect()} == {tuple(r) for r in drawn}
+    assert all(150 < r[1] < 350 for r in drawn if r[0] not in (1, 2))

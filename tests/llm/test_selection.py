@@ -69,12 +69,30 @@ def test_groups_that_fit_are_not_split(spark, groups, split, most):
     assert (spread > 1).sum() == split and spread.max() == most
 
 
-def test_mixture_moves_shares_towards_targets(spark):
-    rows = [(i, "word " * 20, "big" if i % 10 else "small", "en") for i in range(2000)]
+def test_mixture_reaches_its_targets(spark):
+    # Skewed and dependent: one source holds a third, and rare topics and languages crowd in some sources.
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(30_000):
+        source = 0 if rng.random() < 0.33 else int(rng.integers(1, 12))
+        lang = rng.choice(["en", "de", "es"], p=[0.9, 0.06, 0.04] if source < 6 else [0.6, 0.3, 0.1])
+        rows.append((i, "word " * int(rng.integers(5, 30)), f"s{source}", str(lang), str(rng.choice(["a", "b", "c"], p=[0.9, 0.07, 0.03]))))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, lang string, subject string")
+    out = source_mixing.mix(docs, topic="subject").toPandas()
+    total = out.words.sum()
+    assert len(out) == 30_000 and out.copies.max() <= 4 and abs((out.copies * out.words).sum() / total - 0.7) < 0.01
+    for d in ("source", "lang", "topic"):
+        share = (out.groupby(d).words.sum() / total) ** 0.5
+        got = (out.words * out.copies).groupby(out[d]).sum() / (out.words * out.copies).sum()
+        assert (got - share / share.sum()).abs().max() < 0.01
+
+
+def test_values_too_scarce_for_their_target_are_used_up(spark):
+    rows = [(i, "word " * 20, "big" if i % 100 else "small", "en") for i in range(2000)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, lang string")
-    out = source_mixing.mix(docs, keep=0.5).toPandas()
-    assert abs(out.selected.mean() - 0.5) < 0.05
-    assert out[out.source == "small"].selected.all() and out[out.source == "big"].selected.mean() < 0.5
+    out = source_mixing.mix(docs, keep=0.5, flatten=0, most=1).toPandas()
+    assert out[out.source == "small"].copies.eq(1).all() and abs(out.copies.mean() - 0.5) < 0.05
+    assert np.allclose(out[out.source == "big"].expected, (1000 - 20) / 1980)
 
 
 @pytest.mark.skipif(not FOLDER, reason="TOKENIZER_DIR names no tokenizers")
