@@ -32,7 +32,7 @@ def repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample documents so that sources, languages and topics get nearer to equal shares."""
+    """Sample frequent and repeat scarce documents so that sources, languages and topics get nearer to equal shares."""
     return source_mixing.mixed(docs)
 
 
