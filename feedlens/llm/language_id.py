@@ -50,8 +50,8 @@ def trigram_counts(text: bytes, table: np.ndarray) -> np.ndarray:
 def fit(labelled: DataFrame, max_documents: int = 20_000, text: str = "text", lang: str = "lang") -> tuple[list[str], np.ndarray]:
     """Languages and their trigram log-likelihoods, a row per language.
 
-    At most about ``max_documents`` labelled documents are read, chosen by a hash of their text.
-    The driver receives one row of counts per language and task.
+    At most about ``max_documents`` labelled documents are read, chosen by a hash of their text. Every
+    task counts its own, Spark adds the counts up, and the driver receives one row per language.
     """
     usable = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     share = min(1.0, max_documents / max(1, usable.count()))
@@ -62,16 +62,19 @@ def fit(labelled: DataFrame, max_documents: int = 20_000, text: str = "text", la
         for batch in slices(batches):
             for name, body in zip(batch.column(0).to_pylist(), batch.column(1)):
                 sums[name] = sums.get(name, 0) + trigram_counts(body.as_py(), table)
-        yield pa.RecordBatch.from_arrays([pa.array([*sums], pa.string()), pa.array([x.tobytes() for x in sums.values()], pa.binary())],
-                                         ["lang", "counts"])
-
-    found: dict[str, np.ndarray] = {}
-    for row in sample.select(F.col(lang).cast("string"), F.col(text).cast("binary")).coalesce(8).mapInArrow(
-            counted, "lang string, counts binary").toLocalIterator():
-        found[row["lang"]] = found.get(row["lang"], 0) + np.frombuffer(row["counts"], np.int64)
-    names = sorted(found)
-    seen = np.array([found[n] for n in names], float).reshape(len(names), 1 << BITS) + 0.5
-    return names, np.log(seen / seen.sum(1, keepdims=True))
+        for name, counts in sums.items():
+            seen = np.flatnonzero(counts)
+            yield pa.RecordBatch.from_arrays([pa.array([name] * len(seen), pa.string()), pa.array(seen, pa.int32()), pa.array(counts[seen], pa.int64())],
+                                             ["lang", "trigram", "n"])
+
+    found = sample.select(F.col(lang).cast("string"), F.col(text).cast("binary")).mapInArrow(
+        counted, "lang string, trigram int, n bigint").groupBy("lang", "trigram").agg(F.sum("n").alias("n")).groupBy("lang").agg(
+        F.collect_list(F.struct("trigram", "n")).alias("counts"))  # at most 2 ** BITS entries
+    rows = found.orderBy("lang").select("lang", "counts.trigram", "counts.n").collect()
+    seen = np.full((len(rows), 1 << BITS), 0.5)
+    for i, row in enumerate(rows):
+        seen[i, row["trigram"]] += row["n"]
+    return [row["lang"] for row in rows], np.log(seen / seen.sum(1, keepdims=True))
 
 
 def mixture(likelihood: np.ndarray, counts: np.ndarray, steps: int = 15) -> tuple[np.ndarray, float]:

@@ -7,7 +7,9 @@ each pattern of lengths, a knapsack by dynamic programming prices new patterns w
 program's dual values, and the solution is rounded. The pieces of each length class are then
 numbered, and the numbers say which copy of which pattern a piece goes to.
 
-The driver sees only the histogram, which has at most ``CLASSES`` entries for any number of documents.
+Lengths are rounded up to steps, so that the driver sees a histogram of at most ``CLASSES`` entries for any
+number of documents. Rounding would waste much room on short pieces, so these are first packed by
+their exact lengths into bundles, which then count as pieces.
 
 Cases: a null text counts as empty, and an empty text still has its closing token; equal rows are
 packed one by one; rows without a key are packed too; an empty table gives no sequences.
@@ -31,7 +33,7 @@ from tokenizers import Tokenizer
 from feedlens.llm.common import dense_index, slices
 from feedlens.session import materialize
 
-# Lengths are rounded up to this many equal steps of the capacity.
+# Lengths are rounded up to this many equal steps of the capacity; pieces up to this many tokens are bundled first.
 CLASSES = 128
 # How byte-level BPE splits a text into words before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -150,12 +152,8 @@ def choose_patterns(demand: np.ndarray, gap: float = 0.001) -> list[tuple[int, n
     return chosen
 
 
-def pack(pieces: DataFrame, capacity: int = 2048, length: str = "length", order: tuple[str, ...] = ("doc_id", "start")) -> DataFrame:
-    """``pieces`` with ``sequence_id`` and ``offset``: where each piece lies, without gaps from 0.
-
-    ``length`` must be from 1 to ``capacity``; ``order`` names the columns that identify a piece.
-    ``pieces`` is read several times, so pass a materialized table.
-    """
+def place(pieces: DataFrame, capacity: int, length: str, order: tuple[str, ...]) -> DataFrame:
+    """One level of ``pack``: lengths are rounded up to one of ``CLASSES`` steps of the capacity."""
     spark = pieces.sparkSession
     step = -(-capacity // CLASSES)
     size = capacity // step
@@ -185,6 +183,27 @@ def pack(pieces: DataFrame, capacity: int = 2048, length: str = "length", order:
         *[F.col(f"`{c}`") for c in pieces.columns], "sequence_id", "offset")
 
 
+def pack(pieces: DataFrame, capacity: int = 2048, length: str = "length", order: tuple[str, ...] = ("doc_id", "start")) -> DataFrame:
+    """``pieces`` with ``sequence_id`` and ``offset``: where each piece lies, without gaps from 0.
+
+    ``length`` must be from 1 to ``capacity``; ``order`` names the columns that identify a piece.
+    ``pieces`` is read several times, so pass a materialized table.
+    """
+    names, short = [F.col(f"`{c}`") for c in pieces.columns], F.col(length) <= CLASSES
+    if capacity <= CLASSES:
+        return place(pieces, capacity, length, order).select(*names, "sequence_id", "offset")
+    bundled = materialize(place(pieces.where(short), CLASSES, length, order).select(
+        *names, F.col("sequence_id").alias("_bundle"), F.col("offset").alias("_inner")))
+    bundles = bundled.groupBy("_bundle").agg(F.sum(length).alias(length))
+    # A bundle has no document, and a long piece no bundle.
+    blank = [F.lit(None).cast(pieces.schema[c].dataType).alias(c) for c in pieces.columns if c != length]
+    both = pieces.where(~short).withColumn("_bundle", F.lit(None).cast("long")).unionByName(bundles.select(length, "_bundle", *blank))
+    placed = materialize(place(both, capacity, length, (*order, "_bundle")))
+    inside = bundled.join(placed.where("_bundle IS NOT NULL").select("_bundle", "sequence_id", "offset"), "_bundle")
+    return placed.where("_bundle IS NULL").select(*names, "sequence_id", "offset").union(
+        inside.select(*names, "sequence_id", F.col("offset") + F.col("_inner")))
+
+
 def packed_documents(docs: DataFrame, ranks_file: str, capacity: int = 2048, end_token: int = 1,
                      key: str = "doc_id", text: str = "text") -> DataFrame:
     """Pieces of all documents with their tokens and places: see ``tokenized_pieces`` and ``pack``."""

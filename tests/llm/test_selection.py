@@ -115,6 +115,17 @@ def test_special_tokens_and_long_blank_runs(text):
     assert ids.tolist() == model.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("lengths, sequences", [([1] * 20_000, 10), ([17] * 5000, 45), ([1, 17, 90, 129, 700, 1500, 2048] * 200, 500)])
+def test_packing_leaves_little_room(spark, lengths, sequences):
+    # At best: 10; 42 of 120 pieces each; and 200 for the longest, 200 for the second longest, 100 for pairs of the third.
+    rows = spark.createDataFrame([(i if i % 3 else None, i, n) for i, n in enumerate(lengths)], "doc_id bigint, start bigint, length bigint")
+    out = packing.pack(rows).toPandas()
+    assert sorted(out.start) == list(range(len(lengths))) and out.sequence_id.nunique() <= sequences
+    assert sorted(out.sequence_id.unique()) == list(range(out.sequence_id.nunique()))
+    for _, pieces in out.sort_values("offset").groupby("sequence_id"):
+        assert pieces.offset.tolist() == [0, *pieces.length.cumsum().tolist()[:-1]] and pieces.length.sum() <= 2048
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert quality_rules.judge(none).count() == sharding.shard(none).count() == source_mixing.mix(none).count() == 0
