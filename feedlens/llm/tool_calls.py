@@ -13,7 +13,8 @@ Cases: a call without a result, or whose identifier is null, has a null result;
 the earliest counts, ties by text; a repeated identifier in one conversation belongs to its earliest
 call, and the others are reported as repeated; calls that need each other or an unknown call
 have no level and come last; arguments that are not a JSON object are invalid; results without a call
-are left out, ``unlinked_results`` lists them. An empty table gives an empty result.
+are left out of ``linked_calls``, and ``unlinked_results`` lists them. Repeated turns are kept apart, and a turn
+may have a null in any column. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -64,11 +65,11 @@ def parsed(text: str | None) -> object:
         return None
 
 
-def calls_of(turns: DataFrame) -> DataFrame:
-    """One row per call: where it stands, and whether its identifier was used before."""
-    rows = turns.where("role = 'assistant'").select("conv_id", "turn", F.posexplode("calls").alias("at", "_call")).select(
-        "conv_id", "turn", "at", F.col("_call.id").alias("id"), F.col("_call.name").alias("name"), F.col("_call.arguments").alias("arguments"))
-    first = Window.partitionBy("conv_id", "id").orderBy("turn", "at", "name", "arguments")
+def calls_of(turns: DataFrame, *keep: str) -> DataFrame:
+    """One row per call: where it stands, and whether its identifier was used before. Columns in ``keep`` stay."""
+    rows = turns.where("role = 'assistant'").select(*keep, "conv_id", "turn", F.posexplode("calls").alias("at", "_call")).select(
+        *keep, "conv_id", "turn", "at", F.col("_call.id").alias("id"), F.col("_call.name").alias("name"), F.col("_call.arguments").alias("arguments"))
+    first = Window.partitionBy("conv_id", "id").orderBy("turn", "at", "name", "arguments", *keep)
     return rows.withColumn("repeated", F.col("id").isNotNull() & (F.row_number().over(first) > 1))
 
 
@@ -93,13 +94,9 @@ def levels(calls: DataFrame) -> DataFrame:
     return done
 
 
-def linked_calls(turns: DataFrame, schemas: dict[str, dict]) -> DataFrame:
-    """Every call as a row, in an order that respects needs: see the columns below.
-
-    ``conv_id``, ``position`` (from 0 in its conversation), ``turn``, ``call_id``, ``level``, ``valid``,
-    ``problems`` and ``message``: the call with its result as canonical JSON.
-    """
-    calls = materialize(calls_of(turns))
+def judged_calls(turns: DataFrame, schemas: dict[str, dict], *keep: str) -> DataFrame:
+    """Every call with its ``level``, its ``problems`` and its ``message``: the call with its result as canonical JSON."""
+    calls = materialize(calls_of(turns, *keep))
     answers = turns.where("role = 'tool' AND call_id IS NOT NULL").groupBy("conv_id", F.col("call_id").alias("id")).agg(
         F.min(F.struct("turn", "text")).alias("_answer"))
     whole = calls.join(answers.withColumn("repeated", F.lit(False)), ["conv_id", "id", "repeated"], "left").join(
@@ -115,13 +112,48 @@ def linked_calls(turns: DataFrame, schemas: dict[str, dict]) -> DataFrame:
             out.append((found, canonical(message)))
         return pd.DataFrame(out, columns=["problems", "message"])
 
-    order = Window.partitionBy("conv_id").orderBy(F.col("level").asc_nulls_last(), "turn", "at", "id")
-    placed = whole.select("conv_id", (F.row_number().over(order) - 1).alias("position"), "turn", F.col("id").alias("call_id"), "level",
-                          formatted("id", "name", "arguments", "repeated", "_answer.text").alias("_out"))
-    unmet = F.when(F.col("level").isNull() & F.col("call_id").isNotNull() & ~F.array_contains("_out.problems", "repeated identifier"),
+    unmet = F.when(F.col("level").isNull() & F.col("id").isNotNull() & ~F.col("repeated"),
                    F.array(F.lit("needs cannot be met"))).otherwise(F.array().cast("array<string>"))
-    return placed.withColumn("problems", F.concat("_out.problems", unmet)).select(
-        "conv_id", "position", "turn", "call_id", "level", (F.size("problems") == 0).alias("valid"), "problems", F.col("_out.message").alias("message"))
+    return whole.withColumn("_out", formatted("id", "name", "arguments", "repeated", "_answer.text")).select(
+        *keep, "conv_id", "turn", "at", "id", "level", F.concat("_out.problems", unmet).alias("problems"), F.col("_out.message").alias("message"))
+
+
+def linked_calls(turns: DataFrame, schemas: dict[str, dict]) -> DataFrame:
+    """Every call as a row, in an order that respects needs: see the columns below.
+
+    ``conv_id``, ``position`` (from 0 in its conversation), ``turn``, ``call_id``, ``level``, ``valid``,
+    ``problems`` and ``message``: the call with its result as canonical JSON.
+    """
+    order = Window.partitionBy("conv_id").orderBy(F.col("level").asc_nulls_last(), "turn", "at", "id")
+    return judged_calls(turns, schemas).select(
+        "conv_id", (F.row_number().over(order) - 1).alias("position"), "turn", F.col("id").alias("call_id"), "level",
+        (F.size("problems") == 0).alias("valid"), "problems", "message")
+
+
+def formatted_turns(turns: DataFrame, schemas: dict[str, dict]) -> DataFrame:
+    """Every turn as a row: ``conv_id``, ``turn``, ``role``, ``call_id``, ``n_calls``, ``n_invalid`` and ``message``.
+
+    ``message`` is canonical JSON with the ``role``, the whole text as ``content``, and what links it: an assistant
+    turn's ``tool_calls`` with their results, each after those it needs, and a tool turn's ``tool_call_id``. A conversation
+    is its messages by ``turn``, and a tool's answer follows the turn of its call. Null fields are left out.
+    """
+    turns = materialize(turns.select("conv_id", "turn", "role", "text", "calls", "call_id", F.monotonically_increasing_id().alias("_turn")))
+    # A turn's calls come from one row, so they fit into one again.
+    call = F.struct(F.coalesce("level", F.lit(1 << 30)).alias("level"), "at", "message", (F.size("problems") > 0).alias("invalid"))
+    made = judged_calls(turns, schemas, "_turn").groupBy("_turn").agg(F.array_sort(F.collect_list(call)).alias("_made"))
+
+    @F.pandas_udf("string")
+    def message(role: pd.Series, text: pd.Series, call_id: pd.Series, made: pd.Series) -> pd.Series:
+        out = []
+        for r, t, i, m in zip(role, text, call_id, made):
+            fields = {"role": r, "content": t, "tool_call_id": i, "tool_calls": None if m is None else [json.loads(c) for c in m]}
+            out.append(canonical({k: v for k, v in fields.items() if v is not None}))
+        return pd.Series(out, dtype=object)
+
+    return turns.join(made, "_turn", "left").select(
+        "conv_id", "turn", "role", "call_id", F.coalesce(F.size("_made"), F.lit(0)).alias("n_calls"),
+        F.coalesce(F.size(F.filter("_made", lambda c: c["invalid"])), F.lit(0)).alias("n_invalid"),
+        message("role", "text", "call_id", "_made.message").alias("message"))
 
 
 def unlinked_results(turns: DataFrame) -> DataFrame:

@@ -58,3 +58,25 @@ def test_tool_calls_are_ordered_and_checked(spark):
     first = next(r for r in rows if r.call_id == "a" and r.valid)
     assert first.message == '{"arguments":{"x":"é","y":1},"id":"a","name":"f","result":"done"}' and json.loads(first.message)
     assert [r.call_id for r in tool_calls.unlinked_results(turns).collect()] == ["q"]
+
+
+def test_whole_conversations_are_formatted(spark):
+    # Made-up turns, some repeated or with nulls: z needs s, which comes later in the same turn.
+    calls = [("z", "f", '{"x": {"result_of": "s"}}'), ("s", "f", '{ "x": "a" }'), ("s", "f", '{"x": 5}')]
+    long = "long é\n" * 50_000
+    rows = [(1, 0, "system", "be kind", None, None), (1, 1, "user", long, None, None), (1, 2, "assistant", long, calls, None),
+            (1, 3, "tool", "found", None, "s"), (1, 4, "tool", "lost", None, "q"), (2, 0, "user", "hello", None, None), (2, 0, "user", "hello", None, None),
+            (3, 0, "assistant", None, [], None), (None, None, None, None, None, None)]
+    turns = spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string, "
+                                  "calls array<struct<id:string,name:string,arguments:string>>, call_id string").withColumn("message", F.lit(1))
+    schemas = {"f": {"properties": {"x": {"type": "string"}}}}
+    out = tool_calls.formatted_turns(turns, schemas).collect()
+    got = sorted(((r.conv_id or 0, r.turn or 0, json.loads(r.message)) for r in out), key=lambda r: r[:2])
+    made = [{"id": "s", "name": "f", "arguments": {"x": "a"}, "result": "found"}, {"id": "z", "name": "f", "arguments": {"x": {"result_of": "s"}}, "result": None},
+            {"id": "s", "name": "f", "arguments": {"x": 5}, "result": None}]
+    hello = {"role": "user", "content": "hello"}
+    assert got == [(0, 0, {}), (1, 0, {"role": "system", "content": "be kind"}), (1, 1, {"role": "user", "content": long}),
+                   (1, 2, {"role": "assistant", "content": long, "tool_calls": made}), (1, 3, {"role": "tool", "content": "found", "tool_call_id": "s"}),
+                   (1, 4, {"role": "tool", "content": "lost", "tool_call_id": "q"}), (2, 0, hello), (2, 0, hello), (3, 0, {"role": "assistant"})]
+    assert [(r.n_calls, r.n_invalid) for r in out if r.n_calls] == [(3, 1)]
+    assert tool_calls.formatted_turns(turns.limit(0), schemas).count() == 0
