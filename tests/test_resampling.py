@@ -128,3 +128,14 @@ def test_report_repeats_the_single_tests(spark, sf001, units):
             got = found[r["exp_id"], method]
             assert got == (None, None, None) or got == pytest.approx((r["effect"], r[statistic], r[p]), rel=1e-6)
             assert (got[1] is None) == (r[statistic] is None)
+
+
+def test_pools_are_never_broadcast(spark, capsys):
+    units = spark.range(0, 400).select(F.lit(1).alias("exp_id"), F.when(F.col("id") % 2 == 0, "control").otherwise("treatment").alias("arm"),
+                                       F.col("id").alias("user_id"), (F.col("id") / 400).alias("ctr"))
+    # The joins are settled while a query runs, so the plans are read afterwards.
+    for found, banned in ((ex.aa_resample(units, replicates=3, size=10), "BroadcastHashJoin"),
+                          (ex.dense_index(units, ("exp_id", "arm"), "user_id"), "BuildLeft")):
+        assert found.collect()
+        found.explain()
+        assert banned not in capsys.readouterr().out
