@@ -1,5 +1,7 @@
 """Streaming jobs agree with their batch counterparts and survive restarts."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -192,3 +194,12 @@ def test_failed_batches_are_repeated_without_gaps(spark, tiny, scratch_dir, monk
                 run(writer)
         assert_same_rows(rows_of_spark(run(writer)), want, writer)
         assert spark.read.parquet(f"{scratch_dir}/{writer}/o").count() == sum(1 for r in want if r[5])
+
+
+def test_closed_buckets_of_a_backlog_never_enter_a_state_store(spark, tiny, scratch_dir):
+    cp = f"{scratch_dir}/cp"
+    got = jobs.stream_intraday_alerts(spark, jobs.feed_stream(spark, tiny), jobs.message_stream(spark, tiny),
+                                      *_paths(scratch_dir, "b", "v", "o"), cp)
+    assert got.count() and not os.path.exists(f"{cp}/state")
+    # The band of a bucket judged at once takes no later row, so only the running quarter hour is held.
+    assert jobs.open_counts(spark, cp).select("ts").distinct().count() == 1
