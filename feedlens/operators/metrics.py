@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.columns import (
     before, bucket_start, hm_label, is_like, is_view, safe_ratio, utc_date, valid_rows, with_day,
 )
-from feedlens.functions.frames import broadcast_small
+from feedlens.functions.frames import broadcast_small, evenly
 
 
 def feed_counts() -> list:
@@ -71,9 +71,14 @@ def closed_buckets(df: DataFrame, now, minutes: int = 15, ts: str = "time") -> D
     return out
 
 
+def _in_buckets(log: DataFrame, minutes: int) -> DataFrame:
+    """Valid rows with the UTC bucket ``ts`` that holds them, dealt by bucket and user."""
+    return evenly(valid_rows(log).withColumn("ts", bucket_start("time", minutes)), log, "ts", "user_id")
+
+
 def feed_buckets(feed: DataFrame, minutes: int = 15) -> DataFrame:
     """Feed users, likes, views and CTR (3 places, half-even) per UTC bucket."""
-    b = (valid_rows(feed).withColumn("ts", bucket_start("time", minutes))
+    b = (_in_buckets(feed, minutes)
          .groupBy("ts").agg(F.count_distinct("user_id").alias("users"),
                             F.count_if(is_like()).alias("likes"),
                             F.count_if(is_view()).alias("views")))
@@ -83,7 +88,7 @@ def feed_buckets(feed: DataFrame, minutes: int = 15) -> DataFrame:
 
 def message_buckets(messages: DataFrame, minutes: int = 15) -> DataFrame:
     """Distinct senders and messages per UTC bucket."""
-    b = (valid_rows(messages).withColumn("ts", bucket_start("time", minutes))
+    b = (_in_buckets(messages, minutes)
          .groupBy("ts").agg(F.count_distinct("user_id").alias("users"),
                             F.count(F.lit(1)).alias("messages")))
     return b.select("ts", utc_date("ts").alias("date"), hm_label("ts").alias("hm"), "users", "messages")
@@ -101,11 +106,11 @@ def intraday_metrics(feed: DataFrame, messages: DataFrame, minutes: int = 15,
     with any row is returned, with zero counts where a log is silent. ``by``
     computes the metrics separately per segment column present in both logs.
     """
-    f = (valid_rows(feed).withColumn("ts", bucket_start("time", minutes))
+    f = (_in_buckets(feed, minutes)
          .groupBy(*by, "ts").agg(F.count_distinct("user_id").alias("feed_users"),
                                  F.count_if(is_like()).alias("likes"),
                                  F.count_if(is_view()).alias("views")))
-    m = (valid_rows(messages).withColumn("ts", bucket_start("time", minutes))
+    m = (_in_buckets(messages, minutes)
          .groupBy(*by, "ts").agg(F.count_distinct("user_id").alias("messenger_users"),
                                  F.count(F.lit(1)).alias("messages")))
     keys = [*by, "ts"]

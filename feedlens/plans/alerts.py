@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.columns import (
     bucket_start, is_like, is_view, safe_ratio, utc_date, utc_minute, valid_rows, within_days,
 )
-from feedlens.functions.frames import broadcast_small
+from feedlens.functions.frames import broadcast_small, evenly
 from feedlens.operators.anomaly import alert_text, with_verdicts, latest_point, to_long, iqr_bands, relative_change, verdict
 from feedlens.operators.metrics import closed_buckets, intraday_metrics
 from feedlens.session import materialize
@@ -70,10 +70,11 @@ def _by_dimension(log: DataFrame, buckets: DataFrame, dims: tuple[str, ...], cou
     rows = log.limit(0) if days["lo"] is None else within_days(valid_rows(log), days["lo"], days["hi"])
     wanted = rows.withColumn("ts", bucket_start("time", minutes)).join(broadcast_small(buckets), "ts", "left_semi")
     # A user's rows in a bucket are added up first, so the dimensions multiply these sums and not the events.
-    sums = wanted.groupBy("ts", "user_id", *dims).agg(*counts)
+    sums = evenly(wanted, log, "ts", "user_id").groupBy("ts", "user_id", *dims).agg(*counts)
     names = [c for c in sums.columns if c not in ("ts", "user_id", *dims)]
     pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("dimension_value")) for d in dims])
-    return sums.select("ts", "user_id", *names, F.inline(pairs)).groupBy("ts", "dimension", "dimension_value").agg(
+    values = evenly(sums.select("ts", "user_id", *names, F.inline(pairs)), log, "ts", "dimension", "dimension_value", "user_id")
+    return values.groupBy("ts", "dimension", "dimension_value").agg(
         F.count_distinct("user_id").alias(users), *[F.sum(n).alias(n) for n in names])
 
 

@@ -5,7 +5,11 @@ import io
 
 import pytest
 
+from feedlens.operators.metrics import intraday_metrics
 from feedlens.plans import queries
+from feedlens.plans.alerts import alert_breakdown
+from feedlens.sources import tables
+from tests.helpers import assert_same_rows, rows_of_spark
 
 # Named queries whose construction does not write stored tables.
 PURE = [
@@ -55,3 +59,14 @@ def test_alert_scan_reads_only_the_closed_window(spark, tiny):
 def test_experiment_catalogue_join_is_an_equi_join(spark, tiny):
     plan = plan_of(queries.experiment_units(spark, tiny))
     assert "HashJoin" in plan or "SortMergeJoin" in plan or "Scan ExistingRDD" in plan
+
+
+def test_longer_logs_are_counted_in_more_parts(spark, tiny, monkeypatch, capsys):
+    feed, messages = tables.feed(spark, tiny), tables.messages(spark, tiny)
+    want = [rows_of_spark(alert_breakdown(feed, messages)), rows_of_spark(intraday_metrics(feed, messages))]
+    monkeypatch.setattr("feedlens.functions.frames.TASK_ROWS", feed.count() // 20)
+    parts = intraday_metrics(feed, messages)
+    parts.explain()
+    assert "20), REPARTITION_BY_NUM" in capsys.readouterr().out
+    for got, rows in zip((alert_breakdown(feed, messages), parts), want):
+        assert_same_rows(rows_of_spark(got), rows, "parts")
