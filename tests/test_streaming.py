@@ -203,3 +203,12 @@ def test_closed_buckets_of_a_backlog_never_enter_a_state_store(spark, tiny, scra
     assert got.count() and not os.path.exists(f"{cp}/state")
     # The band of a bucket judged at once takes no later row, so only the running quarter hour is held.
     assert jobs.open_counts(spark, cp).select("ts").distinct().count() == 1
+
+
+def test_metrics_of_a_backlog_are_stored_in_one_micro_batch(spark, tiny, scratch_dir):
+    sink, cp = _paths(scratch_dir, "buckets", "cp")
+    got = jobs.stream_intraday_metrics(spark, jobs.feed_stream(spark, tiny), jobs.message_stream(spark, tiny), sink, cp)
+    stored = spark.read.parquet(sink)
+    assert [r["batch_id"] for r in stored.select("batch_id").distinct().collect()] == [0]
+    # Buckets of the last two hours still take rows; all others are stored.
+    assert 0 <= got.count() - stored.count() <= 8
