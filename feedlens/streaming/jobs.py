@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlens.functions.columns import bucket_start, is_like, is_view, safe_ratio, utc_minute, valid_rows, with_day
-from feedlens.functions.frames import scalar
+from feedlens.functions.frames import evenly, scalar
 from feedlens.operators.anomaly import alert_text, iqr_bands, relative_change, to_long, verdict
 from feedlens.sources import sinks
 from feedlens.sources.tables import DELIVERY_SCHEMA, FEED_SCHEMA, MESSAGE_SCHEMA
@@ -108,7 +108,8 @@ def close_buckets(events: DataFrame, batch_id: int, checkpoint: str, minutes: in
         (F.col("slot") == (batch_id - 1) % 2) & (F.col("batch_id") == batch_id - 1)).drop("batch_id", "slot")
     # The bucket of the largest event time is always open, so this is the largest time of all earlier micro-batches.
     before = scalar(held, F.max(F.unix_micros("last_time")))
-    now = max((t for t in (before, scalar(events, F.max(F.unix_micros("time")))) if t is not None), default=None)
+    new = events.agg(F.max(F.unix_micros("time")).alias("last"), F.count(F.lit(1)).alias("n")).first()
+    now = max((t for t in (before, new["last"]) if t is not None), default=None)
     wait = (int(minutes) * 60 + int(lateness.total_seconds())) * 10**6
 
     def is_open(at: int | None) -> Column:
@@ -120,7 +121,8 @@ def close_buckets(events: DataFrame, batch_id: int, checkpoint: str, minutes: in
         F.col("time").alias("last_time")).where(is_open(before)).unionByName(held)
     kept = user_counts(rows.where(is_open(now))).withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn("slot", F.lit(batch_id % 2))
     sinks.overwrite_partitions(kept.select(*OPEN_SCHEMA.fieldNames()), path, ("slot",))
-    return user_counts(rows.where(~is_open(now)))
+    # A backlog has about as many users and buckets as rows: to count them before they are dealt out would only fill memory.
+    return user_counts(evenly(rows.where(~is_open(now)), new["n"], "ts", "is_feed", "user_id"))
 
 
 def bucket_metrics(counts: DataFrame) -> DataFrame:

@@ -212,3 +212,14 @@ def test_metrics_of_a_backlog_are_stored_in_one_micro_batch(spark, tiny, scratch
     assert [r["batch_id"] for r in stored.select("batch_id").distinct().collect()] == [0]
     # Buckets of the last two hours still take rows; all others are stored.
     assert 0 <= got.count() - stored.count() <= 8
+
+
+def test_users_of_a_backlog_are_counted_after_its_rows_are_dealt_out(spark, tiny, scratch_dir, monkeypatch, capsys):
+    events = jobs.tagged_events(spark.read.parquet(f"{tiny}/feed_actions.parquet"), spark.read.parquet(f"{tiny}/message_actions.parquet"))
+    want = rows_of_spark(jobs.close_buckets(events, 0, f"{scratch_dir}/short", 15, jobs.LATENESS))
+    monkeypatch.setattr("feedlens.functions.frames.TASK_ROWS", events.count() // 20)
+    closed = jobs.close_buckets(events, 0, f"{scratch_dir}/long", 15, jobs.LATENESS)
+    closed.explain()
+    above, below = capsys.readouterr().out.split("20), REPARTITION_BY_NUM")
+    assert "HashAggregate" in above and "HashAggregate" not in below
+    assert_same_rows(rows_of_spark(closed), want, "counts")
