@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import tokenizers
+from pyspark.sql import functions as F
 
 from feedlens.llm import packing, quality_rules, sharding, source_mixing
 
@@ -69,6 +70,25 @@ def test_groups_that_fit_are_not_split(spark, groups, split, most):
     assert (spread > 1).sum() == split and spread.max() == most
 
 
+def test_documents_join_the_shard_that_most_of_their_group_have_as_first_label(spark):
+    rows = spark.range(2000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 150, F.concat(F.lit("text "), F.col("id") % 30))
+                                    .otherwise(F.concat(F.lit("other "), F.col("id"))).alias("text"))
+    first = rows.select("doc_id", F.pmod(F.xxhash64("doc_id"), F.lit(8)).alias("label"))
+    dealt = sharding.shard(rows, shards=8).join(first, "doc_id").where("doc_id < 150").toPandas()
+    for _, group in dealt.groupby("text_crc32"):
+        labels = Counter(group.label)
+        assert len(group) == 5 and group.shard.nunique() == 1 and labels[group.shard.iloc[0]] == max(labels.values())
+
+
+def test_groups_wait_for_larger_ones_that_still_look_for_a_shard():
+    # Two of the three groups of 4 want shard 0, which has room for one; the pairs wait until the other has moved.
+    parts, room = sharding.settle({(4, 0): 2, (4, 1): 1, (2, 1): 3}, [6, 6, 6])
+    assert parts == [(4, 0, 0, 1, 0, 4, 0), (4, 1, 0, 1, 0, 4, 1)] and room == [2, 2, 6]
+    # No shard has room for 9, so this group is split at once.
+    parts, room = sharding.settle({(9, 0): 1, (2, 1): 1}, [6, 6, 6])
+    assert [p[4:] for p in parts] == [(0, 6, 0), (6, 9, 1), (0, 2, 1)] and room == [0, 1, 6]
+
+
 def test_mixture_reaches_its_targets(spark):
     # Skewed and dependent: one source holds a third, and rare topics and languages crowd in some sources.
     rng = np.random.default_rng(5)
