@@ -7,11 +7,19 @@ stored result when it runs twice with the same input.
 from __future__ import annotations
 
 import datetime as dt
+import random
+import time
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
+
+from feedlens.session import materialize
+
+# How often a text is written anew when other runs write at the same moment.
+OUTBOX_TRIES = 10
 
 SLICE_SCHEMA = T.StructType([
     T.StructField("event_date", T.DateType()),
@@ -65,11 +73,16 @@ def overwrite_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def not_stored(spark: SparkSession, df: DataFrame, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
+    """The rows of ``df`` whose key is not stored yet."""
+    existing = read_stored(spark, path, schema).select(*keys)
+    return df.join(existing, [df[k].eqNullSafe(existing[k]) for k in keys], "left_anti")
+
+
 def append_new(spark: SparkSession, df: DataFrame, path: str, keys: list[str],
                schema: T.StructType, partition_by: tuple[str, ...] = ()) -> None:
     """Append the rows of ``df`` whose key is not stored yet (at-most-once per key)."""
-    existing = read_stored(spark, path, schema).select(*keys)
-    fresh = df.join(existing, [df[k].eqNullSafe(existing[k]) for k in keys], "left_anti")
+    fresh = not_stored(spark, df, path, keys, schema)
     fresh.select(*[f.name for f in schema.fields]).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
@@ -78,9 +91,21 @@ def write_outbox(spark: SparkSession, texts: DataFrame, path: str) -> None:
 
     Chat delivery is replaced by a table that a sender process reads; a rerun
     for the same key adds nothing.
+
+    Spark clears the folder's temporary files after every write, also those of another run that writes at
+    the same moment. A write is therefore repeated until all its texts are stored.
     """
-    append_new(spark, texts.select(*[f.name for f in OUTBOX_SCHEMA.fields]), path,
-               ["kind", "key", "metric"], OUTBOX_SCHEMA)
+    rows, keys = materialize(texts.select(*[f.name for f in OUTBOX_SCHEMA.fields])), ["kind", "key", "metric"]
+    for left in reversed(range(OUTBOX_TRIES)):
+        try:
+            append_new(spark, rows, path, keys, OUTBOX_SCHEMA)
+            if not_stored(spark, rows, path, keys, OUTBOX_SCHEMA).isEmpty():
+                return
+        except (Py4JJavaError, PySparkException):
+            if not left:
+                raise
+        time.sleep(random.uniform(0, 2))
+    raise RuntimeError(f"other runs kept removing the texts written to {path}")
 
 
 def read_outbox(spark: SparkSession, path: str) -> DataFrame:
