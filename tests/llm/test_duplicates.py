@@ -2,9 +2,11 @@
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,6 +66,39 @@ def test_long_unique_text_stays_whole(spark):
     assert (row.n_bytes, row.n_removed, bytes(row.kept)) == (len(text), 0, text.encode())
 
 
+def every_passage(bodies, size):
+    """A batch of texts whose passages are all to be ranked."""
+    starts = np.array([len(b) - size for b in bodies])
+    places = repeated_passages.pack(np.zeros(len(bodies), np.int64), starts, np.zeros(len(bodies), bool))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(range(len(bodies))), pa.array(bodies, pa.binary()), pa.array([[p.as_py()] for p in places])], ["_id", "_text", "_places"])
+
+
+@pytest.mark.parametrize("together, chunk", [(1 << 20, 1 << 17), (300, 1000), (1, 70)])
+def test_passages_ranked_in_parts_equal_brute_force(texts, monkeypatch, together, chunk):
+    monkeypatch.setattr(repeated_passages, "TOGETHER", together)
+    monkeypatch.setattr(repeated_passages, "CHUNK", chunk)
+    size, bodies = 400, [t.encode() for t in texts if t and len(t.encode()) >= 400]
+    seen = Counter(b[i:i + size] for b in bodies for i in range(len(b) - size + 1))
+    rows = pa.Table.from_batches(repeated_passages._passage_rows(size)(iter([every_passage(bodies, size)]))).to_pylist()
+    ranked, found = Counter(r["rank"] for r in rows), set()
+    for r in rows:
+        if r["place"] & repeated_passages.FOUND or ranked[r["rank"]] > 1:
+            first = r["place"] >> 32
+            found |= {(r["_id"], k) for k in range(first, first + ((r["place"] & 0xFFFFFFFF) >> 2) + 1)}
+    assert found == {(i, k) for i, b in enumerate(bodies) for k in range(len(b) - size + 1) if seen[b[k:k + size]] > 1}
+
+
+def test_memory_does_not_grow_with_the_repeats_of_a_batch():
+    batch = every_passage([random.Random(i % 50).randbytes(30_000) for i in range(150)], 400)
+    tracemalloc.start()
+    for _ in repeated_passages._passage_rows(400)(iter([batch])):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200e6, f"{peak / 1e6:.0f} MB for 4.4 million passages"
+
+
 def test_deduplicated_keeps_rows_and_columns(spark, texts):
     docs = table(spark, texts)
     out = repeated_passages.deduplicated(docs)
